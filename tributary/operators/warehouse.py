@@ -42,7 +42,7 @@ def parse_jobs(jobs: DataFrame) -> DataFrame:
         F.any_value("stats").alias("stats"))
     q = F.col("stats.query")
     plan = q["queryPlan"]
-    last = F.element_at(plan, -1)
+    last = F.try_element_at(plan, F.lit(-1))
     rows = last["recordsWritten"].try_cast("bigint")
     size = last["shuffleOutputBytes"].try_cast("bigint")
     both = rows.isNotNull() & size.isNotNull()
