@@ -149,3 +149,32 @@ def lineage_components(spark: SparkSession, folder: str) -> DataFrame:
 def job_summary_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Flagship report: job_run_summary ordered for display."""
     return job_run_summary(spark, folder).orderBy(F.col("n_runs").desc(), "job_namespace", "job_name")
+
+
+def export_events_jsonl(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct events as canonical JSON lines."""
+    from tributary.operators import export
+
+    return export.export_lines(messages(spark, folder))
+
+
+def publish_events_kafka(spark: SparkSession, folder: str) -> DataFrame:
+    """Outgoing messages for the lineage.events topic (no key)."""
+    from tributary.operators import export
+
+    return export.kafka_messages(messages(spark, folder), "lineage.events")
+
+
+# Producer and schema of the enrichment facet added by ``with_facets``.
+RECEIPT_FACET = "acme_receipt"
+RECEIPT_PRODUCER = "https://tools.corp.example/enricher"
+RECEIPT_SCHEMA_URL = "https://tools.corp.example/schemas/receipt.json"
+
+
+def with_facets(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct events with a receipt facet on the run and every dataset."""
+    from tributary.operators import export
+
+    value = F.struct(F.lit(RECEIPT_PRODUCER).alias("_producer"), F.lit(RECEIPT_SCHEMA_URL).alias("_schemaURL"),
+                     F.col("msg_id").alias("msgId"))
+    return export.with_facets(messages(spark, folder), RECEIPT_FACET, value)
