@@ -61,5 +61,6 @@ def iso_utc_text(ts: Column) -> Column:
 
 
 def millis_between(start: Column, end: Column) -> Column:
-    """end minus start in whole milliseconds."""
-    return F.unix_millis(end) - F.unix_millis(start)
+    """end minus start in milliseconds, truncated toward zero."""
+    micros = F.unix_micros(end) - F.unix_micros(start)
+    return F.when(micros >= 0, F.floor(micros / F.lit(1000))).otherwise(F.ceil(micros / F.lit(1000))).cast("bigint")

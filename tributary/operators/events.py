@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.ids import is_uuid_like
+from tributary.functions.timefmt import millis_between
 from tributary.sources.lineage import (
     EVENT_TYPES,
     STANDARD_FACETS,
@@ -196,7 +197,7 @@ def fold_runs(parsed: DataFrame) -> DataFrame:
     runs = fold_run_rows(run_event_rows(parsed))
     return runs.select(
         "run_id", "job_namespace", "job_name", "state", "started_at", "ended_at",
-        (F.unix_millis("ended_at") - F.unix_millis("started_at")).alias("duration_ms"),
+        millis_between(F.col("started_at"), F.col("ended_at")).alias("duration_ms"),
         "n_events",
     )
 
@@ -216,7 +217,7 @@ def run_history(parsed: DataFrame) -> DataFrame:
     runs = fold_run_rows(events, [latest_parent.getField("parent").alias("x_parent")])
     return runs.select(
         "run_id", "job_namespace", "job_name", "state", "started_at", "ended_at",
-        (F.unix_millis("ended_at") - F.unix_millis("started_at")).alias("duration_ms"),
+        millis_between(F.col("started_at"), F.col("ended_at")).alias("duration_ms"),
         "n_events", F.col("x_parent").alias("parent_run_id"),
     )
 
@@ -275,7 +276,7 @@ def completed_durations(parsed: DataFrame) -> DataFrame:
         (F.col("state") == "COMPLETE") & F.col("started_at").isNotNull() & F.col("completed_at").isNotNull()
     ).select(
         "run_id", "job_namespace", "job_name",
-        (F.unix_millis("completed_at") - F.unix_millis("started_at")).alias("duration_ms"),
+        millis_between(F.col("started_at"), F.col("completed_at")).alias("duration_ms"),
     )
 
 

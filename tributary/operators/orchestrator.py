@@ -162,7 +162,7 @@ def step_events(log: DataFrame) -> DataFrame:
         "step_key", "attempt", _mapped(F.col("event_type"), STEP_TYPES).alias("event_type"),
         epoch_seconds_timestamp(F.col("timestamp")).alias("event_ts"),
         log_namespace().alias("job_namespace"),
-        F.concat_ws(".", "pipeline_name", "step_key").alias("job_name"),
+        F.concat(F.col("pipeline_name"), F.lit("."), F.col("step_key")).alias("job_name"),
     )
 
 
@@ -175,7 +175,7 @@ def pipeline_and_step_events(log: DataFrame) -> DataFrame:
         F.coalesce(_mapped(F.col("event_type"), RUN_TYPES), _mapped(F.col("event_type"), STEP_TYPES)).alias("event_type"),
         epoch_seconds_timestamp(F.col("timestamp")).alias("event_ts"),
         log_namespace().alias("job_namespace"),
-        F.when(is_step, F.concat_ws(".", "pipeline_name", "step_key")).otherwise(F.col("pipeline_name")).alias("job_name"),
+        F.when(is_step, F.concat(F.col("pipeline_name"), F.lit("."), F.col("step_key"))).otherwise(F.col("pipeline_name")).alias("job_name"),
         F.when(is_step, F.col("run_id")).alias("parent_run_id"),
         F.when(is_step, step_run_id()).alias("step_run_id"),
     )

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from tributary.functions import pyhelpers
 from tributary.functions.text import snake_case
 from tributary.session import checkpoint_root
+from tributary.sources.lineage import STRICT_JSON
 
 LINE_T = (
     "Event string, `Spark Version` string, `App Name` string, executionId bigint, rootExecutionId bigint, "
@@ -60,7 +61,7 @@ def _cut(df: DataFrame) -> DataFrame:
 
 def parse_log(lines: DataFrame) -> DataFrame:
     """Parseable log records with their app, line number and event kind."""
-    rec = F.from_json("line", LINE_T, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    rec = F.from_json("line", LINE_T, STRICT_JSON)
     return (
         lines.select("app_id", "line_no", rec.alias("r"))
         .where(F.col("r").isNotNull() & F.col("r._corrupt_record").isNull())

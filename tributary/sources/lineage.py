@@ -26,6 +26,14 @@ EVENT_SCHEMA = (
     "_corrupt_record string"
 )
 
+# Parser options: standard JSON only (no single quotes, NaN or Infinity);
+# anything else lands in _corrupt_record.
+STRICT_JSON = {
+    "columnNameOfCorruptRecord": "_corrupt_record",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
 EVENT_TYPES = ["START", "COMPLETE", "ABORT", "FAIL", "OTHER"]
 TERMINAL_TYPES = ["COMPLETE", "FAIL", "ABORT"]
 STANDARD_FACETS = [
@@ -37,7 +45,7 @@ STANDARD_FACETS = [
 
 def decode_event(payload: Column) -> Column:
     """The payload parsed against EVENT_SCHEMA."""
-    return F.from_json(payload, EVENT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    return F.from_json(payload, EVENT_SCHEMA, STRICT_JSON)
 
 
 def parse_messages(msgs: DataFrame, payload_col: str = "payload") -> DataFrame:
