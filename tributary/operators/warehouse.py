@@ -173,3 +173,62 @@ def warehouse_jobs_to_lineage(jobs: DataFrame, tables: DataFrame) -> DataFrame:
         F.when(ok, F.col("billed")).alias("billed_bytes"),
         "error",
     )
+
+
+WAREHOUSE_PRODUCER = "https://github.example/tributary/warehouse"
+
+
+def warehouse_job_events(jobs: DataFrame, tables: DataFrame) -> DataFrame:
+    """One COMPLETE run event per job with its datasets and facets.
+
+    Each table's schema facet is attached where that table is known; a job
+    with an error carries the error facet and no datasets.
+    """
+    from tributary.functions.ids import uuid_from
+    from tributary.operators import emit
+
+    j = parse_jobs(jobs)
+    t = parse_tables(tables).select("project_id", "dataset_id", "table_id", "fields")
+    ok = F.col("error").isNull()
+    ins = (
+        j.where(ok).select("job_id", F.explode(F.array_distinct("refs")).alias("r"))
+        .select("job_id", F.col("r.projectId").alias("project_id"), F.col("r.datasetId").alias("dataset_id"),
+                F.col("r.tableId").alias("table_id"))
+        .join(t, ["project_id", "dataset_id", "table_id"], "left")
+        .select("job_id", F.struct(
+            F.lit("bigquery").alias("namespace"),
+            F.concat_ws(".", "project_id", "dataset_id", "table_id").alias("name"),
+            emit.facets(dataSource=emit.datasource_facet(F.lit("bigquery")),
+                        schema=emit.schema_facet(F.col("fields"))).alias("facets"),
+            emit.facets().alias("input_facets")).alias("d"))
+        .groupBy("job_id").agg(F.array_sort(F.collect_list("d"), _by_name).alias("inputs"))
+    )
+    dest = j.where(ok & F.col("dest").isNotNull()).select(
+        "job_id", F.col("dest.projectId").alias("project_id"), F.col("dest.datasetId").alias("dataset_id"),
+        F.col("dest.tableId").alias("table_id"), "last_rows", "last_size").join(
+        t, ["project_id", "dataset_id", "table_id"], "left").select(
+        "job_id", F.array(F.struct(
+            F.lit("bigquery").alias("namespace"),
+            F.concat_ws(".", "project_id", "dataset_id", "table_id").alias("name"),
+            emit.facets(dataSource=emit.datasource_facet(F.lit("bigquery")),
+                        schema=emit.schema_facet(F.col("fields"))).alias("facets"),
+            emit.facets(outputStatistics=emit.facet_json(rowCount=F.col("last_rows"), size=F.col("last_size")))
+            .alias("output_facets"))).alias("outputs"))
+    run_facets = emit.facets(
+        bigQuery_job=F.when(ok, emit.facet_json(cached=F.coalesce(F.col("cache_hit"), F.lit(False)),
+                                                billedBytes=F.col("billed"))),
+        bigQuery_error=F.when(~ok, emit.facet_json(clientError=F.col("error"))),
+    )
+    rows = j.join(ins, "job_id", "left").join(dest, "job_id", "left").select(
+        "job_id", F.lit("COMPLETE").alias("event_type"),
+        F.timestamp_millis(F.coalesce("end_ms", "start_ms")).alias("event_ts"),
+        uuid_from(F.col("job_id")).alias("run_id"), F.lit("bigquery").alias("job_namespace"),
+        F.col("job_id").alias("job_name"), run_facets.alias("run_facets"),
+        emit.facets(sql=emit.facet_json(query=F.col("sql"))).alias("job_facets"),
+        "inputs", "outputs",
+    )
+    return emit.build_events(rows, WAREHOUSE_PRODUCER)
+
+
+def _by_name(a, b):
+    return F.when(a["name"] < b["name"], -1).when(a["name"] > b["name"], 1).otherwise(0)

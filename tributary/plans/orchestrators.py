@@ -36,3 +36,29 @@ def step_events(spark: SparkSession, folder: str) -> DataFrame:
 def dagster_log_to_events(spark: SparkSession, folder: str) -> DataFrame:
     """Pipeline and step events of the whole orchestrator log."""
     return orchestrator.pipeline_and_step_events(read_table(spark, folder, "dagster_log")).drop("step_run_id")
+
+
+def airflow_sql_tasks_to_events(spark: SparkSession, folder: str) -> DataFrame:
+    """SQL task events with the tables they read and write."""
+    from tributary.operators import airflow_sql
+
+    ev = airflow_sql.sql_task_events(read_table(spark, folder, "airflow_tasks"),
+                                     read_table(spark, folder, "connections"),
+                                     read_table(spark, folder, "catalog_columns"))
+    from pyspark.sql import functions as F
+
+    return ev.select(
+        "dag_id", "task_id", "dag_run_id", "run_id", "event_type", "event_ts", "job_namespace", "job_name",
+        F.transform(F.coalesce("ins", F.array()), lambda d: F.concat_ws("/", d["namespace"], d["name"])).alias("inputs"),
+        F.transform(F.coalesce("outs", F.array()), lambda d: F.concat_ws("/", d["namespace"], d["name"])).alias("outputs"),
+        F.size(F.filter(F.coalesce("outs", F.array()), lambda d: d["fields"].isNotNull())).alias("n_output_schemas"),
+    )
+
+
+def build_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete JSON run events of SQL tasks."""
+    from tributary.operators import airflow_sql
+
+    return airflow_sql.build_task_events(read_table(spark, folder, "airflow_tasks"),
+                                         read_table(spark, folder, "connections"),
+                                         read_table(spark, folder, "catalog_columns"))
