@@ -320,3 +320,124 @@ def dbt_test_health(files: DataFrame) -> DataFrame:
         F.count_if(~F.col("success")).alias("n_failed"),
         F.max(F.when(~F.col("success"), gen)).alias("last_failure_at"),
     )
+
+
+DBT_PRODUCER = "https://github.example/tributary/dbt"
+
+
+def _adapter_namespaces(connections: DataFrame) -> DataFrame:
+    """Dataset namespace per adapter type: that of the type's first named connection."""
+    from tributary.operators.naming import identify_warehouses
+
+    ns = identify_warehouses(connections).where(F.col("namespace").isNotNull()).join(
+        connections.select("conn_id", "conn_type"), "conn_id")
+    return ns.groupBy(F.col("conn_type").alias("adapter")).agg(F.min_by("namespace", "conn_id").alias("namespace"))
+
+
+def _cmp_names(a, b):
+    return F.when(a["name"] < b["name"], -1).when(a["name"] > b["name"], 1).otherwise(0)
+
+
+def dbt_artifact_events(files: DataFrame, connections: DataFrame) -> DataFrame:
+    """Complete run events of many invocations: model runs (inputs with
+    schemas, output with schema and statistics), test runs carrying their
+    assertions, and the enclosing invocation run as their parent."""
+    from tributary.functions.ids import uuid_from
+    from tributary.operators import emit
+
+    a = DbtArtifacts(files)
+    sets = a.sets.select("artifact_set", "project", "command", "generated_at", "adapter",
+                         F.col("_node_keys").alias("_k")).drop("_k")
+    namespaces = _adapter_namespaces(connections)
+    sets = sets.join(namespaces, "adapter", "left").withColumn("namespace", F.coalesce("namespace", F.col("adapter")))
+    versions = a.results.select("artifact_set", F.col("r.metadata.dbt_version").alias("dbt_version"))
+    parent_run = uuid_from(F.col("artifact_set"), F.lit("invocation"))
+    schemas = dbt_schemas(files).select("artifact_set", "unique_id", "fields")
+    stats = dbt_output_stats(files)
+    nodes = a.all_nodes().select("artifact_set", "unique_id", dataset_name(F.col("node")).alias("ds_name"))
+
+    def ds_struct(ns, name, fields, out_stats=None, input_side=True):
+        base = emit.facets(dataSource=emit.datasource_facet(ns), schema=emit.schema_facet(fields))
+        if input_side:
+            return F.struct(ns.alias("namespace"), name.alias("name"), base.alias("facets"),
+                            emit.facets().alias("input_facets"))
+        return F.struct(ns.alias("namespace"), name.alias("name"), base.alias("facets"),
+                        emit.facets(outputStatistics=out_stats).alias("output_facets"))
+
+    # model inputs with schemas
+    models = model_run_rows(a)
+    parents = a.parents().select("artifact_set", "unique_id", F.explode("parents").alias("parent")).where(
+        F.col("parent").startswith("model.") | F.col("parent").startswith("source."))
+    ins = (
+        parents.join(models.select("artifact_set", "unique_id").distinct(), ["artifact_set", "unique_id"], "left_semi")
+        .join(nodes.withColumnRenamed("unique_id", "parent"), ["artifact_set", "parent"])
+        .join(schemas.withColumnRenamed("unique_id", "parent"), ["artifact_set", "parent"], "left")
+        .join(sets.select("artifact_set", "namespace"), "artifact_set")
+        .select("artifact_set", "unique_id", ds_struct(F.col("namespace"), F.col("ds_name"), F.col("fields")).alias("d"))
+        .groupBy("artifact_set", "unique_id").agg(F.array_sort(F.collect_list("d"), _cmp_names).alias("inputs"))
+    )
+    m = (
+        models.join(sets.select("artifact_set", "namespace"), "artifact_set")
+        .join(schemas, ["artifact_set", "unique_id"], "left").join(stats, ["artifact_set", "unique_id"], "left")
+        .join(ins, ["artifact_set", "unique_id"], "left").join(versions, "artifact_set", "left")
+    )
+    out_stats = emit.facet_json(rowCount=F.col("row_count"), size=F.col("size"))
+    model_rows = m.select(
+        "artifact_set", "unique_id", "event_type", iso_timestamp(F.col("t")).alias("event_ts"),
+        uuid_from(F.col("artifact_set"), F.col("unique_id"), F.lit("run")).alias("run_id"),
+        F.lit("dbt").alias("job_namespace"), "job_name",
+        emit.facets(parent=emit.parent_facet(parent_run, F.lit("dbt"), F.concat(F.lit("dbt-run-"), F.col("project"))),
+                    dbt_version=emit.facet_json(version=F.col("dbt_version"))).alias("run_facets"),
+        emit.facets(sql=emit.facet_json(query=F.col("node.compiled_sql"))).alias("job_facets"),
+        F.coalesce("inputs", F.array().cast(emit.INPUT_T)).alias("inputs"),
+        F.when(F.col("event_type") != "FAIL", F.array(ds_struct(
+            F.col("namespace"), dataset_name(F.col("node")), F.col("fields"), out_stats, input_side=False)))
+        .otherwise(F.array().cast(emit.OUTPUT_T)).alias("outputs"),
+    )
+    # test runs: one START and COMPLETE per tested node, carrying its assertions
+    tr = test_results(a)
+    tests = (
+        tr.groupBy("artifact_set", "model").agg(
+            F.any_value("command").alias("command"), F.any_value("generated_at").alias("generated_at"),
+            F.any_value("project").alias("project"),
+            F.collect_list(F.struct("test_id", "assertion", "success", "column")).alias("asserts"))
+        .join(a.all_nodes().select("artifact_set", F.col("unique_id").alias("model"), "node"), ["artifact_set", "model"], "left")
+        .join(sets.select("artifact_set", "namespace"), "artifact_set")
+        .join(schemas.withColumnRenamed("unique_id", "model"), ["artifact_set", "model"], "left")
+    )
+    assertions = F.to_json(F.struct(F.transform(F.array_sort(F.col("asserts"), lambda x, y: F.when(
+        x["test_id"] < y["test_id"], -1).when(x["test_id"] > y["test_id"], 1).otherwise(0)), lambda x: F.struct(
+        x["assertion"].alias("assertion"), x["success"].alias("success"), x["column"].alias("column")))
+        .alias("assertions")))
+    test_job = F.concat(F.col("node.database"), F.lit("."), F.col("node.schema"), F.lit("."),
+                        F.regexp_replace("model", r"^model\.", ""),
+                        F.when(F.col("command") == "build", F.lit(".build.test")).otherwise(F.lit("")))
+    test_rows = tests.select(
+        "artifact_set", F.col("model").alias("unique_id"),
+        F.explode(F.array(F.lit("START"), F.lit("COMPLETE"))).alias("event_type"),
+        iso_timestamp(F.col("generated_at")).alias("event_ts"),
+        uuid_from(F.col("artifact_set"), F.col("model"), F.lit("test")).alias("run_id"),
+        F.lit("dbt").alias("job_namespace"), test_job.alias("job_name"),
+        emit.facets(parent=emit.parent_facet(parent_run, F.lit("dbt"), F.concat(F.lit("dbt-run-"), F.col("project"))))
+        .alias("run_facets"),
+        emit.facets().alias("job_facets"),
+        F.array(F.struct(
+            F.col("namespace"), dataset_name(F.col("node")).alias("name"),
+            emit.facets(dataSource=emit.datasource_facet(F.col("namespace")), schema=emit.schema_facet(F.col("fields")),
+                        dataQualityAssertions=assertions).alias("facets"),
+            emit.facets().alias("input_facets"))).alias("inputs"),
+        F.array().cast(emit.OUTPUT_T).alias("outputs"),
+    )
+    inv = dbt_invocation_events(files).select(
+        "artifact_set", F.lit(None).cast("string").alias("unique_id"), "event_type", "event_ts",
+        uuid_from(F.col("artifact_set"), F.lit("invocation")).alias("run_id"), "job_namespace", "job_name",
+        emit.facets().alias("run_facets"), emit.facets().alias("job_facets"),
+        F.array().cast(emit.INPUT_T).alias("inputs"), F.array().cast(emit.OUTPUT_T).alias("outputs"))
+    def typed(df: DataFrame) -> DataFrame:
+        return df.withColumn("inputs", F.col("inputs").cast(emit.INPUT_T)).withColumn(
+            "outputs", F.col("outputs").cast(emit.OUTPUT_T))
+
+    rows = typed(model_rows).unionByName(typed(test_rows)).unionByName(typed(inv))
+    return emit.build_events(rows, DBT_PRODUCER).select(
+        "artifact_set", "unique_id", "run_id", "event_type", "event_ts", "job_name",
+        F.size("inputs").alias("n_inputs"), F.size("outputs").alias("n_outputs"), "payload")

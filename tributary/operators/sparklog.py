@@ -26,6 +26,9 @@ LINE_T = (
     "`Stage ID` bigint, `Stage Attempt ID` bigint, `Task End Reason` struct<Reason: string>, "
     "`Task Info` struct<Index: bigint, Attempt: bigint>, "
     "`Task Metrics` struct<`Output Metrics`: struct<`Bytes Written`: bigint, `Records Written`: bigint>>, "
+    "`Spark Properties` map<string,string>, "
+    "`Stage Infos` array<struct<`Stage ID`: bigint, "
+    "`RDD Info`: array<struct<`RDD ID`: bigint, Name: string, `Parent IDs`: array<bigint>>>>>, "
     "_corrupt_record string"
 )
 NODE_T = "nodeName string, simpleString string, metadata map<string,string>, children array<string>"
@@ -260,3 +263,200 @@ def spark_run_facets(log: DataFrame) -> DataFrame:
     )
     return r.select("app_id", "execution_id", "spark_version", "plan",
                     F.coalesce("end_error", "job_error").alias("error_message"), env.alias("env"))
+
+
+# Root command -> (how its target is named, lifecycle change).  OVERWRITE
+# applies only when the command ran in overwrite mode.
+OUTPUT_RULES = [
+    ("Execute InsertIntoHadoopFsRelationCommand", "path", "OVERWRITE_IF_OVERWRITE"),
+    ("Execute InsertIntoDataSourceDirCommand", "path", "OVERWRITE_IF_OVERWRITE"),
+    ("Execute InsertIntoHiveDirCommand", "path", "OVERWRITE_IF_OVERWRITE"),
+    ("Execute InsertIntoHiveTable", "table", "OVERWRITE_IF_OVERWRITE"),
+    ("Execute InsertIntoDataSourceCommand", "table", "OVERWRITE_IF_OVERWRITE"),
+    ("Execute SaveIntoDataSourceCommand", "path", "OVERWRITE_IF_OVERWRITE"),
+    ("Execute CreateTableCommand", "table", "CREATE"),
+    ("Execute CreateDataSourceTableCommand", "table", "CREATE"),
+    ("Execute CreateDataSourceTableAsSelectCommand", "table", "CREATE"),
+    ("Execute CreateHiveTableAsSelectCommand", "table", "CREATE"),
+    ("Execute OptimizedCreateHiveTableAsSelectCommand", "table", "OVERWRITE_IF_OVERWRITE"),
+    ("Execute CreateTableLikeCommand", "table", "CREATE"),
+    ("Execute LoadDataCommand", "table", None),
+    ("Execute AlterTableAddColumnsCommand", "table", None),
+    ("Execute AlterTableRenameCommand", "table", "RENAME"),
+    ("Execute DropTableCommand", "table", "DROP"),
+    ("Execute TruncateTableCommand", "table", "TRUNCATE"),
+    ("AppendData", "table", None),
+    ("OverwriteByExpression", "table", "OVERWRITE"),
+    ("OverwritePartitionsDynamic", "table", "OVERWRITE"),
+    ("ReplaceData", "table", None),
+    ("CreateTableAsSelect", "table", "CREATE"),
+    ("ReplaceTableAsSelect", "table", "OVERWRITE"),
+]
+
+LOCATION_PATHS = r"^[A-Za-z]+\((\d+) paths\)\[(.*)\]$"
+
+
+def app_settings(log: DataFrame) -> DataFrame:
+    """Per application: name, warehouse folder and first metastore."""
+    props = log.where(F.col("event") == "SparkListenerEnvironmentUpdate").select(
+        "app_id", "line_no", F.col("r.`Spark Properties`").alias("p"))
+    env = props.groupBy("app_id").agg(F.min_by("p", "line_no").alias("p"))
+    apps = log.where(F.col("event") == "SparkListenerApplicationStart").groupBy("app_id").agg(
+        F.min_by(F.col("r.`App Name`"), "line_no").alias("app_name"))
+    return apps.join(env, "app_id", "full").select(
+        "app_id", "app_name", F.col("p")["spark.sql.warehouse.dir"].alias("warehouse"),
+        F.split(F.col("p")["spark.hadoop.hive.metastore.uris"], ",")[0].alias("metastore"))
+
+
+def _file_root(path: Column) -> Column:
+    """A file stands for its directory."""
+    last = F.regexp_extract(path, r"([^/]+)$", 1)
+    return F.when(last.contains("."), F.regexp_replace(path, r"/[^/]+$", "")).otherwise(path)
+
+
+def spark_inputs(log: DataFrame) -> DataFrame:
+    """Datasets each run read: file scans (by directory), JDBC tables and
+    other scans, with a flag when the logged path list was cut short."""
+    from tributary.operators.naming import clean_jdbc_url, path_namespace_name
+
+    ex = executions(log)
+    nodes = _fold_to_root(plan_nodes(ex), ex)
+    loc = F.col("metadata")["Location"]
+    files = nodes.where(loc.isNotNull()).select(
+        "app_id", "root_id", F.regexp_extract(loc, LOCATION_PATHS, 1).try_cast("int").alias("n_paths"),
+        F.split(F.regexp_extract(loc, LOCATION_PATHS, 2), ", ").alias("paths"))
+    files = files.select(
+        "app_id", "root_id", F.explode("paths").alias("path"),
+        (F.array_contains("paths", "...") | (F.size("paths") < F.col("n_paths"))).alias("incomplete"))
+    files = files.where((F.col("path") != "...") & (F.col("path") != ""))
+    ns, name = path_namespace_name(_file_root(F.col("path")))
+    file_rows = files.select("app_id", "root_id", ns.alias("namespace"), name.alias("name"),
+                             F.lit("file").alias("source"), "incomplete")
+    jdbc_table = F.regexp_extract("node_name", r"JDBCRelation\((.*?)\)", 1)
+    jdbc = nodes.where(F.col("node_name").contains("JDBCRelation")).select(
+        "app_id", "root_id", clean_jdbc_url(F.col("metadata")["url"]).alias("namespace"),
+        F.when(jdbc_table != "", jdbc_table).otherwise(F.lit("COMPLEX")).alias("name"),
+        F.lit("jdbc").alias("source"), F.lit(False).alias("incomplete"))
+    return (
+        file_rows.unionByName(jdbc)
+        .groupBy("app_id", F.col("root_id").alias("execution_id"), "namespace", "name", "source")
+        .agg(F.bool_or("incomplete").alias("incomplete"))
+    )
+
+
+def spark_outputs(log: DataFrame) -> DataFrame:
+    """The dataset each root execution wrote and its lifecycle change."""
+    from tributary.operators.naming import path_namespace_name
+
+    spark = log.sparkSession
+    ex = executions(log).where(F.col("execution_id") == F.col("root_id"))
+    roots = root_nodes(ex)
+    info = ex.select("app_id", "execution_id", F.from_json("plan_info", NODE_T).alias("n"), "plan")
+    simple = F.col("n.simpleString")
+    args = F.regexp_extract(F.col("plan"), r"Arguments: ([^\n]*)", 1)
+    rules = spark.createDataFrame(OUTPUT_RULES, "root_node string, target string, lifecycle string")
+    r = roots.join(F.broadcast(rules), "root_node").join(info, ["app_id", "execution_id"]).join(
+        app_settings(log), "app_id", "left")
+    path = F.trim(F.split(F.regexp_replace(simple, r"^\S+\s+\S+\s*", ""), ",")[0])
+    path = F.when(path != "", path).otherwise(F.trim(F.split(args, ",")[0]))
+    ident = F.regexp_extract(F.coalesce(simple, F.lit("")), r"(`[^`]+`(?:\.`[^`]+`)*)", 1)
+    ident = F.when(ident != "", ident).otherwise(F.regexp_extract(args, r"(`[^`]+`(?:\.`[^`]+`)*)", 1))
+    parts = F.split(F.regexp_replace(ident, "`", ""), r"\.")
+    db_table = F.when(F.size(parts) >= 2, F.concat_ws(".", F.try_element_at(parts, F.lit(-2)),
+                                                      F.try_element_at(parts, F.lit(-1))))
+    p_ns, p_name = path_namespace_name(path)
+    metastore_host = F.regexp_extract(F.col("metastore"), r"^[^:/]+://([^/]*)", 1)
+    default_path = F.concat(F.col("warehouse"), F.lit("/"), F.try_element_at(parts, F.lit(-2)), F.lit(".db/"),
+                            F.try_element_at(parts, F.lit(-1)))
+    d_ns, d_name = path_namespace_name(default_path)
+    by_table_ns = F.when(F.col("metastore").isNotNull(), F.concat(F.lit("hive://"), metastore_host)).otherwise(d_ns)
+    by_table_name = F.when(F.col("metastore").isNotNull(), db_table).otherwise(d_name)
+    is_path = F.col("target") == "path"
+    overwrite = F.lower(F.coalesce(args, simple)).contains("overwrite")
+    lifecycle = F.when(F.col("lifecycle") == "OVERWRITE_IF_OVERWRITE",
+                       F.when(overwrite, F.lit("OVERWRITE"))).otherwise(F.col("lifecycle"))
+    return r.select(
+        "app_id", "execution_id", "root_node",
+        F.when(is_path, p_ns).when(db_table.isNotNull(), by_table_ns).alias("namespace"),
+        F.when(is_path, p_name).when(db_table.isNotNull(), by_table_name).alias("name"),
+        lifecycle.alias("lifecycle"),
+    )
+
+
+def spark_rdd_lineage(log: DataFrame) -> DataFrame:
+    """Jobs outside SQL executions: the file-backed ancestors of the job's
+    final RDD and a job name chained from the RDD names."""
+    from tributary.operators.naming import path_namespace_name
+
+    jobs = log.where((F.col("event") == "SparkListenerJobStart")
+                     & F.col("r.Properties")["spark.sql.execution.id"].isNull())
+    infos = F.col("r.`Stage Infos`")
+    rdds = jobs.select("app_id", F.col("r.`Job ID`").alias("job_id"), F.explode(infos).alias("s")).select(
+        "app_id", "job_id", F.explode("s.`RDD Info`").alias("d")).select(
+        "app_id", "job_id", F.col("d.`RDD ID`").alias("rdd_id"), F.col("d.Name").alias("rdd_name"),
+        F.col("d.`Parent IDs`").alias("parents")).dropDuplicates(["app_id", "job_id", "rdd_id"])
+    per_job = rdds.groupBy("app_id", "job_id").agg(
+        F.array_sort(F.collect_list(F.struct("rdd_id", "rdd_name", "parents"))).alias("chain"))
+    def is_path(n: Column) -> Column:
+        return n.contains("://") | n.startswith("/")
+
+    names = F.transform(F.reverse("chain"), lambda d: F.when(
+        is_path(d["rdd_name"]), F.regexp_extract(d["rdd_name"], r"([^/]+)/?$", 1)).otherwise(
+        snake_case(F.regexp_replace(d["rdd_name"], r"RDD$", ""))))
+    collapsed = F.filter(names, lambda n, i: (i == 0) | (n != F.try_element_at(names, i)))
+    settings = app_settings(log).select("app_id", "app_name")
+    files = rdds.where(is_path(F.col("rdd_name")) & (F.size("parents") == 0))
+    ns, name = path_namespace_name(_file_root(F.col("rdd_name")))
+    out = files.select("app_id", "job_id", ns.alias("namespace"), name.alias("name")).distinct()
+    return out.join(per_job, ["app_id", "job_id"]).join(settings, "app_id", "left").select(
+        "app_id", "job_id",
+        F.concat(snake_case(F.col("app_name")), F.lit("."), F.array_join(collapsed, "_")).alias("job_name"),
+        "namespace", "name")
+
+
+SPARK_PRODUCER = "https://github.example/tributary/spark"
+
+
+def spark_log_events(log: DataFrame) -> DataFrame:
+    """START and COMPLETE or FAIL events of each root execution, with its
+    inputs, outputs (lifecycle change, written records and bytes) and
+    run facets (Spark version, error)."""
+    from tributary.functions.ids import uuid_from
+    from tributary.operators import emit
+
+    runs = spark_runs(log)
+    facets = spark_run_facets(log).select("app_id", "execution_id", "spark_version", "error_message")
+    ins = spark_inputs(log).groupBy("app_id", "execution_id").agg(F.collect_list(F.struct(
+        "namespace", "name", emit.facets(dataSource=emit.datasource_facet(F.col("namespace"))).alias("facets"),
+        emit.facets().alias("input_facets"))).alias("inputs"))
+    stats = spark_output_stats(log)
+    outs = spark_outputs(log).where(F.col("name").isNotNull()).join(stats, ["app_id", "execution_id"], "left")
+    outs = outs.groupBy("app_id", "execution_id").agg(F.collect_list(F.struct(
+        "namespace", "name",
+        emit.facets(dataSource=emit.datasource_facet(F.col("namespace")),
+                    lifecycleStateChange=emit.facet_json(lifecycleStateChange=F.col("lifecycle"))).alias("facets"),
+        emit.facets(outputStatistics=emit.facet_json(rowCount=F.col("row_count"), size=F.col("size")))
+        .alias("output_facets"))).alias("outputs"))
+    r = runs.join(facets, ["app_id", "execution_id"], "left").join(ins, ["app_id", "execution_id"], "left").join(
+        outs, ["app_id", "execution_id"], "left")
+    end_type = F.when(F.col("state") == "FAIL", "FAIL").when(F.col("state") == "COMPLETE", "COMPLETE")
+    rows = r.select(
+        "app_id", "execution_id", "job_name", "inputs", "outputs", "spark_version", "error_message",
+        F.explode(F.filter(F.array(
+            F.struct(F.lit("START").alias("event_type"), F.col("started_at").alias("event_ts")),
+            F.struct(end_type.alias("event_type"), F.col("ended_at").alias("event_ts"))),
+            lambda e: e["event_type"].isNotNull())).alias("e"))
+    rows = rows.select(
+        "app_id", "execution_id", F.col("e.event_type").alias("event_type"), F.col("e.event_ts").alias("event_ts"),
+        uuid_from(F.col("app_id"), F.col("execution_id")).alias("run_id"), F.lit("spark").alias("job_namespace"),
+        "job_name",
+        emit.facets(spark_version=emit.facet_json(version=F.col("spark_version")),
+                    **{"spark.exception": F.when(F.col("e.event_type") == "FAIL",
+                                                 emit.facet_json(message=F.col("error_message")))}).alias("run_facets"),
+        emit.facets().alias("job_facets"),
+        F.coalesce("inputs", F.array().cast(emit.INPUT_T)).cast(emit.INPUT_T).alias("inputs"),
+        F.coalesce("outputs", F.array().cast(emit.OUTPUT_T)).cast(emit.OUTPUT_T).alias("outputs"),
+    )
+    return emit.build_events(rows, SPARK_PRODUCER).select(
+        "app_id", "execution_id", "run_id", "event_type", "event_ts", "job_name",
+        F.size("inputs").alias("n_inputs"), F.size("outputs").alias("n_outputs"), "payload")

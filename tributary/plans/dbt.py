@@ -55,3 +55,8 @@ def dbt_invocation_events(spark: SparkSession, folder: str) -> DataFrame:
 def dbt_test_health(spark: SparkSession, folder: str) -> DataFrame:
     """Test outcomes per project and tested node."""
     return dbt.dbt_test_health(_files(spark, folder))
+
+
+def dbt_artifacts_to_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Run events of models, tests and invocations of every artifact set."""
+    return dbt.dbt_artifact_events(_files(spark, folder), read_table(spark, folder, "connections"))
