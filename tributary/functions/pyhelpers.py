@@ -69,3 +69,31 @@ def canonical_json(text: str | None) -> str | None:
     if not isinstance(doc, dict):
         return None
     return json.dumps(_clean(doc), sort_keys=True, separators=(",", ":"), ensure_ascii=True)
+
+
+def flatten_json(text: str | None) -> list[dict] | None:
+    """Leaf (path, JSON value) pairs of a document.  List items that are
+    objects with a "name" are keyed by it, others by index; each list also
+    records its length under "<path>#len"."""
+    if text is None:
+        return None
+    try:
+        doc = json.loads(text)
+    except ValueError:
+        return None
+    out: list[dict] = []
+
+    def walk(v, path):
+        if isinstance(v, dict):
+            for k, x in v.items():
+                walk(x, f"{path}.{k}" if path else k)
+        elif isinstance(v, list):
+            out.append({"path": f"{path}#len", "value": str(len(v))})
+            for i, x in enumerate(v):
+                key = x.get("name") if isinstance(x, dict) and isinstance(x.get("name"), str) else str(i)
+                walk(x, f"{path}[{key}]")
+        else:
+            out.append({"path": path, "value": json.dumps(v)})
+
+    walk(doc, "")
+    return out

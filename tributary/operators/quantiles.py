@@ -56,6 +56,23 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, qs: list[float],
     return positioned.join(hit, keys + ["_pid", "_local"]).select(*keys, "quantile", F.col("_v").alias("value"))
 
 
+def ranked(df: DataFrame, keys: list[str], order: str, partitions: int | None = None) -> DataFrame:
+    """``df`` with ``_rank``: the 1-based position of each row in ``order``
+    within its group of ``keys`` (ties broken arbitrarily), computed without
+    gathering a group into one task."""
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    r = df.repartitionByRange(n_parts, *keys, order).withColumn("_pid", F.spark_partition_id())
+    r = r.checkpoint(eager=True)
+    counts = r.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_c"))
+    w_off = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_pid", F.coalesce(F.sum("_c").over(w_off), F.lit(0)).alias("_off"))
+    w_pos = Window.partitionBy(*keys, "_pid").orderBy(order)
+    return (r.withColumn("_local", F.row_number().over(w_pos)).join(offsets, keys + ["_pid"])
+            .withColumn("_rank", F.col("_off") + F.col("_local")).drop("_pid", "_local", "_off"))
+
+
 def approx_accuracy(rank_error: float) -> int:
     """percentile_approx accuracy whose rank error is within ``rank_error`` * n."""
     return max(100, int(math.ceil(1.0 / rank_error)) * 10)

@@ -178,3 +178,40 @@ def with_facets(spark: SparkSession, folder: str) -> DataFrame:
     value = F.struct(F.lit(RECEIPT_PRODUCER).alias("_producer"), F.lit(RECEIPT_SCHEMA_URL).alias("_schemaURL"),
                      F.col("msg_id").alias("msgId"))
     return export.with_facets(messages(spark, folder), RECEIPT_FACET, value)
+
+
+def publish_events_http(spark: SparkSession, folder: str, url: str, api_key: str | None = None) -> DataFrame:
+    """Backfill distinct events to a lineage endpoint; one status row each."""
+    from tributary.operators import export, http_publish
+
+    d = export.distinct_payloads(messages(spark, folder)).select(
+        "msg_id", "run_id", "payload", ts_from_text("event_ts_text").alias("event_ts"))
+    return http_publish.publish_http(d, http_publish.http_sender(url, api_key))
+
+
+def ts_from_text(col: str):
+    from tributary.functions.timefmt import iso_timestamp
+
+    return iso_timestamp(F.col(col))
+
+
+def reconcile_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Events rebuilt from the orchestrator log against the events its
+    collector sent, paired by job and type; every mismatching path."""
+    from tributary.operators import emit, orchestrator, reconcile
+
+    log = read_table(spark, folder, "dagster_log")
+    rows = orchestrator.pipeline_and_step_events(log).select(
+        "storage_id", "event_type", "event_ts", F.coalesce("step_run_id", "run_id").alias("run_id"),
+        "job_namespace", "job_name",
+        emit.facets(parent=F.when(F.col("parent_run_id").isNotNull(), emit.parent_facet(
+            F.col("parent_run_id"), F.col("job_namespace"), F.regexp_replace("job_name", r"\\.[^.]*$", ""))))
+        .alias("run_facets"),
+        emit.facets().alias("job_facets"), F.array().cast(emit.INPUT_T).alias("inputs"),
+        F.array().cast(emit.OUTPUT_T).alias("outputs"))
+    expected = emit.build_events(rows, "https://github.example/tributary/orchestrator").select(
+        F.col("storage_id").alias("event_key"), "payload")
+    msgs = read_table(spark, folder, "lineage_msgs").where(F.col("topic") == "lineage.dagster-ml")
+    actual = msgs.select(F.col("msg_id").alias("event_key"), "payload")
+    return reconcile.reconcile_events(expected.select("event_key", F.regexp_replace(
+        "payload", r'"eventTime":"[^"]*"', '"eventTime":"is_datetime"').alias("payload")), actual)
