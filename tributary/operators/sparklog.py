@@ -62,11 +62,20 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def parse_log(lines: DataFrame) -> DataFrame:
-    """Parseable log records with their app, line number and event kind."""
+def parse_log(lines: DataFrame, spread: bool = False) -> DataFrame:
+    """Parseable log records with their app, line number and event kind.
+
+    Each line is parsed once (inside a generator, so filters cannot
+    re-evaluate the parse); ``spread`` spreads an input that has fewer
+    partitions than cores before parsing.
+    """
+    if spread:
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        if lines.rdd.getNumPartitions() < cores:
+            lines = lines.repartition(cores)
     rec = F.from_json("line", LINE_T, STRICT_JSON)
     return (
-        lines.select("app_id", "line_no", rec.alias("r"))
+        lines.select("app_id", "line_no", F.inline(F.array(F.struct(rec.alias("r")))))
         .where(F.col("r").isNotNull() & F.col("r._corrupt_record").isNull())
         .select("app_id", "line_no", F.col("r.Event").alias("event"), "r")
     )

@@ -9,7 +9,7 @@ from tributary.sources.tables import read_table
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "dbt_files")
+    return read_table(spark, folder, "dbt_files", spread=True)
 
 
 def read_dbt(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tributary.sources.tables import read_table
 
 def warehouse_job_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Cache use, billed bytes and output statistics per job."""
-    return warehouse.warehouse_job_stats(read_table(spark, folder, "bq_jobs"))
+    return warehouse.warehouse_job_stats(read_table(spark, folder, "bq_jobs", spread=True))
 
 
 def warehouse_table_schemas(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,16 +20,16 @@ def warehouse_table_schemas(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_job_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Tables each job read and wrote."""
-    return warehouse.warehouse_job_lineage(read_table(spark, folder, "bq_jobs"),
+    return warehouse.warehouse_job_lineage(read_table(spark, folder, "bq_jobs", spread=True),
                                            read_table(spark, folder, "bq_tables"))
 
 
 def warehouse_cost_by_table(spark: SparkSession, folder: str) -> DataFrame:
     """Billed bytes and job counts per referenced table."""
-    return warehouse.warehouse_cost_by_table(read_table(spark, folder, "bq_jobs"))
+    return warehouse.warehouse_cost_by_table(read_table(spark, folder, "bq_jobs", spread=True))
 
 
 def warehouse_jobs_to_events(spark: SparkSession, folder: str) -> DataFrame:
     """Per job lineage record: inputs, output, schemas, statistics, error."""
-    return warehouse.warehouse_jobs_to_lineage(read_table(spark, folder, "bq_jobs"),
+    return warehouse.warehouse_jobs_to_lineage(read_table(spark, folder, "bq_jobs", spread=True),
                                                read_table(spark, folder, "bq_tables"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tributary.functions.ids import payload_key
 from tributary.functions.timefmt import iso_timestamp
@@ -43,22 +44,55 @@ STANDARD_FACETS = [
 ]
 
 
-def decode_event(payload: Column) -> Column:
-    """The payload parsed against EVENT_SCHEMA."""
-    return F.from_json(payload, EVENT_SCHEMA, STRICT_JSON)
+def event_schema(fields: list[str] | None = None) -> T.StructType:
+    """EVENT_SCHEMA, or only the dotted ``fields`` of it (plus the corrupt
+    record column).  A narrow schema lets the JSON reader skip, rather than
+    build, the parts a job does not use; it still rejects malformed text."""
+    full = T._parse_datatype_string(EVENT_SCHEMA)
+    if fields is None:
+        return full
+    return _prune(full, [f.split(".") for f in fields] + [["_corrupt_record"]])
 
 
-def parse_messages(msgs: DataFrame, payload_col: str = "payload") -> DataFrame:
+def _prune(dt: T.DataType, paths: list[list[str]]) -> T.DataType:
+    if isinstance(dt, T.ArrayType):
+        return T.ArrayType(_prune(dt.elementType, paths), dt.containsNull)
+    if not isinstance(dt, T.StructType) or any(len(p) == 0 for p in paths):
+        return dt
+    kept = []
+    for f in dt.fields:
+        sub = [p[1:] for p in paths if p and p[0] == f.name]
+        if sub:
+            kept.append(T.StructField(f.name, _prune(f.dataType, sub), True))
+    return T.StructType(kept)
+
+
+def decode_event(payload: Column, fields: list[str] | None = None) -> Column:
+    """The payload parsed against EVENT_SCHEMA (or its ``fields``)."""
+    return F.from_json(payload, event_schema(fields), STRICT_JSON)
+
+
+def parse_messages(msgs: DataFrame, payload_col: str = "payload", fields: list[str] | None = None,
+                   spread: bool = False) -> DataFrame:
     """Add ``ev`` (the parsed event), ``is_object`` and ``payload_key``.
 
-    One row per message; nothing is dropped.  Only the fields a caller
-    selects from ``ev`` are parsed, since Spark prunes the JSON schema.
+    One row per message; nothing is dropped.  The payload is parsed once
+    per row: the parse sits in a generator, so filters on ``ev`` cannot be
+    pushed below it and re-evaluate it.  With ``spread``, an input read in
+    fewer partitions than the cluster has cores (a few large files) is
+    spread first so that parsing uses every core; inputs that already have
+    enough partitions are never reshuffled.
     """
-    ev = decode_event(F.col(payload_col))
+    if spread:
+        cores = msgs.sparkSession.sparkContext.defaultParallelism
+        if msgs.rdd.getNumPartitions() < cores:
+            msgs = msgs.repartition(cores)
+    parsed = F.struct(decode_event(F.col(payload_col), fields).alias("ev"),
+                      payload_key(F.col(payload_col)).alias("payload_key"))
     return (
-        msgs.withColumn("ev", ev)
-        .withColumn("is_object", F.col("ev").isNotNull() & F.col("ev._corrupt_record").isNull())
-        .withColumn("payload_key", payload_key(F.col(payload_col)))
+        msgs.select("*", F.inline(F.array(parsed)))
+        .withColumn("is_object", F.coalesce(F.col("ev").isNotNull() & F.col("ev._corrupt_record").isNull(),
+                                            F.lit(False)))
     )
 
 
@@ -110,8 +144,23 @@ def distinct_events(parsed: DataFrame, cols: dict[str, Column], require_job: boo
     )
     if require_time:
         base = base.where(F.col("event_ts").isNotNull())
+    # Fields of one payload are equal in every copy, so those that can be
+    # grouping keys join the digest in the key; only msg_id (and the arrival
+    # time) are aggregated, which keeps the aggregation hash-based.
+    keyable = [n for n in cols if not _has_map(base.schema[n].dataType)]
+    carried = [n for n in cols if n not in keyable]
     aggs = [F.min("msg_id").alias("msg_id")]
     if with_received:
         aggs.append(F.min_by("received_at", "msg_id").alias("received_at"))
-    aggs += [F.any_value(n).alias(n) for n in cols]
-    return base.groupBy("payload_key").agg(*aggs)
+    aggs += [F.any_value(n).alias(n) for n in carried]
+    return base.groupBy("payload_key", *keyable).agg(*aggs)
+
+
+def _has_map(dt: T.DataType) -> bool:
+    if isinstance(dt, T.MapType):
+        return True
+    if isinstance(dt, T.ArrayType):
+        return _has_map(dt.elementType)
+    if isinstance(dt, T.StructType):
+        return any(_has_map(f.dataType) for f in dt.fields)
+    return False

@@ -7,7 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tributary.session import configure
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """Read table ``name`` stored as ``<folder>/<name>.parquet``.
+
+    With ``spread``, a table read in fewer partitions than the cluster has
+    cores is spread over all of them; tables that already have enough
+    partitions are read as they are.  Spreading pays only for row-by-row
+    work such as JSON parsing; columnar scans are faster left alone.
+    """
     configure(spark)
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
