@@ -62,9 +62,9 @@ def nominal_windows(tasks: DataFrame) -> DataFrame:
     """Per DAG run, the nominal window from execution date to the next
     scheduled time, as ISO text."""
     runs = tasks.groupBy("dag_id", "dag_run_id").agg(
-        F.any_value("execution_date").alias("execution_date"),
-        F.any_value("schedule_interval").alias("schedule_interval"),
-        F.any_value("external_trigger").alias("external_trigger"),
+        F.any_value("execution_date", ignoreNulls=True).alias("execution_date"),
+        F.any_value("schedule_interval", ignoreNulls=True).alias("schedule_interval"),
+        F.any_value("external_trigger", ignoreNulls=True).alias("external_trigger"),
     )
     return runs.select(
         "dag_id", "dag_run_id",
