@@ -78,3 +78,25 @@ def test_components_cover_all_nodes(spark):
     comp = {r.node: r.component for r in rows}
     assert comp["pg/a"] == comp["pg/b"] == comp["job:ns/job_a"]
     assert all(r.component_size == sum(1 for x in rows if x.component == r.component) for r in rows)
+
+
+def test_generic_facet_table_accepts_aliases(spark):
+    rows = ops.facet_table(_parsed(spark), "parent").collect()
+    got = {r.run_id: (r.alias, r.run.runId) for r in rows}
+    assert got[R3] == ("parentRun", R1) and got[R4] == ("parent", R3)
+    ds = ops.facet_table(_parsed(spark), "dataSource").collect()
+    assert ds == []
+
+
+def test_with_facets_on_jobs_only_when_asked(spark):
+    import json
+
+    from pyspark.sql import functions as F
+
+    from tributary.operators.export import with_facets
+
+    value = F.struct(F.lit("p").alias("_producer"), F.lit("s").alias("_schemaURL"))
+    out = with_facets(_parsed(spark), "x_tag", value, entities=("job",), when=F.col("msg_id") == 1).collect()
+    docs = {r.msg_id: json.loads(r.payload) for r in out}
+    assert "x_tag" in docs[1]["job"]["facets"] and "x_tag" not in docs[1]["run"]["facets"]
+    assert all("x_tag" not in d.get("job", {}).get("facets", {}) for m, d in docs.items() if m != 1)

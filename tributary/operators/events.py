@@ -702,3 +702,49 @@ def distinct_datasets_approx(parsed: DataFrame, rsd: float = 0.01, exact_below:
         .cast("bigint").alias("approx_jobs"),
         "n_events",
     )
+
+
+# Typed fields of the standard facets, where they live, and the names
+# collectors also use for them.
+FACET_FIELDS = {
+    "nominalTime": ("run", "nominalStartTime string, nominalEndTime string"),
+    "parent": ("run", "run struct<runId: string>, job struct<namespace: string, name: string>"),
+    "documentation": ("job", "description string"),
+    "sql": ("job", "query string"),
+    "sourceCode": ("job", "language string, sourceCode string"),
+    "sourceCodeLocation": ("job", "type string, url string, repoUrl string, path string, version string, "
+                                  "tag string, branch string"),
+    "schema": ("dataset", "fields array<struct<name: string, type: string, description: string>>"),
+    "dataSource": ("dataset", "name string, uri string"),
+    "version": ("dataset", "datasetVersion string"),
+    "storage": ("dataset", "storageLayer string, fileFormat string"),
+    "lifecycleStateChange": ("dataset", "lifecycleStateChange string, "
+                                        "previousIdentifier struct<name: string, namespace: string>"),
+    "dataQualityMetrics": ("input", "rowCount bigint, bytes bigint, columnMetrics map<string,struct<"
+                                    "nullCount: bigint, distinctCount: bigint, sum: double, count: double, "
+                                    "min: double, max: double, quantiles: map<string,double>>>"),
+    "dataQualityAssertions": ("input", "assertions array<struct<assertion: string, success: boolean, column: string>>"),
+    "outputStatistics": ("output", "rowCount bigint, size bigint"),
+}
+FACET_ALIASES = {"parent": ["parentRun"], "sourceCode": ["source"], "storage": ["tableProvider"]}
+
+
+def facet_table(parsed: DataFrame, key: str) -> DataFrame:
+    """One typed row per occurrence of a standard facet (or its alias) in
+    distinct events: msg_id, run_id, entity key, the name used, and the
+    facet's fields.  The spec's name wins when both names are present."""
+    entity, ddl = FACET_FIELDS[key]
+    names = [key] + FACET_ALIASES.get(key, [])
+    entries = _facet_entries()
+    wanted = "dataset" if entity == "dataset" else entity
+    events = distinct_events(parsed, {"run_id": F.col("ev.run.runId"), "facets": entries},
+                             require_job=False, require_run=False)
+    rows = events.select("msg_id", "run_id", F.inline("facets")).where(
+        (F.col("entity_type") == wanted) & F.col("facet_name").isin(names)
+        & F.coalesce(F.ltrim("payload").startswith("{"), F.lit(False)))
+    rank = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("facet_name"))
+    first = rows.withColumn("_rank", rank).groupBy("msg_id", "run_id", "entity_key").agg(
+        F.min_by(F.struct(F.col("facet_name").alias("alias"), "payload"), "_rank").alias("f"))
+    return first.select("msg_id", "run_id", "entity_key", F.col("f.alias").alias("alias"),
+                        F.from_json(F.col("f.payload"), ddl).alias("facet")).select(
+        "msg_id", "run_id", "entity_key", "alias", "facet.*")

@@ -79,15 +79,18 @@ def _set_facet(entity: Column, facet_name: str, facet_json: Column) -> Column:
     return F.map_concat(kept, F.create_map(F.lit("facets"), F.to_variant_object(facets)))
 
 
-def with_facets(parsed: DataFrame, facet_name: str, facet_value: Column) -> DataFrame:
-    """Add or replace a custom facet on the run and on every input and
-    output dataset of each distinct event; other members keep their JSON.
+def with_facets(parsed: DataFrame, facet_name: str, facet_value: Column,
+                entities: tuple[str, ...] = ("run", "inputs", "outputs"), when: Column | None = None) -> DataFrame:
+    """Add or replace a custom facet on the chosen entities (run, job,
+    inputs, outputs) of each distinct event; other members keep their JSON.
 
-    ``facet_value`` may refer to ``msg_id``.
+    ``facet_value`` and ``when`` may refer to ``msg_id`` and ``payload``;
+    events where ``when`` is false are left as they were.
     """
     d = distinct_payloads(parsed).select("msg_id", "payload")
     top = _members(F.col("payload"))
-    parts = F.from_json(F.col("payload"), f"struct<run: {VMAP}, inputs: array<{VMAP}>, outputs: array<{VMAP}>>")
+    parts = F.from_json(F.col("payload"),
+                        f"struct<run: {VMAP}, job: {VMAP}, inputs: array<{VMAP}>, outputs: array<{VMAP}>>")
     facet_json = F.to_json(facet_value)
 
     def datasets(key: str) -> Column:
@@ -96,10 +99,16 @@ def with_facets(parsed: DataFrame, facet_name: str, facet_value: Column) -> Data
             _set_facet(x, facet_name, facet_json))))
         return F.when(items.isNull(), top[key]).otherwise(F.to_variant_object(changed))
 
-    new_run = F.when(parts["run"].isNotNull(),
-                     F.to_variant_object(_set_facet(parts["run"], facet_name, facet_json))).otherwise(top["run"])
-    updates = F.create_map(F.lit("run"), new_run, F.lit("inputs"), datasets("inputs"),
-                           F.lit("outputs"), datasets("outputs"))
+    def entity(key: str) -> Column:
+        return F.when(parts[key].isNotNull(),
+                      F.to_variant_object(_set_facet(parts[key], facet_name, facet_json))).otherwise(top[key])
+
+    changed = {"run": entity("run"), "job": entity("job"), "inputs": datasets("inputs"), "outputs": datasets("outputs")}
+    keys = [k for k in ("run", "job", "inputs", "outputs") if k in entities]
+    updates = F.create_map(*[x for k in keys for x in (F.lit(k), changed[k])])
     present = F.map_filter(updates, lambda k, v: F.array_contains(F.map_keys(top), k))
-    rest = F.map_filter(top, lambda k, v: ~k.isin("run", "inputs", "outputs"))
-    return d.select("msg_id", F.to_json(F.map_concat(rest, present)).alias("payload"))
+    rest = F.map_filter(top, lambda k, v: ~k.isin(*keys))
+    out = F.to_json(F.map_concat(rest, present))
+    if when is not None:
+        out = F.when(when, out).otherwise(F.col("payload"))
+    return d.select("msg_id", out.alias("payload"))
