@@ -55,3 +55,27 @@ def test_check_table_suite(spark):
              Assertion("quantiles_between", "q", 1, 2, q=0.5), Assertion("sum_between", "q", None, 5)]
     got = {r.position: (r.observed, r.success) for r in check_table(df, suite).collect()}
     assert got == {1: (4.0, True), 2: (1.0, False), 3: (1.0, False), 4: (0.2, False), 5: (2.0, True), 6: (6.0, False)}
+
+
+def test_carry_forward_matches_sequential_fill(spark):
+    from tributary.operators.quantiles import carry_forward
+
+    rnd = random.Random(3)
+    rows = []
+    for i in range(2000):
+        g = "hot" if i % 10 else f"g{i % 7}"
+        v = None if rnd.random() < 0.7 else f"v{i}"
+        rows.append((g, rnd.randint(0, 300), i, v))
+    df = spark.createDataFrame(rows, "g string, t int, i int, v string")
+    for inclusive in (True, False):
+        got = {(r.g, r.i): r.v_filled for r in carry_forward(df, ["g"], ["t", "i"], ["v"], inclusive, partitions=9).collect()}
+        want = {}
+        for g in {r[0] for r in rows}:
+            last = None
+            for _, t, i, v in sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2])):
+                if inclusive and v is not None:
+                    last = v
+                want[(g, i)] = last
+                if not inclusive and v is not None:
+                    last = v
+        assert got == want, inclusive

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.ids import is_uuid_like
 from tributary.functions.timefmt import millis_between
+from tributary.operators.quantiles import carry_forward
 from tributary.sources.lineage import (
     EVENT_TYPES,
     STANDARD_FACETS,
@@ -429,11 +430,11 @@ def audit_runs(parsed: DataFrame) -> DataFrame:
         parsed, {"run_id": F.col("ev.run.runId"), "event_type": F.col("ev.eventType"), "event_ts": event_ts()},
         require_job=False,
     )
-    timed = events.where(F.col("event_ts").isNotNull())
-    w = Window.partitionBy("run_id").orderBy("msg_id")
-    prev = F.lag("event_ts").over(w)
+    timed = events.where(F.col("event_ts").isNotNull()).select("run_id", "msg_id", "event_ts")
+    prev = carry_forward(timed, ["run_id"], ["msg_id"], ["event_ts"], inclusive=False)
     out_of_order = (
-        timed.select("run_id", (prev.isNotNull() & (F.col("event_ts") <= prev)).alias("bad"))
+        prev.select("run_id", (F.col("event_ts_filled").isNotNull()
+                               & (F.col("event_ts") <= F.col("event_ts_filled"))).alias("bad"))
         .groupBy("run_id").agg(F.count_if("bad").alias("n_bad"))
     )
     counts = events.groupBy("run_id").agg(
@@ -546,12 +547,11 @@ def dataset_history(parsed: DataFrame) -> DataFrame:
         F.from_json("r.sch", "fields array<struct<name: string>>")["fields"]["name"].alias("schema_fields"),
         F.get_json_object("r.lc", "$.previousIdentifier.name").alias("previous_name"),
     )
-    w = Window.partitionBy("namespace", "name").orderBy("event_ts", "msg_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    return flat.select(
+    filled = carry_forward(flat, ["namespace", "name"], ["event_ts", "msg_id"], ["version", "schema_fields"],
+                           inclusive=False)
+    return filled.select(
         "namespace", "name", "event_ts", "msg_id", "lifecycle", "version", "schema_fields", "previous_name",
-        F.last("version", ignorenulls=True).over(w).alias("prev_version"),
-        F.last("schema_fields", ignorenulls=True).over(w).alias("prev_schema_fields"),
+        F.col("version_filled").alias("prev_version"), F.col("schema_fields_filled").alias("prev_schema_fields"),
     )
 
 
@@ -573,8 +573,8 @@ def schema_changes(parsed: DataFrame) -> DataFrame:
     rec = rec.groupBy("namespace", "name", "msg_id").agg(
         F.min_by(F.struct("event_ts", "m"), "pos").alias("r")).select(
         "namespace", "name", "msg_id", F.col("r.event_ts").alias("event_ts"), F.col("r.m").alias("m"))
-    w = Window.partitionBy("namespace", "name").orderBy("event_ts", "msg_id")
-    with_prev = rec.withColumn("p", F.lag("m").over(w)).where(F.col("p").isNotNull())
+    with_prev = carry_forward(rec, ["namespace", "name"], ["event_ts", "msg_id"], ["m"], inclusive=False) \
+        .withColumnRenamed("m_filled", "p").where(F.col("p").isNotNull())
     now_k, prev_k = F.map_keys("m"), F.map_keys("p")
     both = F.array_intersect(now_k, prev_k)
     out = with_prev.select(
@@ -646,14 +646,10 @@ def attach_versions(parsed: DataFrame) -> DataFrame:
         .select("namespace", "name", F.col("event_ts").alias("ts"), F.lit(0).alias("kind"), "msg_id",
                 "version", F.lit(None).cast("string").alias("run_id"))
     )
-    w = Window.partitionBy("namespace", "name").orderBy("ts", "kind", "msg_id").rowsBetween(
-        Window.unboundedPreceding, 0)
-    return (
-        records.unionByName(probes)
-        .withColumn("current", F.last("version", ignorenulls=True).over(w))
-        .where(F.col("kind") == 1)
-        .select("run_id", "namespace", "name", F.col("current").alias("version"))
-    )
+    filled = carry_forward(records.unionByName(probes), ["namespace", "name"], ["ts", "kind", "msg_id"],
+                           ["version"], inclusive=True)
+    return filled.where(F.col("kind") == 1).select(
+        "run_id", "namespace", "name", F.col("version_filled").alias("version"))
 
 
 def distinct_datasets_approx(parsed: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:

@@ -136,17 +136,16 @@ def with_step_attempts(log: DataFrame) -> DataFrame:
     epoch counts the run's start/end records before the row; attempt is
     1 plus the step's earlier ends within the same epoch.
     """
+    from tributary.operators.quantiles import prefix_count
+
     rel = log.where(F.col("event_type").isin(list(RUN_TYPES) + list(STEP_TYPES)))
-    is_run = F.col("event_type").isin(list(RUN_TYPES))
-    before = Window.partitionBy("run_id").orderBy("storage_id").rowsBetween(Window.unboundedPreceding, -1)
-    rel = rel.withColumn("epoch", F.coalesce(F.sum(is_run.cast("int")).over(before), F.lit(0)))
-    steps = rel.where(~is_run)
-    ends = F.col("event_type").isin("STEP_SUCCESS", "STEP_FAILURE")
-    prior = Window.partitionBy("run_id", "step_key", "epoch").orderBy("storage_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    steps = steps.withColumn("attempt", (F.coalesce(F.sum(ends.cast("int")).over(prior), F.lit(0)) + 1).cast("int"))
-    runs = rel.where(is_run).withColumn("attempt", F.lit(None).cast("int"))
-    return steps.unionByName(runs)
+    rel = rel.withColumn("_is_run", F.col("event_type").isin(list(RUN_TYPES)))
+    rel = prefix_count(rel, ["run_id"], ["storage_id"], "_is_run", "epoch")
+    steps = rel.where(~F.col("_is_run")).withColumn("_end", F.col("event_type").isin("STEP_SUCCESS", "STEP_FAILURE"))
+    steps = prefix_count(steps, ["run_id", "step_key", "epoch"], ["storage_id"], "_end", "_ends")
+    steps = steps.withColumn("attempt", (F.col("_ends") + 1).cast("int")).drop("_end", "_ends")
+    runs = rel.where(F.col("_is_run")).withColumn("attempt", F.lit(None).cast("int"))
+    return steps.unionByName(runs).drop("_is_run")
 
 
 def step_run_id() -> Column:

@@ -76,3 +76,52 @@ def ranked(df: DataFrame, keys: list[str], order: str, partitions: int | None =
 def approx_accuracy(rank_error: float) -> int:
     """percentile_approx accuracy whose rank error is within ``rank_error`` * n."""
     return max(100, int(math.ceil(1.0 / rank_error)) * 10)
+
+
+def carry_forward(df: DataFrame, keys: list[str], order: list[str], values: list[str],
+                  inclusive: bool = True, partitions: int | None = None) -> DataFrame:
+    """Add ``<value>_filled``: the last non-null value of each column, in
+    ``order`` within each group of ``keys``, at or before the row
+    (strictly before when ``inclusive`` is False).
+
+    A group is range-partitioned by its order, so a large group spreads
+    over many tasks: each partition fills locally, and the last non-null
+    value of every earlier partition of the group is carried in.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    r = df.repartitionByRange(n_parts, *keys, *order).withColumn("_pid", F.spark_partition_id())
+    r = r.checkpoint(eager=True)
+    upto = 0 if inclusive else -1
+    w_local = Window.partitionBy(*keys, "_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
+    local = r.select("*", *[F.last(v, ignorenulls=True).over(w_local).alias(f"_l{i}") for i, v in enumerate(values)])
+    position = F.struct(*order)
+    tails = r.groupBy(*keys, "_pid").agg(*[
+        F.max_by(F.col(v), F.when(F.col(v).isNotNull(), position)).alias(f"_t{i}") for i, v in enumerate(values)])
+    w_carry = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = tails.select(*keys, "_pid", *[F.last(f"_t{i}", ignorenulls=True).over(w_carry).alias(f"_c{i}")
+                                          for i in range(len(values))])
+    out = local.join(carry, keys + ["_pid"], "left")
+    return out.select(*df.columns, *[F.coalesce(f"_l{i}", f"_c{i}").alias(f"{v}_filled")
+                                     for i, v in enumerate(values)])
+
+
+def prefix_count(df: DataFrame, keys: list[str], order: list[str], flag: str, out: str,
+                 partitions: int | None = None) -> DataFrame:
+    """Add ``out``: how many earlier rows (in ``order``, within ``keys``)
+    have ``flag`` true.  Spread like ``carry_forward``: local running counts
+    plus the totals of earlier partitions of the group."""
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    r = df.repartitionByRange(n_parts, *keys, *order).withColumn("_pid", F.spark_partition_id())
+    r = r.checkpoint(eager=True)
+    hit = F.coalesce(F.col(flag).cast("long"), F.lit(0))
+    w_local = Window.partitionBy(*keys, "_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = r.withColumn("_l", F.coalesce(F.sum(hit).over(w_local), F.lit(0)))
+    totals = r.groupBy(*keys, "_pid").agg(F.sum(hit).alias("_t"))
+    w_carry = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*keys, "_pid", F.coalesce(F.sum("_t").over(w_carry), F.lit(0)).alias("_c"))
+    joined = local.join(carry, keys + ["_pid"], "left")
+    return joined.select(*df.columns, (F.col("_l") + F.coalesce("_c", F.lit(0))).alias(out))
