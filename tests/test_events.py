@@ -100,3 +100,21 @@ def test_with_facets_on_jobs_only_when_asked(spark):
     docs = {r.msg_id: json.loads(r.payload) for r in out}
     assert "x_tag" in docs[1]["job"]["facets"] and "x_tag" not in docs[1]["run"]["facets"]
     assert all("x_tag" not in d.get("job", {}).get("facets", {}) for m, d in docs.items() if m != 1)
+
+
+def test_run_sla_misses(spark):
+    from events_fixture import BASE, event, facet
+
+    nominal = {"nominalTime": facet(nominalStartTime="2026-03-01T00:00:00Z", nominalEndTime="2026-03-01T01:00:00Z")}
+    texts = [
+        event("START", "2026-03-01T00:10:00Z", R1, run_facets=nominal),
+        event("COMPLETE", "2026-03-01T01:30:00Z", R1),
+        event("START", "2026-03-01T00:10:00Z", R2, job="on_time", run_facets=nominal),
+        event("COMPLETE", "2026-03-01T00:50:00Z", R2, job="on_time"),
+        event("START", "2026-03-01T00:20:00Z", R3, job="open", run_facets=nominal),
+        event("OTHER", "2026-03-01T02:00:00Z", R4, job="clock"),
+    ]
+    rows = [(i + 1, BASE, "t", None, t) for i, t in enumerate(texts)]
+    got = {r.run_id: (r.still_open, r.delay_s) for r in
+           ops.run_sla_misses(parse_messages(spark.createDataFrame(rows, SCHEMA))).collect()}
+    assert got == {R1: (False, 1800.0), R3: (True, 3600.0)}

@@ -282,16 +282,24 @@ def completed_durations(parsed: DataFrame) -> DataFrame:
 
 
 def job_duration_stats(parsed: DataFrame) -> DataFrame:
-    """Exact duration statistics per job over completed runs."""
+    """Exact duration statistics per job over completed runs.
+
+    Medians and 95th percentiles are exact order statistics computed over
+    range partitions, so a job with a large share of all runs is not
+    gathered into one task.
+    """
+    from tributary.operators.quantiles import exact_quantiles
+
     d = F.col("duration_ms")
-    return completed_durations(parsed).groupBy("job_namespace", "job_name").agg(
-        F.count(F.lit(1)).alias("n_runs"),
-        F.min(d).alias("min_ms"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY duration_ms)").cast("bigint").alias("p50_ms"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY duration_ms)").cast("bigint").alias("p95_ms"),
-        F.max(d).alias("max_ms"),
-        F.avg(d.cast("double")).alias("mean_ms"),
-    )
+    durations = completed_durations(parsed)
+    keys = ["job_namespace", "job_name"]
+    stats = durations.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_runs"), F.min(d).alias("min_ms"), F.max(d).alias("max_ms"),
+        F.avg(d.cast("double")).alias("mean_ms"))
+    q = exact_quantiles(durations, keys, "duration_ms", [0.5, 0.95]).groupBy(*keys).agg(
+        F.max(F.when(F.col("quantile") == "0.5", F.col("value"))).cast("bigint").alias("p50_ms"),
+        F.max(F.when(F.col("quantile") == "0.95", F.col("value"))).cast("bigint").alias("p95_ms"))
+    return stats.join(q, keys).select(*keys, "n_runs", "min_ms", "p50_ms", "p95_ms", "max_ms", "mean_ms")
 
 
 def job_duration_quantiles_approx(parsed: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -744,3 +752,29 @@ def facet_table(parsed: DataFrame, key: str) -> DataFrame:
     return first.select("msg_id", "run_id", "entity_key", F.col("f.alias").alias("alias"),
                         F.from_json(F.col("f.payload"), ddl).alias("facet")).select(
         "msg_id", "run_id", "entity_key", "alias", "facet.*")
+
+
+def run_sla_misses(parsed: DataFrame) -> DataFrame:
+    """Runs that ended after their nominal end time, and open runs whose
+    nominal end has passed by the newest event time, with the delay.
+
+    The nominal window comes from the run's nominalTime facet, taken from
+    the latest event (largest msg_id) that carries one.
+    """
+    nominal_end = iso_timestamp_of(F.get_json_object(F.col("ev.run.facets")["nominalTime"], "$.nominalEndTime"))
+    events = run_event_rows(parsed, {"nominal_end": nominal_end})
+    latest = F.max(F.when(F.col("nominal_end").isNotNull(), F.struct("msg_id", "nominal_end"))).getField("nominal_end")
+    runs = fold_run_rows(events, [latest.alias("x_nominal_end")])
+    newest = events.agg(F.max("event_ts")).scalar()
+    finished = F.col("ended_at").isNotNull()
+    late_end = F.when(finished, F.col("ended_at")).otherwise(newest)
+    delay = (F.unix_micros(late_end) - F.unix_micros("x_nominal_end")) / F.lit(1e6)
+    return runs.where(F.col("x_nominal_end").isNotNull() & (late_end > F.col("x_nominal_end"))).select(
+        "run_id", "job_namespace", "job_name", "state", F.col("x_nominal_end").alias("nominal_end"), "ended_at",
+        (~finished).alias("still_open"), delay.alias("delay_s"))
+
+
+def iso_timestamp_of(text: Column) -> Column:
+    from tributary.functions.timefmt import iso_timestamp
+
+    return iso_timestamp(text)

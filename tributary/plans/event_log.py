@@ -221,3 +221,8 @@ def reconcile_events(spark: SparkSession, folder: str) -> DataFrame:
     actual = msgs.select(F.col("msg_id").alias("event_key"), "payload")
     return reconcile.reconcile_events(expected.select("event_key", F.regexp_replace(
         "payload", r'"eventTime":"[^"]*"', '"eventTime":"is_datetime"').alias("payload")), actual)
+
+
+def run_sla_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs finishing (or still open) after their nominal end time."""
+    return ev_ops.run_sla_misses(messages(spark, folder, CORE + ["run.facets"]))
