@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL evaluated by DuckDB."""
+"""Compare a Spark result with the expected result that DuckDB computes from SQL."""
 
 from __future__ import annotations
 

@@ -1,8 +1,6 @@
 import math
 import random
 
-from pyspark.sql import functions as F
-
 from tributary.operators.quality import Assertion, check_table, profile_quantiles, profile_quantiles_approx
 from tributary.operators.quantiles import exact_quantiles
 

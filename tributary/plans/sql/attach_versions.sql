@@ -1,4 +1,4 @@
--- attach_versions: reference result as DuckDB SQL over the tables as views
+-- attach_versions: the expected result, as DuckDB SQL over the tables registered as views
 WITH e AS (
   SELECT min(msg_id) AS msg_id, payload FROM lineage_msgs WHERE json_valid(payload) AND json_type(payload::JSON) = 'OBJECT' GROUP BY payload
 ), f AS (

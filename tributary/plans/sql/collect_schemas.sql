@@ -1,4 +1,4 @@
--- collect_schemas: reference result as DuckDB SQL over the tables as views
+-- collect_schemas: the expected result, as DuckDB SQL over the tables registered as views
 WITH d AS (SELECT DISTINCT * FROM catalog_columns),
 l AS (SELECT table_catalog, table_schema, table_name, max(snapshot_at) AS snapshot_at FROM d GROUP BY ALL)
 SELECT table_catalog, table_schema, table_name,

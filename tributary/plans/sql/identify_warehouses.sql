@@ -1,4 +1,4 @@
--- identify_warehouses: reference result as DuckDB SQL over the tables as views
+-- identify_warehouses: the expected result, as DuckDB SQL over the tables registered as views
 SELECT conn_id,
   CASE WHEN conn_type IN ('postgres', 'redshift') AND port IS NOT NULL THEN conn_type || '://' || host || ':' || port
        WHEN conn_type = 'snowflake' THEN 'snowflake://' || json_extract_string(extra, '$.extra__snowflake__account')

@@ -1,4 +1,4 @@
--- nominal_windows: reference result as DuckDB SQL over the tables as views
+-- nominal_windows: the expected result, as DuckDB SQL over the tables registered as views
 SELECT dag_id, dag_run_id,
   strftime(timezone('UTC', any_value(execution_date)), '%Y-%m-%dT%H:%M:%S.%fZ') AS nominal_start,
   strftime(timezone('UTC', any_value(execution_date) + CASE any_value(schedule_interval) WHEN '@hourly' THEN INTERVAL 1 HOUR

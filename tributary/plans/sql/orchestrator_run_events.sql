@@ -1,4 +1,4 @@
--- orchestrator_run_events: reference result as DuckDB SQL over the tables as views
+-- orchestrator_run_events: the expected result, as DuckDB SQL over the tables registered as views
 SELECT storage_id, run_id,
   CASE WHEN event_type IN ('RUN_START', 'PIPELINE_START') THEN 'START'
        WHEN event_type IN ('RUN_SUCCESS', 'PIPELINE_SUCCESS') THEN 'COMPLETE'

@@ -1,4 +1,4 @@
--- producer_health: reference result as DuckDB SQL over the tables as views
+-- producer_health: the expected result, as DuckDB SQL over the tables registered as views
 WITH e AS (
   SELECT min(msg_id) AS msg_id, arg_min(received_at, msg_id) AS received_at, payload
   FROM lineage_msgs WHERE json_valid(payload) AND json_type(payload::JSON) = 'OBJECT' GROUP BY payload

@@ -1,4 +1,4 @@
--- profile_quantiles: reference result as DuckDB SQL over the tables as views
+-- profile_quantiles: the expected result, as DuckDB SQL over the tables registered as views
 SELECT 'l_quantity' AS "column", '0.25' AS quantile, (SELECT quantile_disc(l_quantity, 0.25) FROM lineitem WHERE l_quantity IS NOT NULL) AS value
 UNION ALL
 SELECT 'l_quantity' AS "column", '0.5' AS quantile, (SELECT quantile_disc(l_quantity, 0.5) FROM lineitem WHERE l_quantity IS NOT NULL) AS value

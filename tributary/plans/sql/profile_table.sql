@@ -1,4 +1,4 @@
--- profile_table: reference result as DuckDB SQL over the tables as views
+-- profile_table: the expected result, as DuckDB SQL over the tables registered as views
 SELECT * FROM (
   SELECT 'l_quantity' AS "column", count(*) AS row_count, count(*) - count(l_quantity) AS null_count,
          count(DISTINCT l_quantity) AS distinct_count, sum(l_quantity) AS sum, count(*) AS count,

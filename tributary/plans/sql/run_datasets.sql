@@ -1,4 +1,4 @@
--- run_datasets: reference result as DuckDB SQL over the tables as views
+-- run_datasets: the expected result, as DuckDB SQL over the tables registered as views
 WITH e AS (SELECT payload FROM lineage_msgs WHERE json_valid(payload) AND json_type(payload::JSON) = 'OBJECT' AND json_extract_string(payload, '$.run.runId') IS NOT NULL)
 SELECT DISTINCT json_extract_string(payload, '$.run.runId') AS run_id, 'input' AS direction, json_extract_string(x.value, '$.namespace') AS namespace,
        json_extract_string(x.value, '$.name') AS name

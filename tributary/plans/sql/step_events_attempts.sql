@@ -1,4 +1,4 @@
--- step_events_attempts: reference result as DuckDB SQL over the tables as views
+-- step_events_attempts: the expected result, as DuckDB SQL over the tables registered as views
 WITH r AS (
   SELECT *, coalesce(sum(CASE WHEN event_type IN ('RUN_START', 'RUN_SUCCESS', 'RUN_FAILURE', 'RUN_CANCELED', 'PIPELINE_START',
        'PIPELINE_SUCCESS', 'PIPELINE_FAILURE', 'PIPELINE_CANCELED') THEN 1 ELSE 0 END)

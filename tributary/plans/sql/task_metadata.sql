@@ -1,4 +1,4 @@
--- task_metadata: reference result as DuckDB SQL over the tables as views
+-- task_metadata: the expected result, as DuckDB SQL over the tables registered as views
 WITH t AS (SELECT *, regexp_extract(operator, '([^.]*)$', 1) AS op FROM airflow_tasks),
 x AS (
   SELECT *, CASE op WHEN 'PostgresOperator' THEN 'postgres' WHEN 'SnowflakeOperator' THEN 'snowflake'

@@ -1,4 +1,4 @@
--- validation_assertions: reference result as DuckDB SQL over the tables as views
+-- validation_assertions: the expected result, as DuckDB SQL over the tables registered as views
 SELECT validation_id, CAST(x.key AS INTEGER) + 1 AS position,
   json_extract_string(x.value, '$.expectation_config.expectation_type') AS expectation_type,
   json_extract_string(x.value, '$.expectation_config.kwargs.column') AS "column",

@@ -1,4 +1,4 @@
--- warehouse_cost_by_table: reference result as DuckDB SQL over the tables as views
+-- warehouse_cost_by_table: the expected result, as DuckDB SQL over the tables registered as views
 WITH j AS (
   SELECT json_extract_string(jobReference, '$.jobId') AS job_id, any_value(statistics) AS statistics, any_value(status) AS status
   FROM bq_jobs GROUP BY 1

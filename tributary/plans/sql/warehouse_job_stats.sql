@@ -1,4 +1,4 @@
--- warehouse_job_stats: reference result as DuckDB SQL over the tables as views
+-- warehouse_job_stats: the expected result, as DuckDB SQL over the tables registered as views
 WITH j AS (
   SELECT json_extract_string(jobReference, '$.jobId') AS job_id, any_value(statistics) AS s, any_value(status) AS st
   FROM bq_jobs GROUP BY 1
