@@ -102,10 +102,14 @@ def reach(edges: DataFrame, seeds: DataFrame, max_depth: int | None = None,
     e = edges.select("src", "dst").distinct()
     e = _cut(e)
     frontier = _cut(seeds.select("key", "node").distinct().withColumn("depth", F.lit(start_depth)))
-    visited = frontier
+    levels = [frontier]
     depth = start_depth
     truncated = False
     while not frontier.isEmpty():
+        # the visited set is the union of the stored levels: one write per level
+        visited = levels[0]
+        for lv in levels[1:]:
+            visited = visited.unionByName(lv)
         nxt = (
             frontier.join(e, frontier["node"] == e["src"])
             .select("key", F.col("dst").alias("node")).distinct()
@@ -116,7 +120,10 @@ def reach(edges: DataFrame, seeds: DataFrame, max_depth: int | None = None,
             break
         depth += 1
         frontier = _cut(nxt.withColumn("depth", F.lit(depth)))
-        visited = _cut(visited.unionByName(frontier))
+        levels.append(frontier)
+    visited = levels[0]
+    for lv in levels[1:]:
+        visited = visited.unionByName(lv)
     return Closure(visited, truncated)
 
 
