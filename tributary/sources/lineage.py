@@ -164,3 +164,20 @@ def _has_map(dt: T.DataType) -> bool:
     if isinstance(dt, T.StructType):
         return any(_has_map(f.dataType) for f in dt.fields)
     return False
+
+
+def read_event_files(spark, path: str, stream: bool = False, multiline: bool = False) -> DataFrame:
+    """Messages from JSON-lines files (one event per line, or one event per
+    file with ``multiline``), shaped like the message table.
+
+    ``msg_id`` is a digest of the file path and the text, never a
+    generated row number, so rereading the same files gives the same ids.
+    ``received_at`` is the file's modification time.
+    """
+    reader = spark.readStream if stream else spark.read
+    df = reader.format("text").option("wholetext", str(multiline).lower()).load(path)
+    df = df.select(F.col("value").alias("payload"), F.col("_metadata.file_path").alias("file_path"),
+                   F.col("_metadata.file_modification_time").alias("received_at"))
+    return df.where(F.trim("payload") != "").select(
+        F.xxhash64("file_path", "payload").alias("msg_id"), "received_at",
+        F.lit(None).cast("string").alias("topic"), F.lit(None).cast("string").alias("msg_key"), "payload")
