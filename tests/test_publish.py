@@ -74,3 +74,23 @@ def test_user_extractor_overrides_builtin(spark):
     got = apply_extractors(recs, {"query_log": mine}).collect()
     assert [(r.record_id, r.kind, r.inputs) for r in got] == [("q1", "mine", None)]
     assert conform(recs["query_log"]).columns[:2] == ["record_id", "kind"]
+
+
+def test_reconcile_pairs_and_wildcards(spark):
+    from tributary.operators.reconcile import reconcile_events
+
+    # made-up expected and actual events for the test
+    exp = [(1, json.dumps({"eventType": "START", "eventTime": "is_datetime", "job": {"name": "j"},
+                           "inputs": [{"name": "a", "x": 1}, {"name": "b"}], "run": {"runId": "any"}})),
+           (2, json.dumps({"eventType": "COMPLETE", "job": {"name": "j"}, "outputs": [{"name": "o"}]})),
+           (3, json.dumps({"eventType": "START", "job": {"name": "missing"}}))]
+    act = [(10, json.dumps({"eventType": "START", "eventTime": "2026-03-01T00:00:00Z", "job": {"name": "j"},
+                            "inputs": [{"name": "b"}, {"name": "a", "x": 2}], "run": {"runId": "r1"}, "extra": 1})),
+           (11, json.dumps({"eventType": "COMPLETE", "job": {"name": "j"}, "outputs": [{"name": "o"}, {"name": "p"}]}))]
+    e = spark.createDataFrame(exp, "event_key long, payload string")
+    a = spark.createDataFrame(act, "event_key long, payload string")
+    got = {(r.pair, r.path, r.problem) for r in reconcile_events(e, a).collect()}
+    assert ("j|START|1", "inputs[a].x", "value differs") in got
+    assert ("j|COMPLETE|1", "outputs#len", "length differs") in got
+    assert ("missing|START|1", "eventType", "no actual event") in got
+    assert not any(p[1] in ("eventTime", "run.runId") for p in got)

@@ -10,7 +10,7 @@ values "any" and "is_datetime" are wildcards.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,9 +33,12 @@ def _keyed(events: DataFrame, ordered: bool) -> DataFrame:
 
         return ranked(e.withColumn("_all", F.lit(1)), ["_all"], "event_key").withColumn(
             "pair", F.col("_rank").cast("string")).drop("_all", "_rank")
-    first = Window.partitionBy(F.col("j.job.name"), F.col("j.eventType")).orderBy("event_key")
-    return e.withColumn("pair", F.concat_ws("|", F.col("j.job.name"), F.col("j.eventType"),
-                                            F.row_number().over(first).cast("string")))
+    from tributary.operators.quantiles import ranked
+
+    keyed = e.withColumn("_job", F.col("j.job.name")).withColumn("_type", F.col("j.eventType"))
+    return ranked(keyed, ["_job", "_type"], "event_key").withColumn(
+        "pair", F.concat_ws("|", F.col("_job"), F.col("_type"), F.col("_rank").cast("string"))).drop(
+        "_job", "_type", "_rank")
 
 
 def reconcile_events(expected: DataFrame, actual: DataFrame, ordered: bool = False) -> DataFrame:
