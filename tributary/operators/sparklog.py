@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tributary.functions import pyhelpers
 from tributary.functions.text import snake_case
-from tributary.session import checkpoint_root
+from tributary.session import checkpoint_root, spread_partitions
 from tributary.sources.lineage import STRICT_JSON
 
 LINE_T = (
@@ -70,9 +70,7 @@ def parse_log(lines: DataFrame, spread: bool = False) -> DataFrame:
     partitions than cores before parsing.
     """
     if spread:
-        cores = lines.sparkSession.sparkContext.defaultParallelism
-        if lines.rdd.getNumPartitions() < cores:
-            lines = lines.repartition(cores)
+        lines = spread_partitions(lines)
     rec = F.from_json("line", LINE_T, STRICT_JSON)
     return (
         lines.select("app_id", "line_no", F.inline(F.array(F.struct(rec.alias("r")))))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs for correct results: UTC for all date and time
 # arithmetic, and last-wins handling of JSON objects that repeat a key.
@@ -48,14 +48,42 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this must name shared storage.  When the setting is absent
     (local runs and tests) a fresh folder under /tmp is set for this session.
     """
+    context = _context(spark)
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
         root = f"/tmp/tributary-checkpoints-{uuid.uuid4().hex}"
         spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+    if context is None:
+        return root
+    context.setCheckpointDir(root)
+    return context.getCheckpointDir() or root
+
+
+def _context(spark: SparkSession):
+    """The SparkContext, or None on a session without one (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over every core when it has fewer partitions than cores.
+
+    Inputs that already have enough partitions are returned as they are;
+    on sessions without access to partition counts nothing is changed.
+    """
+    context = _context(df.sparkSession)
+    if context is None:
+        return df
+    try:
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    cores = context.defaultParallelism
+    return df.repartition(cores) if parts < cores else df
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.functions.ids import payload_key
+from tributary.session import spread_partitions
 from tributary.functions.timefmt import iso_timestamp
 
 FACETS = "map<string,string>"
@@ -84,9 +85,7 @@ def parse_messages(msgs: DataFrame, payload_col: str = "payload", fields: list[s
     enough partitions are never reshuffled.
     """
     if spread:
-        cores = msgs.sparkSession.sparkContext.defaultParallelism
-        if msgs.rdd.getNumPartitions() < cores:
-            msgs = msgs.repartition(cores)
+        msgs = spread_partitions(msgs)
     parsed = F.struct(decode_event(F.col(payload_col), fields).alias("ev"),
                       payload_key(F.col(payload_col)).alias("payload_key"))
     return (

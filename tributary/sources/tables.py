@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.session import configure
+from tributary.session import configure, spread_partitions
 
 
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
@@ -18,7 +18,5 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     configure(spark)
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+        df = spread_partitions(df)
     return df
