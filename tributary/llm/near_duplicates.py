@@ -29,7 +29,7 @@ BANDS, ROWS = 32, 6
 #: Slots of a signature: a prime, so that every step width visits all slots.
 SLOTS = 193
 #: Shingles compared in one task, on average, and documents of one family in a block.
-TASK_SHINGLES, BLOCK_DOCUMENTS = 4_000_000, 4096
+TASK_SHINGLES, BLOCK_DOCUMENTS = 1_000_000, 4096
 
 
 def shingle_sets(column: pa.Array, words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -218,5 +218,6 @@ def _dealt(docs: DataFrame, families: DataFrame, measured: DataFrame) -> DataFra
         F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
         lambda other: F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(tasks)))
         .otherwise(F.xxhash64("component", F.least("block", other), F.greatest("block", other))))
-    chosen = docs.select("doc_id", "text").join(placed.select("doc_id", meets.alias("tasks")), "doc_id")
+    # joined by shuffle at every size, as the documents in families grow with the corpus
+    chosen = docs.select("doc_id", "text").join(placed.select("doc_id", meets.alias("tasks")).hint("merge"), "doc_id")
     return with_shingles(chosen.select("tasks", "doc_id", "text")).select(F.explode("tasks").alias("task"), "doc_id", "shingles")
