@@ -36,8 +36,8 @@ ANCHOR_BYTES = 16
 #: Every so many bytes a suffix is sorted.
 STEP = 8
 #: Text per task, in bytes, when runs are compared.
-TASK_BYTES = 32 << 20
-PART_BYTES = 1 << 22
+TASK_BYTES = 8 << 20
+PART_BYTES = 1 << 20
 _LAST = 2**63 - 1
 
 
@@ -77,9 +77,25 @@ def _runs(data: np.ndarray, offsets: np.ndarray, size: int):
 
 
 RUNS = "bucket int, anchors binary, contents binary, doc_ids binary, text_keys binary, starts binary, lengths binary"
+_RUN_KINDS = {
+    "anchors": np.uint32, "contents": np.uint64, "doc_ids": np.int64, "text_keys": np.int64, "starts": np.int32, "lengths": np.uint16,
+}
+_MARK_NAMES = ("doc_id", "text_key", "start", "n", "whole")
 MARKS = "doc_id long, text_key long, start long, n long, whole boolean"
 
 
+def _earliest(values: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each value the smallest id beside an equal one; where each distinct value first stands, and which it is."""
+    order = np.argsort(values, kind="stable")
+    ranked = values[order]
+    head = np.append(True, ranked[1:] != ranked[:-1])[: len(order)]
+    heads = np.flatnonzero(head)
+    which = np.empty(len(order), np.int64)
+    which[order] = np.cumsum(head) - 1
+    least = np.minimum.reduceat(ids[order], heads) if len(heads) else ids
+    return least[which], order[heads], which
+
+
 def packed_runs(docs: DataFrame, size: int, buckets: int) -> DataFrame:
     """The runs of all texts, dealt to buckets by anchor; a row holds those of some documents as packed arrays.
 
@@ -97,16 +113,14 @@ def packed_runs(docs: DataFrame, size: int, buckets: int) -> DataFrame:
                 anchors, contents, starts, n = found
                 row = np.searchsorted(offsets, starts, side="right") - 1
                 ids_of, keys_of = ids[row + first_row], keys[row + first_row]
-                order = np.lexsort((ids_of, contents))
-                head = np.append(True, contents[order][1:] != contents[order][:-1])
-                earliest = ids_of[order][np.flatnonzero(head)][np.cumsum(head) - 1]
-                later = np.empty(len(order), bool)
-                later[order] = ids_of[order] > earliest
+                later = ids_of > _earliest(contents, ids_of)[0]
                 bucket = (anchors % np.uint64(buckets)).astype(np.int64)
                 bucket[later] = -1 - bucket[later]
                 order = np.argsort(bucket, kind="stable")
                 cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-                columns = (anchors, contents, ids_of, keys_of, starts - offsets[row] + shift, n.astype(np.int32))
+                columns = (
+                    (anchors >> np.uint64(32)).astype(np.uint32), contents, ids_of, keys_of,
+                    (starts - offsets[row] + shift).astype(np.int32), n.astype(np.uint16))
                 for part in np.split(order, cuts):
                     number = int(bucket[part[0]])
                     a, c, *rest = (x[part].tobytes() for x in columns)
@@ -137,25 +151,19 @@ def compare_runs(packed: DataFrame) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         known = pa.compute.equal(pa.compute.binary_length(table["anchors"]), 0)
         repeats, table = table.filter(known), table.filter(pa.compute.invert(known))
-        anchors, contents = (_unpack(table[x], np.uint64) for x in ("anchors", "contents"))
-        ids, keys, starts = (_unpack(table[x], np.int64) for x in ("doc_ids", "text_keys", "starts"))
-        n = _unpack(table["lengths"], np.int32)
-        order = np.lexsort((ids, contents, anchors))
-        anchors, contents = anchors[order], contents[order]
-        new_anchor = np.append(True, anchors[1:] != anchors[:-1])[: len(order)]
-        new_content = new_anchor | np.append(True, contents[1:] != contents[:-1])[: len(order)]
-        heads = np.flatnonzero(new_content)
-        whole = ids[order] > ids[order][heads][np.cumsum(new_content) - 1]
-        kinds = np.add.reduceat(new_content, np.flatnonzero(new_anchor)) if len(order) else np.zeros(0, int)
-        marked = whole | (kinds[np.cumsum(new_anchor) - 1] > 1)
-        at, whole = order[marked], whole[marked]
-        more = [_unpack(repeats[x], np.int64) for x in ("doc_ids", "text_keys", "starts")]
-        lengths = _unpack(repeats["lengths"], np.int32)
-        columns = [np.concatenate(x) for x in zip((ids[at], keys[at], starts[at]), more, strict=True)]
-        return pa.table({
-            "doc_id": columns[0], "text_key": columns[1], "start": columns[2],
-            "n": np.concatenate([n[at], lengths]).astype(np.int64), "whole": np.concatenate([whole, np.ones(len(lengths), bool)]),
-        })
+        anchors, contents, ids, keys, starts, n = (_unpack(table[x], kind) for x, kind in _RUN_KINDS.items())
+        earliest, firsts, which = _earliest(contents, ids)
+        # an anchor with several contents: its runs may have some windows in common
+        ranked = np.sort(anchors[firsts])
+        several = np.unique(ranked[1:][ranked[1:] == ranked[:-1]])
+        mixed = np.isin(anchors[firsts], several)[which] if len(firsts) else np.zeros(0, bool)
+        whole = ids > earliest
+        at = np.flatnonzero(whole | mixed)
+        whole = whole[at]
+        rest = [_unpack(repeats[x], kind) for x, kind in list(_RUN_KINDS.items())[2:]]
+        columns = [np.concatenate(x).astype(np.int64) for x in zip((x[at] for x in (ids, keys, starts, n)), rest, strict=True)]
+        whole = np.concatenate([whole, np.ones(len(rest[0]), bool)])
+        return pa.table(dict(zip(_MARK_NAMES, (*columns, whole), strict=True)))
 
     return packed.groupBy("bucket").applyInArrow(compare, MARKS)
 
