@@ -145,7 +145,8 @@ def classify_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float =
     trusted there are no limits, and all other texts are kept.
     """
     ids = trusted_ids.select("doc_id").distinct()
-    model = train(docs.join(ids, "doc_id", "left_semi"))
+    # joined by shuffle at every size, as the trusted ids grow with the corpus
+    model = train(docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left_semi"))
     scored = stored(score(docs, model), "perplexities")
     trusted = scored.join(ids, "doc_id", "left_semi").where("perplexity is not null")
     at = F.percentile_approx("perplexity", F.lit(quantile), F.lit(100_000)) * slack
