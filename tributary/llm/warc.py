@@ -215,8 +215,8 @@ def read_chunks(stretches: DataFrame, folder: str, with_bytes: bool = True) -> D
                     if rows:
                         yield _batch(names, rows)
 
-    spread = stretches.repartition(F.col("file"), F.col("start"))
-    return spread.mapInArrow(read, CHUNKS)
+    # the rows are few and small, but each stands for a stretch of an archive: a task of its own
+    return stretches.repartition(max(1, stretches.count())).mapInArrow(read, CHUNKS)
 
 
 _TYPES = [pa.string()] * 5 + [pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.string(), pa.bool_()]
