@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes hashed at a time; longer texts are cut at a separator, so memory does not grow with them.
-PIECE = 1 << 21
+PIECE = 1 << 19
 
 _WORD_BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _WINDOW_BASE = np.uint64(0xD6E8FEB86659FD93)
@@ -172,7 +172,7 @@ def starts_within(first: np.ndarray, size: int, total: int) -> np.ndarray:
     return inside[:n]
 
 
-def batches_of(column: pa.Array, most_bytes: int = 1 << 23):
+def batches_of(column: pa.Array, most_bytes: int = 1 << 20):
     """Slices (start, stop) of a text column that hold about `most_bytes` each, one row at least."""
     _, offsets = text_bytes(column)
     at = 0

@@ -222,6 +222,9 @@ def suffix_runs(docs: DataFrame, size: int, buckets: int) -> DataFrame:
                         (place[part] - offsets[at] + shift).tobytes(), text[part, : STEP - 1].tobytes(), text[part, STEP - 1 + core :].tobytes(),
                         within[part].tobytes(),
                     ))
+                if sum(len(x[1]) for x in rows) > PART_BYTES:
+                    yield _table(rows, _SUFFIX_SCHEMA)
+                    rows = []
             if rows:
                 yield _table(rows, _SUFFIX_SCHEMA)
 

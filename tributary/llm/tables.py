@@ -7,23 +7,29 @@ from pyspark.sql import functions as F
 
 from tributary.session import scratch_path
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Free shuffle files after each write, as nothing reads them again, and hand texts to
+#: Python in small batches, so that workers stay small beside the executor's own memory.
+_WRITE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write `df` to the shared checkpoint folder and read it back.
 
     Later steps then survive lost executors without repeating earlier ones.
-    Shuffle files of the write are freed at once, as nothing reads them again.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    before = spark.conf.get(_FREE_SHUFFLES, "false")
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    before = {key: spark.conf.get(key) for key in _WRITE_SETTINGS}
     try:
+        for key, value in _WRITE_SETTINGS.items():
+            spark.conf.set(key, value)
         df.write.parquet(path)
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(path)
 
 
