@@ -53,12 +53,23 @@ def identify_paths(refs: DataFrame, location_col: str = "raw") -> DataFrame:
     return refs.select("ref_id", ns.alias("namespace"), name.alias("name"))
 
 
+# user:password@ before a host: the password ends at the '@' that only a host follows;
+# digits after the colon are a port, not a password
+_JDBC_USER_INFO = r"(?<=[/,])[^/:@,;?&\s]+:(?!\d+(?:[/,;?]|$))[^?\s]*?@(?=[^@/,]*(?:[,/?;]|$))"
+_JDBC_LOGIN = r"(?:user|username|password)="
+# a parameter's value may hold a comma, unless another parameter follows it
+_JDBC_PARAMETER = r"(?i)(?<=[?;&,:])" + _JDBC_LOGIN + r"(?:(?!,\s*[\w.]+=)[^;&])*[;&,]?"
+
+
 def clean_jdbc_url(url: Column) -> Column:
     """A JDBC URL without 'jdbc:' and without any credentials."""
     u = F.regexp_replace(url, r"^jdbc:", "")
-    u = F.regexp_replace(u, r"[^/:@;?&,\s]+/[^/@;?&,\s]+@", "@")
-    u = F.regexp_replace(u, r"(?<=[/,])[^/:@,;?&\s]+:[^/@,;?&\s]*@", "")
-    return F.regexp_replace(u, r"(?i)(?<=[?;&,])(user|username|password)=[^;&,]*[;&,]?", "")
+    u = F.regexp_replace(u, r"[^/:@;?&,\s]+/[^/;?&\s]+@", "@")
+    u = F.regexp_replace(u, _JDBC_USER_INFO, "")
+    # in parentheses: a parameter alone, or among others
+    u = F.regexp_replace(u, rf"(?i)\({_JDBC_LOGIN}[^)]*\)(?=\(|\)|$)", "")
+    u = F.regexp_replace(u, rf"(?i)(?<=[(,]){_JDBC_LOGIN}[^,)]*,?(?=[^()]*\))", "")
+    return F.regexp_replace(u, _JDBC_PARAMETER, "")
 
 
 def identify_jdbc(refs: DataFrame) -> DataFrame:
@@ -71,7 +82,12 @@ def identify_jdbc(refs: DataFrame) -> DataFrame:
     )
 
 
-URI_PATTERN = r"^([^:/?#]+)://(?:([^@/?#]*)@)?([^/:?#]*)(?::(\d*))?([^?#]*)(?:\?([^#]*))?(?:#(.*))?$"
+# scheme, user info, host, port, path, query, fragment; a password may hold any sign,
+# and ends at the first '@' that only a host follows
+URI_PATTERN = (
+    r"^([^:/?#]+)://(?:([^/?#]*|[^/:?#@]*:(?!\d*(?:[/?#]|$)).*?)@(?=[^@/?#]*(?:[/?#]|$)))?"
+    r"(\[[^\]]*\]|[^/:?#]*)(?::(\d*))?([^?#]*)(?:\?([^#]*))?(?:#(.*))?$"
+)
 # query keys that hold secrets, and the snowflake keys that are kept
 SECRET_KEY_PARTS = ["aws_access_key_id", "aws_secret_access_key", "extra__snowflake__"]
 KEPT_SNOWFLAKE_KEYS = ["extra__snowflake__warehouse", "extra__snowflake__account", "extra__snowflake__database"]
@@ -89,8 +105,9 @@ def redact_connection_uri(uri: Column) -> Column:
     authority = F.when(port != "", F.concat(host, F.lit(":"), port)).otherwise(host)
     path = _uri_part(uri, 5)
     query = _uri_part(uri, 6)
-    frag_present = uri.rlike(r"#")
     frag = _uri_part(uri, 7)
+    # a '#' within the password starts no fragment
+    frag_present = (frag != "") | uri.endswith("#")
     pairs = F.filter(F.split(query, "&"), lambda p: p != "")
 
     def key(p: Column) -> Column:
