@@ -77,3 +77,26 @@ def test_carry_forward_matches_sequential_fill(spark):
                 if not inclusive and v is not None:
                     last = v
         assert got == want, inclusive
+
+
+def test_null_keys_are_a_group_over_many_partitions(spark):
+    from tributary.operators import quantiles
+
+    rows = [(None if i % 2 else "k", i, i if i % 10 < 2 else None, True) for i in range(400)]
+    df = spark.createDataFrame(rows, "k string, at int, v int, flag boolean")
+    counted = quantiles.prefix_count(df, ["k"], ["at"], "flag", "before", partitions=7).collect()
+    assert {r.at: r.before for r in counted} == {i: i // 2 for i in range(400)}
+    filled = quantiles.carry_forward(df, ["k"], ["at"], ["v"], partitions=7).collect()
+    assert {r.at: r.v_filled for r in filled} == {i: i // 10 * 10 + i % 2 for i in range(400)}
+    assert {r.at: r._rank for r in quantiles.ranked(df, ["k"], "at", partitions=7).collect()} == {i: i // 2 + 1 for i in range(400)}
+    medians = quantiles.exact_quantiles(df, ["k"], "at", [0.5], partitions=7).collect()
+    assert {r.k: r.value for r in medians} == {"k": 198, None: 199}
+
+
+def test_approximate_distinct_counts(spark):
+    from pyspark.sql import functions as F
+    from tributary.operators import quality
+
+    df = spark.range(200_000).select(F.col("id").alias("many"), (F.col("id") % 99).cast("decimal(9,2)").alias("few"), F.lit(None).cast("string").alias("none"))
+    got = {r.column: r.approx_distinct for r in quality.profile_table_approx(df, df.columns).collect()}
+    assert got["few"] == 99 and got["none"] == 0 and abs(got["many"] - 200_000) < 0.05 * 200_000

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.ids import is_uuid_like
 from tributary.functions.timefmt import millis_between
-from tributary.operators.quantiles import carry_forward
+from tributary.operators.quantiles import approx_distinct, carry_forward, join_groups
 from tributary.sources.lineage import (
     EVENT_TYPES,
     STANDARD_FACETS,
@@ -490,7 +490,7 @@ def producer_health(parsed: DataFrame) -> DataFrame:
         .groupBy("producer").agg(
             F.count(F.lit(1)).alias("n_runs"), F.count_if(~F.col("closed")).alias("n_open_runs"))
     )
-    return per_event.join(per_run, ["producer"], "left").select(
+    return join_groups(per_event, per_run, ["producer"], "left").select(
         "producer", "n_events", "n_invalid",
         F.coalesce("n_runs", F.lit(0)).cast("bigint").alias("n_runs"),
         F.coalesce("n_open_runs", F.lit(0)).cast("bigint").alias("n_open_runs"),
@@ -660,12 +660,11 @@ def attach_versions(parsed: DataFrame) -> DataFrame:
         "run_id", "namespace", "name", F.col("version_filled").alias("version"))
 
 
-def distinct_datasets_approx(parsed: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def distinct_datasets_approx(parsed: DataFrame) -> DataFrame:
     """Approximate distinct datasets and jobs per namespace.
 
-    HyperLogLog++ sketches give the counts; namespaces whose estimate is
-    small are recounted exactly over their distinct names only, so small
-    counts are exact while large ones never need an exact distinct.
+    Theta sketches give all counts in one pass: exact up to some ten
+    thousand names, and within about one percent above.
     """
     ok = parsed.where("is_object")
     ds = F.concat(
@@ -686,26 +685,13 @@ def distinct_datasets_approx(parsed: DataFrame, rsd: float = 0.01, exact_below:
     n_events = mentions.select("namespace", "payload_key").distinct().groupBy("namespace").agg(
         F.count(F.lit(1)).alias("n_events"))
     named = mentions.where(F.col("name").isNotNull())
-    approx = named.groupBy("namespace").agg(
-        F.approx_count_distinct(F.when(F.col("kind") == "dataset", F.col("name")), rsd).alias("a_ds"),
-        F.approx_count_distinct(F.when(F.col("kind") == "job", F.col("name")), rsd).alias("a_job"),
-    )
-    small = approx.where((F.col("a_ds") < exact_below) | (F.col("a_job") < exact_below)).select("namespace")
-    exact = (
-        named.join(small, "namespace", "left_semi").select("namespace", "kind", "name").distinct()
-        .groupBy("namespace").agg(
-            F.count_if(F.col("kind") == "dataset").alias("e_ds"),
-            F.count_if(F.col("kind") == "job").alias("e_job"))
-    )
-    res = n_events.join(approx, "namespace", "left").join(exact, "namespace", "left")
-    return res.select(
-        "namespace",
-        F.coalesce(F.when(F.col("a_ds") < exact_below, F.col("e_ds")).otherwise(F.col("a_ds")), F.lit(0))
-        .cast("bigint").alias("approx_datasets"),
-        F.coalesce(F.when(F.col("a_job") < exact_below, F.col("e_job")).otherwise(F.col("a_job")), F.lit(0))
-        .cast("bigint").alias("approx_jobs"),
-        "n_events",
+    counted = named.groupBy("namespace").agg(
+        approx_distinct(F.when(F.col("kind") == "dataset", F.col("name"))).alias("approx_datasets"),
+        approx_distinct(F.when(F.col("kind") == "job", F.col("name"))).alias("approx_jobs"),
     )
+    return n_events.join(counted, "namespace", "left").select(
+        "namespace", F.coalesce("approx_datasets", F.lit(0).cast("bigint")).alias("approx_datasets"),
+        F.coalesce("approx_jobs", F.lit(0).cast("bigint")).alias("approx_jobs"), "n_events")
 
 
 # Typed fields of the standard facets, where they live, and the names

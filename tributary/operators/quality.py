@@ -14,19 +14,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tributary.operators.quantiles import approx_accuracy, exact_quantiles, quantile_text
+from tributary.operators.quantiles import approx_accuracy, approx_distinct, exact_quantiles, quantile_text
+
+
+#: Types whose values a sketch takes as they are.
+SKETCHED_TYPES = {"int", "bigint", "float", "double", "string"}
 
 
 def _numeric(df: DataFrame, col: str) -> bool:
     return isinstance(df.schema[col].dataType, NumericType)
 
 
-def _profile(df: DataFrame, columns: list[str], approx: bool, rsd: float = 0.01) -> DataFrame:
+def _profile(df: DataFrame, columns: list[str], approx: bool) -> DataFrame:
     aggs: list[Column] = [F.count(F.lit(1)).alias("row_count")]
     for i, c in enumerate(columns):
         col = F.col(c)
         aggs.append(F.count_if(col.isNull()).alias(f"n{i}"))
-        aggs.append((F.approx_count_distinct(col, rsd) if approx else F.count_distinct(col)).alias(f"d{i}"))
+        aggs.append((approx_distinct(col if dict(df.dtypes)[c] in SKETCHED_TYPES else col.cast("string")) if approx else F.count_distinct(col)).alias(f"d{i}"))
         if _numeric(df, c):
             aggs += [F.sum(col.cast("double")).alias(f"s{i}"), F.min(col.cast("double")).alias(f"lo{i}"),
                      F.max(col.cast("double")).alias(f"hi{i}")]
@@ -50,26 +54,11 @@ def profile_table(df: DataFrame, columns: list[str]) -> DataFrame:
                     "sum", F.col("row_count").alias("count"), "min", "max")
 
 
-def profile_table_approx(df: DataFrame, columns: list[str], rsd: float = 0.01,
-                         exact_below: int = 1000) -> DataFrame:
-    """As profile_table, with HyperLogLog++ distinct counts.
-
-    Columns whose estimate is below ``exact_below`` are recounted exactly
-    over their distinct values, so small counts are exact.
-    """
-    p = _profile(df, columns, approx=True, rsd=rsd)
-    small = [r["column"] for r in p.where(F.col("distinct") < exact_below).select("column").collect()]
-    if small:
-        exact = df.agg(*[F.count_distinct(F.col(c)).alias(f"e{i}") for i, c in enumerate(small)]).select(
-            F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"e{i}").alias("exact"))
-                               for i, c in enumerate(small)])))
-        p = p.join(exact, "column", "left")
-    else:
-        p = p.withColumn("exact", F.lit(None).cast("bigint"))
-    return p.select(
-        "column", "row_count", "null_count",
-        F.when(F.col("distinct") < exact_below, F.col("exact")).otherwise(F.col("distinct")).alias("approx_distinct"),
-        "sum", F.col("row_count").alias("count"), "min", "max")
+def profile_table_approx(df: DataFrame, columns: list[str]) -> DataFrame:
+    """As profile_table, with distinct counts from sketches: exact while few, about one percent off when many."""
+    p = _profile(df, columns, approx=True)
+    return p.select("column", "row_count", "null_count", F.col("distinct").alias("approx_distinct"),
+                    "sum", F.col("row_count").alias("count"), "min", "max")
 
 
 def _stack(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -11,13 +11,22 @@ range-partitioned data once.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.session import checkpoint_root
 
 
+def join_groups(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join on columns of equal names; a null key is a group like any other."""
+    other = right.withColumnsRenamed({name: f"_right_{name}" for name in on})
+    same = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_right_{name}")) for name in on))
+    return left.join(other, same, how).drop(*(f"_right_{name}" for name in on))
+
+
 def quantile_text(q: float) -> str:
     """The quantile as written: shortest decimal text (0.5, 0.25, 0.95)."""
     return repr(float(q))
@@ -48,12 +57,12 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, qs: list[float],
             for q in qs])).alias("t"),
     ).select(*keys, "t.quantile", "t._k")
     # the target rank falls in exactly one partition of its group
-    hit = targets.join(offsets, keys).where((F.col("_k") > F.col("_off")) & (F.col("_k") <= F.col("_off") + F.col("_c")))
+    hit = join_groups(targets, offsets, keys).where((F.col("_k") > F.col("_off")) & (F.col("_k") <= F.col("_off") + F.col("_c")))
     hit = hit.select(*keys, "_pid", "quantile", (F.col("_k") - F.col("_off")).alias("_local"))
     w_pos = Window.partitionBy(*keys, "_pid").orderBy("_v")
-    positioned = ranged.join(hit.select(*keys, "_pid").distinct(), keys + ["_pid"], "left_semi") \
+    positioned = join_groups(ranged, hit.select(*keys, "_pid").distinct(), [*keys, "_pid"], "left_semi") \
         .withColumn("_local", F.row_number().over(w_pos))
-    return positioned.join(hit, keys + ["_pid", "_local"]).select(*keys, "quantile", F.col("_v").alias("value"))
+    return join_groups(positioned, hit, [*keys, "_pid", "_local"]).select(*keys, "quantile", F.col("_v").alias("value"))
 
 
 def ranked(df: DataFrame, keys: list[str], order: str, partitions: int | None = None) -> DataFrame:
@@ -69,10 +78,15 @@ def ranked(df: DataFrame, keys: list[str], order: str, partitions: int | None =
     w_off = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, "_pid", F.coalesce(F.sum("_c").over(w_off), F.lit(0)).alias("_off"))
     w_pos = Window.partitionBy(*keys, "_pid").orderBy(order)
-    return (r.withColumn("_local", F.row_number().over(w_pos)).join(offsets, keys + ["_pid"])
+    return (join_groups(r.withColumn("_local", F.row_number().over(w_pos)), offsets, [*keys, "_pid"])
             .withColumn("_rank", F.col("_off") + F.col("_local")).drop("_pid", "_local", "_off"))
 
 
+def approx_distinct(column: Column) -> Column:
+    """How many distinct non-null values there are: exact while few, about one percent off when many."""
+    return F.theta_sketch_estimate(F.theta_sketch_agg(column, 14)).cast("bigint")
+
+
 def approx_accuracy(rank_error: float) -> int:
     """percentile_approx accuracy whose rank error is within ``rank_error`` * n."""
     return max(100, int(math.ceil(1.0 / rank_error)) * 10)
@@ -102,7 +116,7 @@ def carry_forward(df: DataFrame, keys: list[str], order: list[str], values: list
     w_carry = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     carry = tails.select(*keys, "_pid", *[F.last(f"_t{i}", ignorenulls=True).over(w_carry).alias(f"_c{i}")
                                           for i in range(len(values))])
-    out = local.join(carry, keys + ["_pid"], "left")
+    out = join_groups(local, carry, [*keys, "_pid"], "left")
     return out.select(*df.columns, *[F.coalesce(f"_l{i}", f"_c{i}").alias(f"{v}_filled")
                                      for i, v in enumerate(values)])
 
@@ -123,5 +137,5 @@ def prefix_count(df: DataFrame, keys: list[str], order: list[str], flag: str, ou
     totals = r.groupBy(*keys, "_pid").agg(F.sum(hit).alias("_t"))
     w_carry = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*keys, "_pid", F.coalesce(F.sum("_t").over(w_carry), F.lit(0)).alias("_c"))
-    joined = local.join(carry, keys + ["_pid"], "left")
+    joined = join_groups(local, carry, [*keys, "_pid"], "left")
     return joined.select(*df.columns, (F.col("_l") + F.coalesce("_c", F.lit(0))).alias(out))
