@@ -45,14 +45,16 @@ def local_session(cores: int = 8, app_name: str = "tributary") -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    On a cluster this must name shared storage.  When the setting is absent
-    (local runs and tests) a fresh folder under /tmp is set for this session.
+    On a cluster this must name shared storage, and its absence is an error.
+    Local runs and tests without it get a fresh folder under /tmp.
     """
     context = _context(spark)
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root and context is not None:
         root = context.getCheckpointDir()
     if not root:
+        if context is not None and not context.master.startswith("local["):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         root = f"/tmp/tributary-checkpoints-{uuid.uuid4().hex}"
         spark.conf.set("spark.checkpoint.dir", root)
     if context is None:
