@@ -201,9 +201,10 @@ def ts_from_text(col: str):
     return iso_timestamp(F.col(col))
 
 
-def reconcile_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Events rebuilt from the orchestrator log against the events its
-    collector sent, paired by job and type; every mismatching path."""
+def reconcile_events(spark: SparkSession, folder: str, topic: str | None = None) -> DataFrame:
+    """Events rebuilt from the orchestrator log against the events that
+    collectors sent (to one topic, or to any), paired by job and type; every
+    mismatching path."""
     from tributary.operators import emit, orchestrator, reconcile
 
     log = read_table(spark, folder, "dagster_log")
@@ -211,13 +212,15 @@ def reconcile_events(spark: SparkSession, folder: str) -> DataFrame:
         "storage_id", "event_type", "event_ts", F.coalesce("step_run_id", "run_id").alias("run_id"),
         "job_namespace", "job_name",
         emit.facets(parent=F.when(F.col("parent_run_id").isNotNull(), emit.parent_facet(
-            F.col("parent_run_id"), F.col("job_namespace"), F.regexp_replace("job_name", r"\\.[^.]*$", ""))))
+            F.col("parent_run_id"), F.col("job_namespace"), F.regexp_replace("job_name", r"\.[^.]*$", ""))))
         .alias("run_facets"),
         emit.facets().alias("job_facets"), F.array().cast(emit.INPUT_T).alias("inputs"),
         F.array().cast(emit.OUTPUT_T).alias("outputs"))
     expected = emit.build_events(rows, "https://github.example/tributary/orchestrator").select(
         F.col("storage_id").alias("event_key"), "payload")
-    msgs = read_table(spark, folder, "lineage_msgs").where(F.col("topic") == "lineage.dagster-ml")
+    msgs = read_table(spark, folder, "lineage_msgs")
+    if topic is not None:
+        msgs = msgs.where(F.col("topic") == topic)
     actual = msgs.select(F.col("msg_id").alias("event_key"), "payload")
     return reconcile.reconcile_events(expected.select("event_key", F.regexp_replace(
         "payload", r'"eventTime":"[^"]*"', '"eventTime":"is_datetime"').alias("payload")), actual)
