@@ -156,6 +156,52 @@ def lineage_closure(parsed: DataFrame, max_depth: int = 10) -> Closure:
     return Closure(rows, res.truncated)
 
 
+def upstream_lineage(parsed: DataFrame) -> DataFrame:
+    """Every dataset that each dataset was made from, at minimum depth.
+
+    A dataset is made from the inputs of the completed runs that wrote it, and
+    from what those were made from. ``is_origin`` marks sources that no other
+    dataset went into.
+    """
+    runs, io = run_io_with_state(parsed)
+    made = _cut(edges_for_runs(runs.where(F.col("state") == "COMPLETE").select("run_id"), io).select(
+        _dataset_id("dst_namespace", "dst_name").alias("src"), _dataset_id("src_namespace", "src_name").alias("dst"),
+    ).where(F.col("src") != F.col("dst")).distinct())
+    targets = made.select(F.col("src").alias("key"), F.col("src").alias("node")).distinct()
+    derived = targets.select("node", F.lit(True).alias("derived"))
+    return reach(made, targets).rows.where(F.col("key") != F.col("node")).join(derived, "node", "left").select(
+        "key.namespace", "key.name", F.col("node.namespace").alias("source_namespace"), F.col("node.name").alias("source_name"),
+        F.col("depth").cast("int").alias("depth"), F.col("derived").isNull().alias("is_origin"))
+
+
+def job_dependencies(parsed: DataFrame) -> DataFrame:
+    """Pairs of jobs of which one's completed runs wrote a dataset that the other's runs read.
+
+    Datasets are matched by job first and runs counted afterwards, so a dataset
+    with many writes and reads makes no row for each pair of them.
+    """
+    runs, io = run_io_with_state(parsed)
+    dataset = ["namespace", "name"]
+    used = io.join(runs.select("run_id", "job_namespace", "job_name", "state", "last_event_ts"), "run_id")
+
+    def side(rows: DataFrame, job: str) -> DataFrame:
+        return rows.select(*dataset, "run_id", "last_event_ts", F.col("job_namespace").alias(f"{job}_namespace"), F.col("job_name").alias(f"{job}_name"))
+
+    up, down = ["upstream_namespace", "upstream_name"], ["downstream_namespace", "downstream_name"]
+    written = side(used.where("direction = 'output' and state = 'COMPLETE'"), "upstream")
+    read = side(used.where("direction = 'input'"), "downstream")
+    links = written.select(*dataset, *up).distinct().join(read.select(*dataset, *down).distinct(), dataset).where(
+        (F.col(up[0]) != F.col(down[0])) | (F.col(up[1]) != F.col(down[1])))
+    links = _cut(links)
+    n_datasets = links.groupBy(*up, *down).agg(F.count(F.lit(1)).alias("n_datasets"))
+    writers = links.join(written, [*dataset, *up]).select(*up, *down, "run_id").distinct()
+    readers = links.join(read, [*dataset, *down]).select(*up, *down, "run_id", "last_event_ts").distinct()
+    return (
+        n_datasets.join(writers.groupBy(*up, *down).agg(F.count(F.lit(1)).alias("n_upstream_runs")), [*up, *down])
+        .join(readers.groupBy(*up, *down).agg(F.count(F.lit(1)).alias("n_downstream_runs"), F.max("last_event_ts").alias("last_seen")), [*up, *down])
+    )
+
+
 def dataset_impact(parsed: DataFrame) -> DataFrame:
     """For each job whose latest run failed, every dataset downstream of
     what the job writes, with distance (its own outputs at depth 1)."""

@@ -316,9 +316,11 @@ def app_settings(log: DataFrame) -> DataFrame:
 
 
 def _file_root(path: Column) -> Column:
-    """A file stands for its directory."""
+    """The table root of a file or partition folder: without file name and key=value folders."""
     last = F.regexp_extract(path, r"([^/]+)$", 1)
-    return F.when(last.contains("."), F.regexp_replace(path, r"/[^/]+$", "")).otherwise(path)
+    is_file = last.contains(".") & ~last.contains("=")
+    folder = F.when(is_file, F.regexp_replace(path, r"/[^/]+$", "")).otherwise(path)
+    return F.regexp_replace(folder, r"(/[^/=]+=[^/]*)+/?$", "")
 
 
 def spark_inputs(log: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,8 +135,21 @@ def build_lineage_graph(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lineage_closure(spark: SparkSession, folder: str) -> DataFrame:
-    """Everything downstream of each source dataset, up to 10 edges."""
-    return graph.lineage_closure(messages(spark, folder, CORE + DATASETS), max_depth=10).rows
+    """Everything downstream of each source dataset, up to 10 edges; warns if more lies beyond."""
+    closure = graph.lineage_closure(messages(spark, folder, CORE + DATASETS), max_depth=10)
+    if closure.truncated:
+        logging.getLogger(__name__).warning("lineage_closure: some datasets lie more than 10 edges downstream and are left out")
+    return closure.rows
+
+
+def upstream_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dataset that each dataset was made from, with original sources marked."""
+    return graph.upstream_lineage(messages(spark, folder, CORE + DATASETS))
+
+
+def job_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Jobs that read what other jobs' completed runs wrote."""
+    return graph.job_dependencies(messages(spark, folder, CORE + DATASETS))
 
 
 def dataset_impact(spark: SparkSession, folder: str) -> DataFrame:
