@@ -1,12 +1,14 @@
 """Tables read and written by logged SQL statements, without a SQL parser.
 
-Statement texts repeat heavily (scheduled queries), so each distinct text
-is scanned once and the result joined back to the log.  Comments, string
-literals and ``EXTRACT(.. FROM ..)`` are masked first; scripts split on
-';'.  Reads are the names after FROM (including comma lists) and after
-JOIN; writes are the first name after INTO and the target of
-CREATE TABLE .. AS.  CTE names are not tables.  A WITH clause whose name is
-not followed by AS is an error.  Bare names take the default schema.
+Statement texts repeat heavily (scheduled queries), so each distinct text is
+scanned once and the result joined back to the log.  Comments and literals are
+blanked, scripts split on ';', and every parenthesis is cut out of the text
+around it.  What is left are flat pieces in which a comma within a FROM clause
+always separates two tables.  Reads are the names in FROM clauses and after the
+USING of MERGE and DELETE; writes are the targets of INSERT, MERGE, UPDATE,
+DELETE, SELECT .. INTO and CREATE .. AS.  CTE names are not tables, in any case
+of letters.  Bare names take the default schema.  A WITH clause whose name is not
+followed by AS, and parentheses that do not match, are errors.
 """
 
 from __future__ import annotations
@@ -14,23 +16,58 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-NAME = r"[`\"\w$\-]+(?:\s*\.\s*[`\"\w$\-]+)*"
-STOP = (r"\b(?:WHERE|GROUP|ORDER|HAVING|LIMIT|UNION|INTERSECT|EXCEPT|JOIN|INNER|LEFT|RIGHT|FULL|CROSS|ON|"
-        r"USING|WINDOW|QUALIFY|SELECT|VALUES|SET|RETURNING|INTO)\b")
-FROM_CLAUSE = r"(?is)\bFROM\s+(.*?)(?=" + STOP + r"|\)|$)"
-JOIN_TARGET = r"(?i)\bJOIN\s+(" + NAME + r")"
-INTO_TARGET = r"(?i)\bINTO\s+(?:TABLE\s+)?(" + NAME + r")"
-CTAS_TARGET = r"(?i)\bCREATE\s+(?:OR\s+REPLACE\s+)?(?:TEMP(?:ORARY)?\s+)?TABLE\s+(?:IF\s+NOT\s+EXISTS\s+)?(" + NAME + r")\s+AS\b"
-CTE_NAME = r"(?i)(?:\bWITH\s+(?:RECURSIVE\s+)?|\)\s*,\s*)([\w$]+)\s+AS\s*\("
-BAD_CTE = r"(?i)^\s*WITH\s+(?:RECURSIVE\s+)?(?!RECURSIVE\b)[\w$]+\s+(?!AS\b)"
+# Possessive quantifiers keep names whole and the patterns linear.
+PART = r"[`\"\w$\-]++"
+NAME = PART + r"(?:\s*+\.\s*+" + PART + ")*+"
+#: Stands where a parenthesis was.
+CUT = "[]"
+CUT_PATTERN = r"\[\]"
+
+HIDDEN = r"(?s)/\*.*?\*/|--[^\n]*+|(')(?:[^']++|'')*+(')"
+NOT_A_CLAUSE = r"(?i)\bDISTINCT\s+FROM\b"
+CLAUSE_END = (r"\b(?:WHERE|GROUP|ORDER|HAVING|LIMIT|OFFSET|FETCH|UNION|INTERSECT|EXCEPT|WINDOW|QUALIFY|SELECT|VALUES|SET|"
+              r"RETURNING|INSERT|INTO|WHEN|CLUSTER|DISTRIBUTE|SORT|FOR)\b")
+FROM_CLAUSE = r"(?is)(?:\bFROM|^\s*(?:WITH\b.*?)?\b(?:MERGE|DELETE)\b.*?\bUSING)\b(.*?)(?=" + CLAUSE_END + "|$)"
+BETWEEN_TABLES = r"(?i),|\bJOIN\b"
+#: A name followed by a parenthesis is a function, such as UNNEST.
+TABLE = r"(?i)^\s*(?:ONLY\s+)?(" + NAME + r")(?!\s*" + CUT_PATTERN + ")"
+TARGET = (r"(?is)(?:\bINTO\s+(?:TABLE\s+)?|\bOVERWRITE\s+(?:TABLE\s+)?(?!INTO\b|TABLE\b)|\bUPDATE\s+(?=" + NAME + r"(?:\s+(?:AS\s+)?\w+)?\s+SET\b)|"
+          r"\bCREATE\s+(?:OR\s+REPLACE\s+)?(?:\w+\s+)?(?:TABLE|VIEW)\s+(?:IF\s+NOT\s+EXISTS\s+)?(?=.*?\bAS\b))(" + NAME + ")")
+CTE_NAME = r"(?i)(?:\bWITH\s+(?:RECURSIVE\s+)?|,\s*)([`\"\w$]++)\s*+(?:" + CUT_PATTERN + r"\s*+)?+AS\s+(?:NOT\s+)?(?:MATERIALIZED\s+)?" + CUT_PATTERN
+BAD_CTE = r"(?i)^\s*WITH\s+(?:RECURSIVE\s+)?(?!RECURSIVE\b)[`\"\w$]++\s*+(?:" + CUT_PATTERN + r"\s*+)?+(?!AS\b)"
 
 
 def mask(sql: Column) -> Column:
-    """Blank out comments, string literals and EXTRACT(.. FROM ..)."""
-    s = F.regexp_replace(sql, r"/\*.*?\*/", " ")
-    s = F.regexp_replace(s, r"--[^\n]*", " ")
-    s = F.regexp_replace(s, r"'(?:[^']|'')*'", "''")
-    return F.regexp_replace(s, r"(?i)\bEXTRACT\s*\([^()]*\)", "EXTRACT()")
+    """Blank out comments and what string literals hold."""
+    return F.regexp_replace(F.regexp_replace(sql, HIDDEN, " $1$2 "), NOT_A_CLAUSE, "=")
+
+
+def flat_pieces(text: Column) -> Column:
+    """The text without parentheses, and each parenthesis's content likewise, innermost first."""
+    state = F.struct(text.alias("rest"), F.array().cast("array<string>").alias("cut"))
+
+    def cut_innermost(at: Column, _: Column) -> Column:
+        found = F.regexp_extract_all(at["rest"], F.lit(r"\(([^()]*+)\)"), 1)
+        return F.when(F.size(found) > 0, F.struct(
+            F.regexp_replace(at["rest"], r"\([^()]*+\)", f" {CUT} ").alias("rest"), F.concat(at["cut"], found).alias("cut"),
+        )).otherwise(at)
+
+    return F.aggregate(F.regexp_extract_all(text, F.lit(r"\("), 0), state, cut_innermost,
+                       lambda at: F.concat(at["cut"], F.array(at["rest"])))
+
+
+def _each(pieces: Column, pattern: str) -> Column:
+    """All that the first group of `pattern` matches in any of the pieces."""
+    return F.flatten(F.transform(pieces, lambda piece: F.regexp_extract_all(piece, F.lit(pattern), 1)))
+
+
+def _tables_read(piece: Column) -> Column:
+    """Names in the FROM clauses of a query, or in a parenthesised join; arguments like `year FROM day` have none."""
+    query = piece.rlike(r"(?i)^\s*(?:SELECT|WITH|FROM|INSERT|MERGE|UPDATE|DELETE|CREATE|EXPLAIN|REPLACE|" + CUT_PATTERN + ")")
+    clauses = F.when(query, F.regexp_extract_all(piece, F.lit(FROM_CLAUSE), 1)) \
+        .when(piece.rlike(r"(?i)\bJOIN\b"), F.array(piece)).otherwise(F.array().cast("array<string>"))
+    items = F.flatten(F.transform(clauses, lambda clause: F.split(clause, BETWEEN_TABLES)))
+    return F.transform(items, lambda item: F.regexp_extract(item, TABLE, 1))
 
 
 def _clean_name(name: Column) -> Column:
@@ -44,42 +81,27 @@ def _qualify(name: Column, default_schema: Column) -> Column:
 
 def statement_tables(statements: DataFrame) -> DataFrame:
     """(sql, default_schema) -> one row per (statement, direction, table) or error."""
-    masked = statements.select("sql", "default_schema", F.posexplode(F.split(mask(F.col("sql")), ";")).alias(
-        "statement", "text")).where(F.trim("text") != "")
-    from_lists = F.regexp_extract_all("text", F.lit(FROM_CLAUSE), 1)
-    from_items = F.flatten(F.transform(from_lists, lambda c: F.split(c, ",")))
-    from_names = F.transform(
-        F.filter(from_items, lambda x: ~F.ltrim(x).startswith("(") & (F.trim(x) != "")),
-        lambda x: F.regexp_extract(F.ltrim(x), "^(" + NAME + ")", 1))
-    reads = F.concat(from_names, F.regexp_extract_all("text", F.lit(JOIN_TARGET), 1))
-    into = F.regexp_extract("text", INTO_TARGET, 1)
-    ctas = F.regexp_extract("text", CTAS_TARGET, 1)
-    writes = F.filter(F.array(into, ctas), lambda x: x != "")
-    ctes = F.regexp_extract_all("text", F.lit(CTE_NAME), 1)
-    bad = F.col("text").rlike(BAD_CTE)
-    per = masked.select(
-        "sql", "default_schema", "statement",
-        F.when(bad, F.lit("malformed CTE: missing AS")).alias("error"),
-        F.transform(F.filter(reads, lambda x: x != ""), _clean_name).alias("reads"),
-        F.transform(F.slice(writes, 1, 1), _clean_name).alias("writes"),
-        ctes.alias("ctes"),
+    texts = statements.select("sql", "default_schema", F.posexplode(F.split(mask(F.col("sql")), ";")).alias("statement", "text"))
+    # the target of DELETE FROM is written, not read
+    text = F.regexp_replace("text", r"(?i)\bDELETE\s+FROM\b", "DELETE INTO")
+    pieces = texts.where(F.trim("text") != "").select("sql", "default_schema", "statement", F.inline(F.array(F.struct(flat_pieces(text).alias("pieces")))))
+    whole = F.element_at("pieces", -1)
+    error = F.when(whole.rlike("[()]"), "parentheses do not match").when(whole.rlike(BAD_CTE), "malformed CTE: missing AS")
+    names = pieces.select(
+        "sql", "default_schema", "statement", error.alias("error"),
+        F.transform(F.flatten(F.transform("pieces", _tables_read)), _clean_name).alias("reads"),
+        F.transform(_each(F.col("pieces"), TARGET), _clean_name).alias("writes"),
+        F.transform(_each(F.col("pieces"), CTE_NAME), lambda x: F.lower(_clean_name(x))).alias("ctes"),
     )
-    rows = per.select(
-        "sql", "default_schema", "statement", "error",
-        F.concat(
-            F.transform(F.filter("reads", lambda x: ~F.array_contains(F.col("ctes"), x)),
-                        lambda x: F.struct(F.lit("input").alias("direction"), x.alias("table"))),
-            F.transform("writes", lambda x: F.struct(F.lit("output").alias("direction"), x.alias("table"))),
-        ).alias("t"),
-    )
-    ok = rows.where(F.col("error").isNull()).select(
-        "sql", "default_schema", "statement", F.inline("t"), F.lit(None).cast("string").alias("error")).select(
-        "sql", "default_schema", "statement", "direction",
-        _qualify(F.col("table"), F.col("default_schema")).alias("table"), "error")
-    failed = rows.where(F.col("error").isNotNull()).select(
-        "sql", "default_schema", "statement", F.lit(None).cast("string").alias("direction"),
-        F.lit(None).cast("string").alias("table"), "error")
-    return ok.unionByName(failed).distinct()
+    reads = F.filter("reads", lambda x: (x != "") & ~F.array_contains(F.col("ctes"), F.lower(x)))
+
+    def rows(tables: Column | str, direction: str) -> Column:
+        return F.transform(tables, lambda x: F.struct(
+            F.lit(direction).alias("direction"), _qualify(x, F.col("default_schema")).alias("table"), F.lit(None).cast("string").alias("error")))
+
+    failed = F.array(F.struct(F.lit(None).cast("string").alias("direction"), F.lit(None).cast("string").alias("table"), F.col("error").alias("error")))
+    found = F.when(F.col("error").isNull(), F.concat(rows(reads, "input"), rows("writes", "output"))).otherwise(failed)
+    return names.select("sql", "default_schema", "statement", F.inline(F.array_distinct(found)))
 
 
 def query_log_tables(queries: DataFrame) -> DataFrame:
