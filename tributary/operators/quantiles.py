@@ -1,11 +1,11 @@
 """Exact order statistics without gathering a group into one task.
 
-The value column is range-partitioned (together with the group keys), so a
-large group spreads over many partitions.  Per-partition counts give each
-partition's offset within its group; a row's rank in its group is that
-offset plus its position inside the partition.  The k-th value is the row
-whose rank is k.  Partition ids are fixed by checkpointing the
-range-partitioned data once.
+Rows are range-partitioned by group and order, so a large group spreads over
+many partitions.  Per-partition counts give each partition's offset within its
+group; a row's rank in its group is that offset plus its position inside the
+partition.  Partition ids are fixed by checkpointing the range-partitioned data
+once.  Quantiles need only each distinct value with its count, so a value that
+fills much of a table is one row.
 """
 
 from __future__ import annotations
@@ -42,11 +42,11 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, qs: list[float],
     spark = df.sparkSession
     checkpoint_root(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    data = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    ranged = data.repartitionByRange(n_parts, *keys, "_v").withColumn("_pid", F.spark_partition_id())
+    values = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    ranged = values.repartitionByRange(n_parts, *keys, "_v").withColumn("_pid", F.spark_partition_id())
     ranged = ranged.checkpoint(eager=True)
 
-    counts = ranged.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_c"))
+    counts = ranged.groupBy(*keys, "_pid").agg(F.sum("_c").alias("_c"))
     w_off = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, "_pid", "_c", F.coalesce(F.sum("_c").over(w_off), F.lit(0)).alias("_off"))
     totals = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
@@ -59,10 +59,13 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, qs: list[float],
     # the target rank falls in exactly one partition of its group
     hit = join_groups(targets, offsets, keys).where((F.col("_k") > F.col("_off")) & (F.col("_k") <= F.col("_off") + F.col("_c")))
     hit = hit.select(*keys, "_pid", "quantile", (F.col("_k") - F.col("_off")).alias("_local"))
-    w_pos = Window.partitionBy(*keys, "_pid").orderBy("_v")
+    w_upto = Window.partitionBy(*keys, "_pid").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     positioned = join_groups(ranged, hit.select(*keys, "_pid").distinct(), [*keys, "_pid"], "left_semi") \
-        .withColumn("_local", F.row_number().over(w_pos))
-    return join_groups(positioned, hit, [*keys, "_pid", "_local"]).select(*keys, "quantile", F.col("_v").alias("value"))
+        .withColumn("_upto", F.sum("_c").over(w_upto))
+    # and there on exactly one value
+    return (join_groups(positioned, hit, [*keys, "_pid"])
+            .where((F.col("_local") <= F.col("_upto")) & (F.col("_local") > F.col("_upto") - F.col("_c")))
+            .select(*keys, "quantile", F.col("_v").alias("value")))
 
 
 def ranked(df: DataFrame, keys: list[str], order: str, partitions: int | None = None) -> DataFrame:
