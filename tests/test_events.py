@@ -118,3 +118,27 @@ def test_run_sla_misses(spark):
     got = {r.run_id: (r.still_open, r.delay_s) for r in
            ops.run_sla_misses(parse_messages(spark.createDataFrame(rows, SCHEMA))).collect()}
     assert got == {R1: (False, 1800.0), R3: (True, 3600.0)}
+
+
+# made-up payloads: whether each is one JSON object
+PAYLOADS = {
+    '{"run":{"runId":"x"},"inputs":[1]}': True, '{"run":{"runId":"x","facets":[1]}}': True, '{"a":1,"a":2}': True, ' \n{"a":1} ': True, "{}": True,
+    '{"a":1} junk': False, '{"a":1}] junk': False, '{"a":1},{"b":2}': False, "{'a':1}": False, '{"a":NaN}': False, '[{"a":1}]': False,
+    "5": False, "": False, '{"a":': False, None: False,
+}
+
+
+def test_jobs_agree_on_what_is_an_event(spark):
+    msgs = spark.createDataFrame([(i, None, None, None, p) for i, p in enumerate(PAYLOADS)], SCHEMA)
+    expected = {i for i, good in enumerate(PAYLOADS.values()) if good}
+    for fields in (None, ["run.runId"], ["producer", "inputs.name"]):
+        assert {r.msg_id for r in parse_messages(msgs, fields=fields).where("is_object").collect()} == expected
+    assert {r.msg_id for r in ops.validate_events(parse_messages(msgs)).collect()} == expected
+    read = ops.read_events(parse_messages(msgs)).collect()
+    assert {r.msg_id: r.corrupt_record for r in read} == {i: None if i in expected else p for i, p in enumerate(PAYLOADS)}
+
+
+def test_other_values_in_text_fields_are_null(spark):
+    payload = '{"eventType":true,"eventTime":"2026-03-01","producer":5,"run":{"runId":{"a":1}},"job":{"namespace":"5","name":[1]}}'
+    row = ops.read_events(parse_messages(spark.createDataFrame([(1, None, None, None, payload)], SCHEMA))).first()
+    assert (row.event_type, row.event_time, row.producer, row.run_id, row.job_namespace, row.job_name) == (None, "2026-03-01", None, None, "5", None)

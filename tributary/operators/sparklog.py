@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 from tributary.functions import pyhelpers
 from tributary.functions.text import snake_case
 from tributary.session import checkpoint_root, spread_partitions
-from tributary.sources.lineage import STRICT_JSON
 
 LINE_T = (
     "Event string, `Spark Version` string, `App Name` string, executionId bigint, rootExecutionId bigint, "
@@ -53,6 +52,13 @@ ENV_ALLOW_LIST = [
     "spark.databricks.clusterUsageTags.clusterName", "spark.databricks.clusterUsageTags.azureSubscriptionId",
 ]
 
+# Lines that are not standard JSON land in _corrupt_record.
+STRICT_JSON = {
+    "columnNameOfCorruptRecord": "_corrupt_record",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
 SQL_START = "SQLExecutionStart"
 SQL_END = "SQLExecutionEnd"
 

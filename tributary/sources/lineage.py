@@ -2,8 +2,8 @@
 
 The envelope is fixed, so it is parsed with one explicit schema; facets are
 open JSON objects and stay as raw JSON text in ``map<string,string>``
-columns, so unknown facets survive a round trip.  Payloads that are not a
-JSON object (truncated text, arrays, scalars) land in ``_corrupt_record``.
+columns, so unknown facets survive a round trip.  Whether a payload is one
+JSON object is decided by ``json_object``, whatever fields a job reads.
 """
 
 from __future__ import annotations
@@ -24,17 +24,11 @@ EVENT_SCHEMA = (
     f"run struct<runId: string, facets: {FACETS}>, "
     f"job struct<namespace: string, name: string, facets: {FACETS}>, "
     f"inputs array<struct<namespace: string, name: string, facets: {FACETS}, inputFacets: {FACETS}>>, "
-    f"outputs array<struct<namespace: string, name: string, facets: {FACETS}, outputFacets: {FACETS}>>, "
-    "_corrupt_record string"
+    f"outputs array<struct<namespace: string, name: string, facets: {FACETS}, outputFacets: {FACETS}>>"
 )
 
-# Parser options: standard JSON only (no single quotes, NaN or Infinity);
-# anything else lands in _corrupt_record.
-STRICT_JSON = {
-    "columnNameOfCorruptRecord": "_corrupt_record",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
+# Fields that hold text; any other JSON value in them counts as absent.
+TEXT_FIELDS = ["eventType", "eventTime", "producer", "schemaURL", "run.runId", "job.namespace", "job.name"]
 
 EVENT_TYPES = ["START", "COMPLETE", "ABORT", "FAIL", "OTHER"]
 TERMINAL_TYPES = ["COMPLETE", "FAIL", "ABORT"]
@@ -46,13 +40,12 @@ STANDARD_FACETS = [
 
 
 def event_schema(fields: list[str] | None = None) -> T.StructType:
-    """EVENT_SCHEMA, or only the dotted ``fields`` of it (plus the corrupt
-    record column).  A narrow schema lets the JSON reader skip, rather than
-    build, the parts a job does not use; it still rejects malformed text."""
+    """EVENT_SCHEMA, or only the dotted ``fields`` of it.  A narrow schema lets
+    the JSON reader skip, rather than build, the parts a job does not use."""
     full = T._parse_datatype_string(EVENT_SCHEMA)
     if fields is None:
         return full
-    return _prune(full, [f.split(".") for f in fields] + [["_corrupt_record"]])
+    return _prune(full, [f.split(".") for f in fields])
 
 
 def _prune(dt: T.DataType, paths: list[list[str]]) -> T.DataType:
@@ -68,33 +61,53 @@ def _prune(dt: T.DataType, paths: list[list[str]]) -> T.DataType:
     return T.StructType(kept)
 
 
-def decode_event(payload: Column, fields: list[str] | None = None) -> Column:
-    """The payload parsed against EVENT_SCHEMA (or its ``fields``)."""
-    return F.from_json(payload, event_schema(fields), STRICT_JSON)
+def json_object(payload: Column) -> Column:
+    """The payload as a variant ``[object, "end"]``, or null unless it is exactly one JSON object.
+
+    Standard JSON only: no single quotes, NaN, or text after the object.  The
+    parser stops at the end of the first value, so the payload is read as the
+    first entry of a list whose last entry must be reached.
+    """
+    v = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"end"]')))
+    is_object = payload.rlike(r"^\s*\{")
+    return F.when(is_object, v)
 
 
 def parse_messages(msgs: DataFrame, payload_col: str = "payload", fields: list[str] | None = None,
                    spread: bool = False) -> DataFrame:
     """Add ``ev`` (the parsed event), ``is_object`` and ``payload_key``.
 
-    One row per message; nothing is dropped.  The payload is parsed once
-    per row: the parse sits in a generator, so filters on ``ev`` cannot be
-    pushed below it and re-evaluate it.  With ``spread``, an input read in
-    fewer partitions than the cluster has cores (a few large files) is
-    spread first so that parsing uses every core; inputs that already have
-    enough partitions are never reshuffled.
+    One row per message; nothing is dropped.  Members of a wrong type are null
+    in ``ev`` and do not make the event malformed; of members that repeat, the
+    last counts.  The payload is parsed once per row: the parse sits in a
+    generator, so filters on ``ev`` cannot be pushed below it and re-evaluate
+    it.  With ``spread``, an input read in fewer partitions than the cluster
+    has cores (a few large files) is spread first so that parsing uses every
+    core; inputs that already have enough partitions are never reshuffled.
     """
     if spread:
         msgs = spread_partitions(msgs)
-    parsed = F.struct(decode_event(F.col(payload_col), fields).alias("ev"),
-                      payload_key(F.col(payload_col)).alias("payload_key"))
+    msgs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    schema = event_schema(fields)
+    payload = F.col(payload_col)
+    parsed = F.struct(F.from_json(payload, schema).alias("ev"), json_object(payload).alias("_json"),
+                      payload_key(payload).alias("payload_key"))
+    ev = F.col("ev")
+    for path in TEXT_FIELDS:
+        if _holds(schema, path.split(".")):
+            kind = F.schema_of_variant(F.try_variant_get("_json", f"$[0].{path}", "variant"))
+            ev = ev.withField(path, F.when(kind == "STRING", F.col(f"ev.{path}")))
     return (
         msgs.select("*", F.inline(F.array(parsed)))
-        .withColumn("is_object", F.coalesce(F.col("ev").isNotNull() & F.col("ev._corrupt_record").isNull(),
-                                            F.lit(False)))
+        .select(*msgs.columns, ev.alias("ev"), "payload_key",
+                F.coalesce(F.try_variant_get("_json", "$[1]", "string") == "end", F.lit(False)).alias("is_object"))
     )
 
 
+def _holds(schema: T.DataType, path: list[str]) -> bool:
+    return not path or (isinstance(schema, T.StructType) and path[0] in schema.names and _holds(schema[path[0]].dataType, path[1:]))
+
+
 def event_ts(ev: str = "ev") -> Column:
     """eventTime read as ISO-8601 (UTC when no zone)."""
     return iso_timestamp(F.col(f"{ev}.eventTime"))
