@@ -2,10 +2,11 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from events_fixture import SCHEMA, messages
+from events_fixture import R1, SCHEMA, event, messages
 from tributary.plans import storage
 from tributary.operators import events as ops
 from tributary.sources.lineage import parse_messages
+from tributary.streaming import lineage
 
 
 def _root():
@@ -42,3 +43,16 @@ def test_run_history_any_split_and_reload(spark):
     got = _rows(storage.run_history(spark, split).select("run_id", "job_namespace", "job_name", "state", "started_at",
                                                           "ended_at", "duration_ms", "n_events", "parent_run_id"))
     assert got == want
+
+
+def test_later_copy_with_smaller_id_decides_the_job(spark):
+    def message(msg_id, payload):
+        return msg_id, None, None, None, payload
+
+    one, two = event("START", "2026-03-01T00:00:00Z", R1, job="j1"), event("COMPLETE", "2026-03-01T01:00:00Z", R1, job="j2")
+    out = _root()
+    for load, rows in enumerate([[message(50, two), message(100, one)], [message(5, one)], [message(7, one), message(60, two)]]):
+        storage.load_messages(spark.createDataFrame(rows, SCHEMA), out, load)
+    run = storage.run_history(spark, out).first()
+    assert (run.job_name, run.n_events, run.state) == ("j1", 2, "COMPLETE")
+    assert sorted(r.msg_id for r in lineage.stored_events(spark, out).collect()) == [5, 50]

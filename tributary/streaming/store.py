@@ -25,7 +25,9 @@ def read_batches(spark: SparkSession, root: str, table: str, schema: str,
     """All batches of ``table`` (those before ``before`` when given)."""
     try:
         df = spark.read.schema(f"{schema}, batch bigint").parquet(f"{root.rstrip('/')}/{table}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], f"{schema}, batch bigint")
     if before is not None:
         df = df.where(F.col("batch") < F.lit(before))
