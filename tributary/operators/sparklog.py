@@ -329,15 +329,44 @@ def _file_root(path: Column) -> Column:
     return F.regexp_replace(folder, r"(/[^/=]+=[^/]*)+/?$", "")
 
 
+# A scan that names its table: file formats, Hive and catalog (V2) tables.
+TABLE_SCAN = r"^(?:Scan \w+|BatchScan) ([^\s/()]+\.[^\s/()]+)\s*$"
+
+
+def _table_dataset(parts: Column) -> tuple[Column, Column, Column]:
+    """(namespace, name) of a table given as [.., database, table], and whether it is known.
+
+    That is ``database.table`` of the application's metastore, or without one
+    its default folder in the warehouse; reads and writes give the same."""
+    from tributary.operators.naming import path_namespace_name
+
+    database, table = F.try_element_at(parts, F.lit(-2)), F.try_element_at(parts, F.lit(-1))
+    has_metastore = F.col("metastore").isNotNull()
+    host = F.regexp_extract("metastore", r"^[^:/]+://([^/]*)", 1)
+    namespace, name = path_namespace_name(F.concat("warehouse", F.lit("/"), database, F.lit(".db/"), table))
+    known = F.size(parts) >= 2
+    return (F.when(known, F.when(has_metastore, F.concat(F.lit("hive://"), host)).otherwise(namespace)),
+            F.when(known, F.when(has_metastore, F.concat(database, F.lit("."), table)).otherwise(name)), known)
+
+
 def spark_inputs(log: DataFrame) -> DataFrame:
-    """Datasets each run read: file scans (by directory), JDBC tables and
-    other scans, with a flag when the logged path list was cut short."""
+    """Datasets each run read, with a flag when the logged path list was cut short.
+
+    Scans of named tables give the table where the application has a
+    metastore or the log has no paths; other file scans give table folders,
+    and JDBC scans the remote table."""
     from tributary.operators.naming import clean_jdbc_url, path_namespace_name
 
     ex = executions(log)
-    nodes = _fold_to_root(plan_nodes(ex), ex)
+    nodes = _fold_to_root(plan_nodes(ex), ex).join(app_settings(log).drop("app_name"), "app_id", "left")
     loc = F.col("metadata")["Location"]
-    files = nodes.where(loc.isNotNull()).select(
+    table = F.regexp_extract("node_name", TABLE_SCAN, 1)
+    by_table = (table != "") & (F.col("metastore").isNotNull() | loc.isNull())
+    table_ns, table_name, _ = _table_dataset(F.split(table, r"\."))
+    tables = nodes.where(by_table).select(
+        "app_id", "root_id", table_ns.alias("namespace"), table_name.alias("name"),
+        F.lit("table").alias("source"), F.lit(False).alias("incomplete")).where("name is not null")
+    files = nodes.where(loc.isNotNull() & ~by_table).select(
         "app_id", "root_id", F.regexp_extract(loc, LOCATION_PATHS, 1).try_cast("int").alias("n_paths"),
         F.split(F.regexp_extract(loc, LOCATION_PATHS, 2), ", ").alias("paths"))
     files = files.select(
@@ -353,14 +382,14 @@ def spark_inputs(log: DataFrame) -> DataFrame:
         F.when(jdbc_table != "", jdbc_table).otherwise(F.lit("COMPLEX")).alias("name"),
         F.lit("jdbc").alias("source"), F.lit(False).alias("incomplete"))
     return (
-        file_rows.unionByName(jdbc)
+        file_rows.unionByName(jdbc).unionByName(tables)
         .groupBy("app_id", F.col("root_id").alias("execution_id"), "namespace", "name", "source")
         .agg(F.bool_or("incomplete").alias("incomplete"))
     )
 
 
 def spark_outputs(log: DataFrame) -> DataFrame:
-    """The dataset each root execution wrote and its lifecycle change."""
+    """The dataset each root execution wrote and its lifecycle change; a renamed table has its new name and the previous one."""
     from tributary.operators.naming import path_namespace_name
 
     spark = log.sparkSession
@@ -374,27 +403,25 @@ def spark_outputs(log: DataFrame) -> DataFrame:
         app_settings(log), "app_id", "left")
     path = F.trim(F.split(F.regexp_replace(simple, r"^\S+\s+\S+\s*", ""), ",")[0])
     path = F.when(path != "", path).otherwise(F.trim(F.split(args, ",")[0]))
-    ident = F.regexp_extract(F.coalesce(simple, F.lit("")), r"(`[^`]+`(?:\.`[^`]+`)*)", 1)
-    ident = F.when(ident != "", ident).otherwise(F.regexp_extract(args, r"(`[^`]+`(?:\.`[^`]+`)*)", 1))
-    parts = F.split(F.regexp_replace(ident, "`", ""), r"\.")
-    db_table = F.when(F.size(parts) >= 2, F.concat_ws(".", F.try_element_at(parts, F.lit(-2)),
-                                                      F.try_element_at(parts, F.lit(-1))))
+    quoted = r"(`[^`]+`(?:\.`[^`]+`)*)"
+    idents = F.concat(F.regexp_extract_all(F.coalesce(simple, F.lit("")), F.lit(quoted), 1), F.regexp_extract_all(args, F.lit(quoted), 1))
+    names = F.transform(F.array_distinct(idents), lambda ident: F.split(F.regexp_replace(ident, "`", ""), r"\."))
+    old, new = F.get(names, F.lit(0)), F.get(names, F.lit(1))
+    renamed = (F.col("lifecycle") == "RENAME") & new.isNotNull()
+    # a new name without a database stays in that of the old one
+    new = F.when(F.size(new) > 1, new).otherwise(F.concat(F.slice(old, 1, F.size(old) - 1), new))
+    table_ns, table_name, has_table = _table_dataset(F.when(renamed, new).otherwise(old))
+    old_name = F.when(renamed, _table_dataset(old)[1])
     p_ns, p_name = path_namespace_name(path)
-    metastore_host = F.regexp_extract(F.col("metastore"), r"^[^:/]+://([^/]*)", 1)
-    default_path = F.concat(F.col("warehouse"), F.lit("/"), F.try_element_at(parts, F.lit(-2)), F.lit(".db/"),
-                            F.try_element_at(parts, F.lit(-1)))
-    d_ns, d_name = path_namespace_name(default_path)
-    by_table_ns = F.when(F.col("metastore").isNotNull(), F.concat(F.lit("hive://"), metastore_host)).otherwise(d_ns)
-    by_table_name = F.when(F.col("metastore").isNotNull(), db_table).otherwise(d_name)
     is_path = F.col("target") == "path"
     overwrite = F.lower(F.coalesce(args, simple)).contains("overwrite")
     lifecycle = F.when(F.col("lifecycle") == "OVERWRITE_IF_OVERWRITE",
                        F.when(overwrite, F.lit("OVERWRITE"))).otherwise(F.col("lifecycle"))
     return r.select(
         "app_id", "execution_id", "root_node",
-        F.when(is_path, p_ns).when(db_table.isNotNull(), by_table_ns).alias("namespace"),
-        F.when(is_path, p_name).when(db_table.isNotNull(), by_table_name).alias("name"),
-        lifecycle.alias("lifecycle"),
+        F.when(is_path, p_ns).when(has_table, table_ns).alias("namespace"),
+        F.when(is_path, p_name).when(has_table, table_name).alias("name"),
+        lifecycle.alias("lifecycle"), old_name.alias("previous_name"),
     )
 
 
@@ -449,7 +476,10 @@ def spark_log_events(log: DataFrame) -> DataFrame:
     outs = outs.groupBy("app_id", "execution_id").agg(F.collect_list(F.struct(
         "namespace", "name",
         emit.facets(dataSource=emit.datasource_facet(F.col("namespace")),
-                    lifecycleStateChange=emit.facet_json(lifecycleStateChange=F.col("lifecycle"))).alias("facets"),
+                    lifecycleStateChange=emit.facet_json(
+                        lifecycleStateChange=F.col("lifecycle"),
+                        previousIdentifier=F.when(F.col("previous_name").isNotNull(), F.struct(
+                            F.col("previous_name").alias("name"), F.col("namespace").alias("namespace"))))).alias("facets"),
         emit.facets(outputStatistics=emit.facet_json(rowCount=F.col("row_count"), size=F.col("size")))
         .alias("output_facets"))).alias("outputs"))
     r = runs.join(facets, ["app_id", "execution_id"], "left").join(ins, ["app_id", "execution_id"], "left").join(
