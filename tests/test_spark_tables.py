@@ -1,4 +1,4 @@
-"""Tables that made-up Spark logs read, write and rename."""
+"""Tables, schemas, unknown plan nodes and run facets of made-up Spark logs."""
 
 import json
 
@@ -28,6 +28,10 @@ def _log(spark, **properties):
                                        _node("BatchScan spark_catalog.mart.v"), _node("BatchScan parquet hdfs://nn/x/y", Location="InMemoryFileIndex(1 paths)[hdfs://nn/x/y]")]),
         _start(4, "Execute DropTableCommand", "Arguments: `t9`, true"),
     ]
+    return _parsed(spark, events)
+
+
+def _parsed(spark, events):
     rows = [("app", n, json.dumps(event)) for n, event in enumerate(events)]
     return sparklog.parse_log(spark.createDataFrame(rows, "app_id string, line_no bigint, line string"))
 
@@ -52,3 +56,20 @@ def test_events_name_the_previous_table(spark):
     for event in events:
         facet = event["outputs"][0]["facets"]["lifecycleStateChange"]
         assert facet["previousIdentifier"] == {"name": "/wh/mart.db/t0", "namespace": "hdfs://nn"}
+
+
+def test_schemas_unknown_nodes_and_run_facets(spark):
+    location = "InMemoryFileIndex(1 paths)[/data/a]"
+    log = _parsed(spark, [
+        {"Event": "SparkListenerLogStart", "Spark Version": "3.5.1"},
+        _start(1, "AdaptiveSparkPlan", "the plan", children=[{**_node("Oddity"), "children": [
+            _node("Scan parquet", Location=location, ReadSchema="struct<id:bigint,at:struct<x:int,y:string>>"), _node("MysteryRelation")]}]),
+        {"Event": "SparkListenerJobStart", "Job ID": 7, "Stage IDs": [1], "Properties": {"spark.sql.execution.id": "1", "user": "ann", "secret": "x"}},
+        {"Event": "SparkListenerJobEnd", "Job ID": 7, "Job Result": {"Result": "JobFailed", "Exception": {"Message": "disk full"}}},
+    ])
+    schemas = [(r.execution_id, r.location, [tuple(f) for f in r.fields], r.partial) for r in sparklog.spark_schemas(log).collect()]
+    assert schemas == [(1, location, [("id", "long"), ("at", "struct")], True)]
+    assert {(r.role, r.node) for r in sparklog.spark_unknown_nodes(log).collect()} == {("root", "Oddity"), ("leaf", "MysteryRelation")}
+    facets = sparklog.spark_run_facets(log).first()
+    assert (facets.spark_version, facets.plan, facets.error_message, facets.env) == ("3.5.1", "the plan", "disk full", {"user": "ann"})
+    assert sparklog.spark_runs(log).first().state == "FAIL"
