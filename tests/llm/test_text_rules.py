@@ -40,6 +40,13 @@ def test_documents_of_boilerplate_are_rejected(spark):
     assert [i for i, keep in kept.items() if not keep] == [0]
 
 
+def test_a_template_in_a_small_part_of_a_large_host_is_boilerplate(spark):
+    template = "Home about contact terms of use and privacy policy of this site"
+    rows = [(i, (f"{template}\n" if i < 12 else "") + " ".join(f"w{i}x{k}" for k in range(2 if i < 12 else 20)), "a") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(r.doc_id for r in line_rules.quality_rules(docs).where("not kept").collect()) == [*range(12)]
+
+
 def test_benchmark_items_are_found_in_any_order(spark):
     item = [f"w{k}" for k in range(30)]
     plain = " ".join(f"p{k}" for k in range(50))

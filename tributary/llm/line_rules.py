@@ -94,14 +94,14 @@ def _distinct(row: np.ndarray, values: np.ndarray, n_rows: int) -> tuple[np.ndar
 
 
 def quality_rules(
-    docs: DataFrame, host: str = "source", line_share: float = 0.2, least_documents: int = 10, least_left: float = 0.3
+    docs: DataFrame, host: str = "source", least_documents: int = 10, least_left: float = 0.3
 ) -> DataFrame:
     """Per row of `docs` (doc_id, text, host): text_key, its statistics, n_boilerplate_words, base_failed and kept.
 
     base_failed: fewer than 10 words, or over 20 percent of the words in
     repeated five-word windows. A line is boilerplate if it stands in at least
-    `least_documents` documents of one host and in over `line_share` of them;
-    copies of a text count once, so a popular text does not condemn itself.
+    `least_documents` documents of one host, however large the host is; copies
+    of a text count once, so a popular text does not condemn itself.
     A document that has less than `least_left` of its words outside boilerplate
     is not kept. Null texts have no words; rows without a host form one host,
     and rows that repeat an id are judged each on its own.
@@ -111,12 +111,10 @@ def quality_rules(
     measured = stored(measure(rows), "line-measures")
     # documents with the same lines are copies; each host counts one of them
     texts = measured.withColumn("copy", F.xxhash64("lines")).groupBy("host", "copy").agg(F.min("row").alias("row"))
-    hosts = texts.groupBy("host").agg(F.count(F.lit(1)).alias("n_texts"))
     lines = measured.select("row", "host", F.explode("lines").alias("at")).select("row", "host", "at.*")
     frequent = (
         lines.join(texts.select("row"), "row", "left_semi").groupBy("host", "line").agg(F.count(F.lit(1)).alias("n_documents"))
-        .where(F.col("n_documents") >= least_documents).join(hosts, "host")
-        .where(F.col("n_documents") > line_share * F.col("n_texts")).select("host", "line")
+        .where(F.col("n_documents") >= least_documents).select("host", "line")
     )
     boilerplate = lines.join(frequent, ["host", "line"], "left_semi").groupBy("row").agg(F.sum("n").alias("n_boilerplate_words"))
     lined = F.aggregate("lines", F.lit(0).cast("long"), lambda total, line: total + line["n"])
