@@ -3,8 +3,8 @@
 Each stage takes all documents that the one before has kept, and its result is
 stored before the next begins:
 
-1. quality rules reject texts that repeat themselves, are too short, or hold
-   little but lines that recur all over their source;
+1. lines that recur all over their source are removed, and quality rules reject
+   texts that repeat themselves, are too short, or have little left;
 2. of each group of near-duplicates one document stays;
 3. stretches of text that an earlier document holds are cut;
 4. documents that hold benchmark items are dropped;
@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 
 from tributary.llm import byte_bpe, decontaminate, line_rules, near_duplicates, suffix_dedup
 from tributary.llm.jobs import tokenizer_ranks
-from tributary.llm.tables import read_documents, stored, without
+from tributary.llm.tables import read_documents, stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the quality rules."""
-    return without(docs.select(COLUMNS), line_rules.quality_rules(docs).where("not kept"))
+    """The documents that pass the quality rules, without the lines that recur in their source."""
+    passed = line_rules.quality_rules(docs, carry=("lang", "source")).where("kept")
+    return passed.select("doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

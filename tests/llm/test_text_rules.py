@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from tributary.llm import byte_bpe, decontaminate, jobs, license_scan, line_rules, perplexity, url_rules, warc
@@ -47,6 +48,20 @@ def test_a_template_in_a_small_part_of_a_large_host_is_boilerplate(spark):
     assert sorted(r.doc_id for r in line_rules.quality_rules(docs).where("not kept").collect()) == [*range(12)]
 
 
+def test_boilerplate_lines_are_removed(spark):
+    menu, notice = "Home about contact terms", "All rights of this site"
+    plain = [" ".join(f"w{i}x{k}" for k in range(20)) for i in range(15)]
+    texts = [f"{menu}\n{x}é\n\n {menu.upper()} \n{x}\n{notice}" for x in plain]
+    rows = [*((i, text, "a") for i, text in enumerate(texts)), (3, texts[3], "a"), (None, texts[4], "a"), (20, texts[5], None), (21, None, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    left = [f"{x}é\n\n{x}" for x in plain]
+    expected = [*((i, text, 8 + 5) for i, text in enumerate(left)), (3, left[3], 13), (None, left[4], 13), (20, texts[5], 0), (21, None, 0)]
+    got = [(r.doc_id, r.text, r.n_boilerplate_words) for r in line_rules.quality_rules(docs).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+    pipeline = corpus_pipeline.quality(spark, docs.selectExpr("*", "'en' lang", "0L n_chars").where("doc_id < 15"), "")
+    assert pipeline.where("n_chars != length(text) or text like '%Home%'").count() == 0
+
+
 def test_benchmark_items_are_found_in_any_order(spark):
     item = [f"w{k}" for k in range(30)]
     plain = " ".join(f"p{k}" for k in range(50))

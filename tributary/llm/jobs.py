@@ -73,9 +73,9 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Word and line statistics of every document, and whether it passes the rules."""
+    """Word and line statistics of every document, whether it passes the rules, and its text without boilerplate lines."""
     judged = line_rules.quality_rules(read_documents(spark, folder))
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_boilerplate_words")
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_boilerplate_words", "text")
 
 
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

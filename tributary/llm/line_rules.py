@@ -73,12 +73,11 @@ def _measures(column: pa.Array) -> list[pa.Array]:
     filled = ends > begins
     row = (np.searchsorted(lines.first, np.arange(len(lines.hashes)), side="right") - 1)[filled]
     begins, n = begins[filled], (ends - begins)[filled]
-    n_distinct = _distinct(row, lines.hashes[filled], len(column))[1]
+    n_distinct = _distinct(row, lines.hashes[filled], n, len(column))[2]
 
-    place = np.arange(len(words.hashes)) - np.repeat(begins, n)
-    normal = np.add.reduceat(hashing.mix(words.hashes + place.astype(np.uint64)), begins) if len(begins) else words.hashes[:0]
-    kept, n_normal = _distinct(row, normal, len(column))
-    values = pa.StructArray.from_arrays([pa.array(normal[kept].view(np.int64)), pa.array(n[kept].astype(np.int32))], names=["line", "n"])
+    normal = _line_hashes(words, begins, n)
+    kept, n_kept, n_normal = _distinct(row, normal, n, len(column))
+    values = pa.StructArray.from_arrays([pa.array(normal[kept].view(np.int64)), pa.array(n_kept.astype(np.int32))], names=["line", "n"])
     return [
         pa.array(np.diff(words.first)), pa.array(_per_row(characters, offsets)), pa.array(_per_row(SYMBOLS[data], offsets)),
         pa.array(np.bincount(row, minlength=len(column)) - n_distinct), pa.array(_per_row(_repeated_words(exact), exact.first)),
@@ -86,28 +85,66 @@ def _measures(column: pa.Array) -> list[pa.Array]:
     ]
 
 
-def _distinct(row: np.ndarray, values: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where each row's distinct values first stand, by row, and how many each row has."""
+def _line_hashes(words: hashing.Words, begins: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """A hash of each line's words; the lines hold all words, `n` each from `begins` on."""
+    place = np.arange(len(words.hashes)) - np.repeat(begins, n)
+    return np.add.reduceat(hashing.mix(words.hashes + place.astype(np.uint64)), begins) if len(begins) else words.hashes[:0]
+
+
+def _distinct(row: np.ndarray, values: np.ndarray, n: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each row's distinct values first stand, by row, the sum of `n` over each, and how many each row has."""
     order = np.lexsort((values, row))
     new = np.append(True, (values[order][1:] != values[order][:-1]) | (row[order][1:] != row[order][:-1]))[: len(order)]
-    return order[new], np.bincount(row[order[new]], minlength=n_rows)
+    heads = np.flatnonzero(new)
+    return order[heads], np.add.reduceat(n[order], heads) if len(heads) else n, np.bincount(row[order[heads]], minlength=n_rows)
+
+
+def without_lines(column: pa.Array, removed: pa.Array) -> pa.Array:
+    """The texts of `column` without the lines whose hashes are in the row's list in `removed`; null lists remove nothing."""
+    data, offsets = hashing.text_bytes(column)
+    words = hashing.words_of(data, offsets, fold=hashing.LOWER)
+    lines = hashing.words_of(data, offsets, separator=NEWLINE)
+    begins = np.searchsorted(words.starts, lines.starts)
+    n = np.searchsorted(words.starts, lines.ends) - begins
+    filled = np.flatnonzero(n)
+    hashes = _line_hashes(words, begins[filled], n[filled]).view(np.int64)
+    bounds = np.searchsorted(filled, lines.first)
+    texts = []
+    for at, (text, gone) in enumerate(zip(column, removed, strict=True)):
+        if not gone.is_valid or not text.is_valid:
+            texts.append(text.as_py())
+            continue
+        mine = slice(bounds[at], bounds[at + 1])
+        which = filled[mine][np.isin(hashes[mine], gone.values.to_numpy())]
+        view, parts, after = memoryview(text.as_buffer()), [], 0
+        for start, stop in zip(lines.starts[which] - offsets[at], lines.ends[which] - offsets[at], strict=True):
+            parts.append(view[after:start])
+            after = stop + 1
+        left = b"".join([*parts, view[after:]])
+        # a last line goes with the line feed before it
+        texts.append(str(left.removesuffix(b"\n") if after > len(view) else left, "utf-8"))
+    return pa.array(texts, pa.string())
 
 
 def quality_rules(
-    docs: DataFrame, host: str = "source", least_documents: int = 10, least_left: float = 0.3
+    docs: DataFrame, host: str = "source", least_documents: int = 10, least_left: float = 0.3, carry: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Per row of `docs` (doc_id, text, host): text_key, its statistics, n_boilerplate_words, base_failed and kept.
+    """Per row of `docs` (doc_id, text, host): its statistics, n_boilerplate_words, base_failed, kept, and `text` without boilerplate.
 
     base_failed: fewer than 10 words, or over 20 percent of the words in
     repeated five-word windows. A line is boilerplate if it stands in at least
     `least_documents` documents of one host, however large the host is; copies
     of a text count once, so a popular text does not condemn itself.
-    A document that has less than `least_left` of its words outside boilerplate
-    is not kept. Null texts have no words; rows without a host form one host,
-    and rows that repeat an id are judged each on its own.
+    Boilerplate lines are removed from the text, and a document that has less
+    than `least_left` of its words left, or fewer than 10, is not kept. The
+    statistics are those of the text as given. Null texts have no words; rows
+    without a host form one host, and rows that repeat an id are judged each on
+    its own. `carry` names columns of `docs` to return beside these.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
-                       F.monotonically_increasing_id().alias("row"), text_key().alias("text_key"), "text")
+    named = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), text_key().alias("text_key"),
+        "text", F.struct(F.lit(0).alias("row"), *(F.col(name).alias(f"c{k}") for k, name in enumerate(carry))).alias("beside"))
+    rows = named.select("doc_id", "host", F.monotonically_increasing_id().alias("row"), "text_key", "text")
     measured = stored(measure(rows), "line-measures")
     # documents with the same lines are copies; each host counts one of them
     texts = measured.withColumn("copy", F.xxhash64("lines")).groupBy("host", "copy").agg(F.min("row").alias("row"))
@@ -116,13 +153,30 @@ def quality_rules(
         lines.join(texts.select("row"), "row", "left_semi").groupBy("host", "line").agg(F.count(F.lit(1)).alias("n_documents"))
         .where(F.col("n_documents") >= least_documents).select("host", "line")
     )
-    boilerplate = lines.join(frequent, ["host", "line"], "left_semi").groupBy("row").agg(F.sum("n").alias("n_boilerplate_words"))
-    lined = F.aggregate("lines", F.lit(0).cast("long"), lambda total, line: total + line["n"])
+    boilerplate = lines.join(frequent, ["host", "line"], "left_semi").groupBy("row").agg(
+        F.sum("n").alias("n_boilerplate_words"), F.collect_list("line").alias("removed"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    found = F.coalesce("n_boilerplate_words", F.lit(0).cast("long"))
-    return (
-        measured.withColumn("n_line_words", lined).drop("lines", "host").join(boilerplate, "row", "left").drop("row")
-        .withColumns({"n_boilerplate_words": found, "base_failed": failed})
-        .withColumn("kept", ~F.col("base_failed") & (F.col("n_line_words") - F.col("n_boilerplate_words") >= least_left * F.col("n_line_words")))
-        .drop("n_line_words")
+    left = F.col("n_words") - F.col("n_boilerplate_words")
+    statistics = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_boilerplate_words", "base_failed", "kept"]
+    judged = (
+        measured.drop("lines").join(boilerplate, "row", "left")
+        .withColumns({"n_boilerplate_words": F.coalesce("n_boilerplate_words", F.lit(0).cast("long")), "base_failed": failed})
+        .withColumn("kept", ~F.col("base_failed") & (left >= 10) & (left >= least_left * F.col("n_words")))
+        .select(F.coalesce("doc_id", F.lit(0)).alias("id"), "host", "text_key", F.struct(*statistics).alias("found"), "removed")
+        # rows alike in all of these have the same verdict
+        .dropDuplicates(["id", "host", "text_key"])
     )
+    # joined by shuffle at every size, as the verdicts grow with the corpus
+    keyed = named.withColumn("id", F.coalesce("doc_id", F.lit(0)))
+    joined = keyed.join(judged.hint("merge"), ["id", "host", "text_key"]).select("doc_id", "text", "removed", "found", "beside")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in hashing.batches_of(batch.column(1)):
+                part = batch.slice(start, stop - start)
+                text = without_lines(part.column(1), part.column(2))
+                yield pa.RecordBatch.from_arrays([part.column(0), text, *part.columns[3:]], names=["doc_id", "text", "found", "beside"])
+
+    kinds = ", ".join(f"{name} {joined.schema[name].dataType.simpleString()}" for name in ("found", "beside"))
+    out = joined.mapInArrow(run, f"doc_id long, text string, {kinds}")
+    return out.select("doc_id", "found.*", "text", *(F.col(f"beside.c{k}").alias(name) for k, name in enumerate(carry)))

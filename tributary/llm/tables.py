@@ -40,9 +40,3 @@ def read_documents(spark: SparkSession, folder: str, name: str = "documents") ->
 def text_key(text: str = "text") -> Column:
     """Tells rows with the same id but different texts apart."""
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
-
-
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """`docs` less the rows whose id and text are those of a row of `rejected` (doc_id, text_key)."""
-    gone = rejected.select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key"))
-    return docs.join(gone, docs["doc_id"].eqNullSafe(F.col("gone_id")) & (text_key() == F.col("gone_key")), "left_anti")
