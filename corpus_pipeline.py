@@ -30,8 +30,8 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, that with the smallest id."""
-    return docs.select(COLUMNS).join(near_duplicates.near_duplicates(docs).where("not kept"), "doc_id", "left_anti")
+    """One document of each group whose shingles agree to 80 percent or more, that with the smallest id."""
+    return docs.select(COLUMNS).join(near_duplicates.near_duplicates(docs, percent=80).where("not kept"), "doc_id", "left_anti")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from tributary.llm import near_duplicates, suffix_dedup, suffix_runs, window_dedup
@@ -136,6 +137,14 @@ def test_near_duplicates(spark, monkeypatch, block):
     assert near_duplicates.near_duplicates(table(spark, [(None, "a b"), (1, "a b")])).where("kept").count() == 2
 
 
+def test_the_pipeline_drops_copies_that_agree_to_80_percent(spark):
+    words = [f"w{k}" for k in range(104)]
+    # 100 shingles each: 90 in common of 110, and 85 in common of 115
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:94], *(f"x{k}" for k in range(10))])), (3, " ".join([*(f"y{k}" for k in range(15)), *words[15:]]))]
+    docs = spark.createDataFrame([(*row, "en", "s", 1) for row in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    assert sorted(r.doc_id for r in corpus_pipeline.near_dedup(spark, docs, "").collect()) == [1, 3]
+
+
 def test_signature_agreement_estimates_similarity():
     pick = np.random.default_rng(6)
     both = [np.sort(pick.integers(0, 2**63, 400).astype(np.uint64)) for _ in range(40)]
