@@ -175,5 +175,32 @@ def test_perplexity_tells_held_out_junk(spark):
     trusted = spark.createDataFrame([(i,) for i in range(30)], "doc_id long")
     kept = {r.doc_id: r.kept for r in perplexity.classify_quality(docs, trusted).collect()}
     assert [i for i, keep in sorted(kept.items()) if keep] == [*range(60), 91]
-    model = perplexity.train(docs.where("doc_id < 30"))
-    assert np.allclose(np.exp2(-model.astype(np.float64)).reshape(-1, 64).sum(axis=1), 1, atol=0.01)
+
+
+def test_the_model_shares_out_all_likelihood(spark):
+    pick = random.Random(6)
+    texts = [" ".join(pick.choices("abcde", k=pick.randint(1, 12))) for _ in range(30)]
+    model, unknown = perplexity.train(spark.createDataFrame([(x,) for x in texts], "text string"))
+    # after contexts that are known, known in part, and unknown, all words and an unknown one add up to 1
+    starts = ["", "a", "a b", "c c", "d x", "x"]
+    rows = [f"{start} {word}".strip() for start in starts for word in ["", *"abcde", "new"]]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").selectExpr("doc_id", "'en' lang", "text")
+    bits = {r.doc_id: len(rows[r.doc_id].split()) * np.log2(r.perplexity or 1) for r in perplexity.score(docs, model, unknown).collect()}
+    for at in range(0, len(rows), 7):
+        assert np.isclose(sum(2 ** (bits[at] - bits[at + k]) for k in range(1, 7)), 1)
+
+
+def test_known_words_in_nonsense_order_are_not_kept(spark):
+    pick = random.Random(7)
+    words = [f"{a}{b}" for a in ("stone", "river", "cloud", "field") for b in ("er", "s", "ing", "y", "let")]
+
+    def prose():
+        at = [pick.randrange(20)]
+        for _ in range(80):
+            at.append((at[-1] + pick.choice([1, 1, 1, 3])) % 20)
+        return " ".join(words[k] for k in at)
+
+    rows = [*((i, "en", prose()) for i in range(60)), *((i, "en", " ".join(pick.choices(words, k=80))) for i in range(60, 80))]
+    trusted = spark.createDataFrame([(i,) for i in range(40)], "doc_id long")
+    found = perplexity.classify_quality(spark.createDataFrame(rows, "doc_id long, lang string, text string"), trusted)
+    assert sorted(r.doc_id for r in found.where("kept").collect()) == [*range(60)]

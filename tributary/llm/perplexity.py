@@ -1,11 +1,10 @@
-"""Quality by perplexity under an interpolated, modified Kneser-Ney n-gram model of trusted text.
-
-Tokens are characters, in 64 classes: letters a-z, capitals, digits, white
-space, ASCII punctuation, and the bytes of other characters in a few groups.
-Counts of all four-token windows of the trusted texts are summed in Spark, and
-each order of the model is a join of counts with the totals of their contexts,
-sharded by context. As the classes are few, the model has a fixed largest size
-(64 ** 4 values of two bytes) and every task can look its texts' windows up in it.
+"""Quality by perplexity under an interpolated, modified Kneser-Ney model of the words of trusted text.
+
+Both the model and the texts to score are tables of word n-grams, and nothing
+of either is held whole. The surprise of a word is a sum over the n-grams that
+end in it: each known one adds what it tells beyond its shorter form, and each
+known context what it leaves to shorter ones. So a text's score is a join of
+its distinct n-grams with the model, sharded by n-gram, and a sum.
 """
 
 from __future__ import annotations
@@ -18,137 +17,155 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.llm import hashing
-from tributary.llm.tables import stored
-
-ORDER, BITS = 4, 6
-
+from tributary.llm.tables import stored, text_key
 
-def _token_table() -> np.ndarray:
-    table = np.zeros(256, np.uint8)
-    for byte in range(256):
-        if chr(byte).islower() and byte < 128:
-            table[byte] = 1 + byte - ord("a")
-        elif byte < 128 and chr(byte).isupper():
-            table[byte] = 27
-        elif byte < 128 and chr(byte).isdigit():
-            table[byte] = 28
-        elif byte >= 0xC0:
-            table[byte] = 29 + byte % 2
-        elif byte >= 0x80:
-            table[byte] = 31 + byte % 8
-    punctuation = [x for x in range(33, 127) if not chr(x).isalnum()]
-    # the last classes are shared by the rarer signs
-    table[punctuation] = 39 + np.minimum(np.arange(len(punctuation)), 63 - 39)
-    return table
+#: Words of the longest n-grams.
+ORDER = 3
 
 
-TOKENS = _token_table()
+def _grams(words: hashing.Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all windows of `size` words, and where those start that lie within one text."""
+    starts = np.flatnonzero(hashing.starts_within(words.first, size, len(words.hashes)))
+    return (hashing.window_hashes(words.hashes, size) + np.uint64(size)).view(np.int64), starts
 
 
-def windows_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The codes of all four-token windows that lie within one text, and each text's offsets among them."""
-    tokens = TOKENS[data].astype(np.uint32)
-    n = max(0, len(tokens) - ORDER + 1)
-    codes = np.zeros(n, np.uint32)
-    for k in range(ORDER):
-        codes = (codes << np.uint32(BITS)) | tokens[k : k + n]
-    inside = hashing.starts_within(offsets, ORDER, len(tokens))
-    return codes[inside], np.append(0, np.cumsum(inside))[np.minimum(offsets, n)]
-
-
-def count_windows(docs: DataFrame) -> DataFrame:
-    """(gram, n): how often each four-token window stands in the texts of `docs`."""
+def count_grams(docs: DataFrame) -> DataFrame:
+    """(size, gram, context, lower, n): how often each n-gram stands in the texts; context lacks its last word, lower its first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << (ORDER * BITS), np.uint32)
         for batch in batches:
             for start, stop in hashing.batches_of(batch.column(0)):
-                codes, _ = windows_of(*hashing.text_bytes(batch.column(0)[start:stop]))
-                grams, counts = np.unique(codes, return_counts=True)
-                total[grams] += counts.astype(np.uint32)
-        grams = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(total[grams].astype(np.int64))], names=["gram", "n"])
-
-    return docs.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def _discounted(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One order of the model: (gram, share) after discounts, and (context, left) for the order below."""
-    of = [F.sum((F.col("n") == k).cast("long")) for k in (1, 2, 3, 4)]
+                words = hashing.words_of(*hashing.text_bytes(batch.column(0)[start:stop]))
+                shorter = np.zeros(len(words.hashes) + 1, np.int64)
+                for size in range(1, ORDER + 1):
+                    hashes, starts = _grams(words, size)
+                    grams, first, n = np.unique(hashes[starts], return_index=True, return_counts=True)
+                    at = starts[first]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(grams), size, np.int32)), *map(pa.array, (grams, shorter[at], shorter[at + (size > 1)], n))],
+                        names=["size", "gram", "context", "lower", "n"])
+                    shorter = hashes
+
+    found = docs.select("text").mapInArrow(run, "size int, gram long, context long, lower long, n long")
+    return found.groupBy("size", "gram", "context", "lower").agg(F.sum("n").alias("n"))
+
+
+def _discount(counts: DataFrame) -> Column:
+    """What is taken off the column `times` of one order's counts."""
+    of = [F.sum((F.col("times") == k).cast("long")) for k in (1, 2, 3, 4)]
     n1, n2, n3, n4 = (x or 0 for x in counts.agg(*of).first())
     base = n1 / (n1 + 2 * n2) if n1 else 0.0
     # with too few counts to estimate a discount, the usual constants 0.5, 1 and 1.5 stand in
     cuts = [k - (k + 1) * base * after / at if at and after else k / 2 for k, at, after in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
     cuts = [min(max(cut, 0.05), k - 0.05) for k, cut in enumerate(cuts, 1)]
+    return F.when(F.col("times") == 1, cuts[0]).when(F.col("times") == 2, cuts[1]).otherwise(cuts[2])
 
-    def cut(n: Column) -> Column:
-        return F.when(n == 1, cuts[0]).when(n == 2, cuts[1]).otherwise(cuts[2])
-
-    counts = counts.withColumn("context", F.shiftright("gram", BITS))
-    contexts = counts.groupBy("context").agg(F.sum("n").alias("total"), F.sum(cut(F.col("n"))).alias("held"))
-    shares = counts.join(contexts, "context").select("gram", ((F.col("n") - cut(F.col("n"))) / F.col("total")).alias("share"))
-    return shares, contexts.select("context", (F.col("held") / F.col("total")).alias("left"))
 
+def train(trusted: DataFrame) -> tuple[DataFrame, float]:
+    """The model of the column text: (gram, seen, gain, passed), and the bits of an unknown word.
 
-def train(trusted: DataFrame) -> np.ndarray:
-    """Surprise in bits of the last token of each possible window, given the ones before.
-
-    `trusted` has a column text. Without any text all tokens are equally likely.
+    seen: how often the n-gram stands in the texts. gain: the bits it saves for
+    its last word. passed: the bits that a word after it costs more for the
+    share that its known successors hold.
     """
-    counts = stored(count_windows(trusted), "window-counts")
-    orders = []
-    for order in range(ORDER, 0, -1):
-        orders.append((order, *_discounted(counts)))
-        # below the highest order a window counts once for each token seen before it
-        counts = stored(counts.groupBy(F.col("gram").bitwiseAND((1 << (BITS * (order - 1))) - 1).alias("gram")).agg(F.count(F.lit(1)).alias("n")), "window-counts")
-    likely = np.full(1, 1 / 64, np.float32)
-    for order, shares, contexts in reversed(orders):
-        left = np.ones(1 << (BITS * (order - 1)), np.float32)
-        at = contexts.toArrow()
-        left[at["context"].to_numpy()] = at["left"].to_numpy()
-        lower = np.broadcast_to(likely, 64) if order == 1 else likely
-        likely = (left.reshape(-1, len(lower) // 64, 1) * lower.reshape(1, -1, 64)).ravel()
-        at = shares.toArrow()
-        likely[at["gram"].to_numpy()] += at["share"].to_numpy().astype(np.float32)
-    np.log2(likely, out=likely)
-    return np.negative(likely, out=likely).astype(np.float16)
-
-
-def score(docs: DataFrame, model: np.ndarray) -> DataFrame:
-    """Per row of `docs` (doc_id, lang, text): doc_id, lang, n_bytes and perplexity, null for texts under four bytes."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    counts = stored(count_grams(trusted), "gram-counts")
+    unknown, lower, orders = 0.0, None, []
+    for size in range(1, ORDER + 1):
+        own = counts.where(F.col("size") == size)
+        if size < ORDER:
+            # below the highest order an n-gram counts once for each word seen before it
+            before = counts.where(F.col("size") == size + 1).groupBy(F.col("lower").alias("gram")).agg(F.count(F.lit(1)).alias("times"))
+            own = own.join(before, "gram", "left").withColumn("times", F.coalesce("times", F.lit(1)))
+        else:
+            own = own.withColumn("times", F.col("n"))
+        own = stored(own, "gram-times")
+        cut = _discount(own)
+        sums = [F.sum("times").alias("total"), F.sum(cut).alias("held")]
+        if size == 1:
+            total, held, n_words = own.agg(*sums, F.count(F.lit(1))).first()
+            rest = (held / total if total else 1.0) / (n_words + 1)
+            unknown = -float(np.log2(rest))
+            likely = own.withColumn("likely", (F.col("times") - cut) / F.lit(total or 1) + F.lit(rest))
+            gain = F.log2("likely") + F.lit(unknown)
+        else:
+            contexts = own.groupBy("context").agg(*sums).select("context", "total", (F.col("held") / F.col("total")).alias("left"))
+            contexts = stored(contexts, "gram-contexts")
+            orders[-1] = orders[-1].join(contexts.select(F.col("context").alias("gram"), (-F.log2("left")).alias("passed")), "gram", "left")
+            likely = own.join(contexts, "context").join(lower, "lower").withColumn(
+                "likely", (F.col("times") - cut) / F.col("total") + F.col("left") * F.col("lower_likely"))
+            gain = F.log2("likely") - F.log2("left") - F.log2("lower_likely")
+        likely = stored(likely.select("gram", F.col("n").alias("seen"), gain.alias("gain"), "likely"), "gram-shares")
+        lower = likely.select(F.col("gram").alias("lower"), F.col("likely").alias("lower_likely"))
+        orders.append(likely.select("gram", "seen", "gain"))
+    model = orders[-1].withColumn("passed", F.lit(0.0))
+    for order in orders[:-1]:
+        model = model.unionByName(order.withColumn("passed", F.coalesce("passed", F.lit(0.0))))
+    return model, unknown
+
+
+def text_grams(docs: DataFrame) -> DataFrame:
+    """(key, gram, n, n_followed) for each distinct n-gram of each row of `docs` (key, text); n_followed leaves out one that ends the text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
         for batch in batches:
-            for start, stop in hashing.batches_of(batch.column(2)):
-                part = batch.slice(start, stop - start)
-                data, offsets = hashing.text_bytes(part.column(2))
-                codes, bounds = windows_of(data, offsets)
-                sums = np.diff(np.append(0, np.cumsum(bits[codes], dtype=np.float64))[bounds])
-                n = np.diff(bounds)
-                values = np.exp2(sums / np.maximum(n, 1))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array(np.diff(offsets)), pa.array(values, mask=n == 0)],
-                    names=["doc_id", "lang", "n_bytes", "perplexity"])
+            keys = batch.column(0).to_numpy()
+            for start, stop in hashing.batches_of(batch.column(1)):
+                words = hashing.words_of(*hashing.text_bytes(batch.column(1)[start:stop]))
+                for size in range(1, ORDER + 1):
+                    hashes, starts = _grams(words, size)
+                    row = np.searchsorted(words.first, starts, side="right") - 1
+                    followed = starts + size < words.first[row + 1]
+                    order = np.lexsort((hashes[starts], row))
+                    grams, row = hashes[starts][order], row[order]
+                    heads = np.flatnonzero(np.append(True, (grams[1:] != grams[:-1]) | (row[1:] != row[:-1]))[: len(order)])
+                    n_followed = np.diff(np.append(0, np.cumsum(followed[order]))[np.append(heads, len(order))]).astype(np.int32)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(keys[start + row[heads]]), pa.array(grams[heads]), pa.array(np.diff(heads, append=len(order)).astype(np.int32)), pa.array(n_followed)],
+                        names=["key", "gram", "n", "n_followed"])
+
+    return docs.mapInArrow(run, "key long, gram long, n int, n_followed int")
+
+
+def score(docs: DataFrame, model: DataFrame, unknown: float) -> DataFrame:
+    """Per row of `docs` (doc_id, lang, text): doc_id, lang, n_bytes, perplexity and own_perplexity, null for texts without words.
+
+    own_perplexity is for texts that the model was trained on: n-grams that no
+    other text has brought to it count as unknown.
+    """
+    keyed = docs.select(F.col("doc_id").cast("long"), "lang", "text", F.xxhash64("doc_id", text_key()).alias("key"))
+    words = F.size(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda word: word != ""))
+    texts = keyed.select("key", "doc_id", "lang", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                         F.when(F.col("text").isNotNull(), words).otherwise(0).alias("n_words"))
+    saved = F.col("n") * F.col("gain") - F.col("n_followed") * F.col("passed")
+    # joined by shuffle at every size, as the model grows with the corpus
+    sums = text_grams(keyed.select("key", "text")).join(model.hint("merge"), "gram").groupBy("key").agg(
+        F.sum(saved).alias("saved"), F.sum(F.when(F.col("seen") > F.col("n"), saved)).alias("own_saved"))
+    copies = texts.groupBy("key").agg(F.count(F.lit(1)).alias("copies")).join(sums, "key", "left")
+
+    def perplexity(column: str) -> Column:
+        bits = F.lit(unknown) - F.coalesce(column, F.lit(0.0)) / F.col("copies") / F.col("n_words")
+        return F.when(F.col("n_words") > 0, F.pow(F.lit(2.0), bits))
 
-    return docs.select(F.col("doc_id").cast("long"), "lang", "text").mapInArrow(run, "doc_id long, lang string, n_bytes long, perplexity double")
+    return texts.join(copies, "key").select(
+        "doc_id", "lang", "n_bytes", perplexity("saved").alias("perplexity"), perplexity("own_saved").alias("own_perplexity"))
 
 
 def classify_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.99, slack: float = 1.5) -> DataFrame:
     """Per row of `docs` (doc_id, lang, text): its perplexity, its language's limit, and kept.
 
-    The model is trained on the texts whose doc_id is in `trusted_ids`. A
-    language's limit is the given quantile of its trusted texts' perplexities
-    times `slack`; one without trusted texts, or null, has the limit over all.
-    Texts under four bytes have no perplexity and are not kept. If nothing is
-    trusted there are no limits, and all other texts are kept.
+    The model is trained on the texts whose doc_id is in `trusted_ids`; each of
+    these is scored without the n-grams that it alone has brought. A language's
+    limit is the given quantile of its trusted texts' perplexities times
+    `slack`; one without trusted texts, or null, has the limit over all. Texts
+    without words have no perplexity and are not kept. If nothing is trusted
+    there are no limits, and all other texts are kept.
     """
     ids = trusted_ids.select("doc_id").distinct()
     # joined by shuffle at every size, as the trusted ids grow with the corpus
-    model = train(docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left_semi"))
-    scored = stored(score(docs, model), "perplexities")
-    trusted = scored.join(ids, "doc_id", "left_semi").where("perplexity is not null")
+    model, unknown = train(docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left_semi"))
+    marked = stored(score(docs, model, unknown), "perplexities").join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    scored = marked.withColumn("perplexity", F.when(F.col("trusted"), F.col("own_perplexity")).otherwise(F.col("perplexity")))
+    trusted = scored.where("trusted and perplexity is not null")
     at = F.percentile_approx("perplexity", F.lit(quantile), F.lit(100_000)) * slack
     limits = trusted.where("lang is not null").groupBy("lang").agg(at.alias("own_limit"))
     overall = trusted.agg(at.alias("any_limit"))
