@@ -177,6 +177,13 @@ def test_perplexity_tells_held_out_junk(spark):
     assert [i for i, keep in sorted(kept.items()) if keep] == [*range(60), 91]
 
 
+def test_toxic_texts_are_not_trusted(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(1, "en", "a b")], "doc_id long, lang string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, 1, 0), (2, 1, 1), (3, 0, 0), (4, 1, None)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(perplexity, "classify_quality", lambda docs, trusted: trusted)
+    assert sorted(r.doc_id for r in jobs.judge_quality(spark, str(tmp_path)).collect()) == [1, 4]
+
+
 def test_the_model_shares_out_all_likelihood(spark):
     pick = random.Random(6)
     texts = [" ".join(pick.choices("abcde", k=pick.randint(1, 12))) for _ in range(30)]

@@ -1,8 +1,8 @@
 """Jobs over a folder of tables: each applies one operator to a whole table and returns its report.
 
 `documents` has doc_id, text, lang and source; `pages` has page_id, url and
-html; `labels` has doc_id and quality (1: trusted); `benchmark` has item_id and
-text.
+html; `labels` has doc_id, quality and toxic (trusted: quality 1, toxic not 1);
+`benchmark` has item_id and text.
 """
 
 from __future__ import annotations
@@ -67,8 +67,8 @@ def cut_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Perplexity of every document under a model of the trusted ones, and whether it is good enough."""
-    trusted = read_documents(spark, folder, "labels").where("quality = 1")
+    """Perplexity of every document under a model of the trusted ones, none of them toxic, and whether it is good enough."""
+    trusted = read_documents(spark, folder, "labels").where("quality = 1 and coalesce(toxic, 0) != 1")
     return perplexity.classify_quality(read_documents(spark, folder), trusted)
 
 
