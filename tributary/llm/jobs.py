@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import byte_bpe, decontaminate, license_scan, line_rules, near_duplicates, perplexity, suffix_dedup, url_rules, warc, window_dedup
+from tributary.llm import byte_bpe, decontaminate, license_scan, line_rules, near_duplicates, perplexity, sharding, suffix_dedup, url_rules, warc, window_dedup
 from tributary.llm.tables import read_documents
 from tributary.session import scratch_path
 
@@ -89,6 +89,14 @@ def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), "n_spans")
 
 
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and slot of every document in a reproducible shuffle over 16 shards that differ by one row at most."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_documents(spark, folder).select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    sharded = sharding.assign_shards(docs, ["doc_id", "size", "text_crc32"])
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
 def tokenizer_ranks(folder: str | None = None) -> bytes:
     """The rank file in `folder`, by default that which TOKENIZER_DIR names."""
     return byte_bpe.read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS))
