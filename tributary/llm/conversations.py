@@ -83,11 +83,13 @@ def _search(rows: str, least: list[int], start: int, stop: int) -> tuple[str, in
 @lru_cache(maxsize=1 << 15)
 def cheapest_edits(rows: str) -> tuple[int, str]:
     """The cost and the letters of the cheapest edits of a conversation; of equally cheap ones, the first in ASCII order."""
-    least = np.cumsum([0, *(_LEAST[row] for row in reversed(rows))])[::-1].repeat(4).tolist()
-    for state, closing in enumerate(_CLOSING):
-        least[4 * len(rows) + state] = INSERT_COST * len(closing)
+    least = [0] * 4 * len(rows) + [INSERT_COST * len(closing) for closing in _CLOSING]
     borders = [*range(0, len(rows), STRETCH), len(rows)]
     for start, stop in zip(borders[-2::-1], borders[:0:-1], strict=True):
+        floor = min(least[4 * stop : 4 * stop + 4])
+        for at in range(stop - 1, start - 1, -1):
+            floor += _LEAST[rows[at]]
+            least[4 * at : 4 * at + 4] = [floor] * 4
         for state in range(4 if start else 1):
             while _search(rows, least, 4 * start + state, stop) is None:
                 pass
