@@ -351,20 +351,23 @@ def _facet_entries() -> Column:
     )
 
 
-def latest_facets(parsed: DataFrame) -> DataFrame:
-    """Latest version of each facet per entity, replaced whole."""
+def event_facets(parsed: DataFrame) -> DataFrame:
+    """Every facet that an event gives an entity, with the event's time, rank, message and run, and the facet's place in the event."""
     t = F.col("ev.eventType")
     rank = F.when(t == "START", 0).when(t.isin(TERMINAL_TYPES), 1).otherwise(2)
+    facets = F.transform(_facet_entries(), lambda facet, place: facet.withField("place", place))
     events = distinct_events(
-        parsed,
-        {"event_ts": event_ts(), "run_id": F.col("ev.run.runId"), "rank": rank,
-         "facets": _facet_entries()},
-        require_time=True,
-    )
-    rows = events.select("event_ts", "rank", "msg_id", "run_id", F.inline("facets")).where(
-        F.col("payload").isNotNull())
+        parsed, {"event_ts": event_ts(), "run_id": F.col("ev.run.runId"), "rank": rank, "facets": facets}, require_time=True)
+    return events.select("event_ts", "rank", "msg_id", "run_id", F.inline("facets")).where(F.col("payload").isNotNull())
+
+
+def latest_facets(parsed: DataFrame, as_of: Column | None = None) -> DataFrame:
+    """Latest version of each facet per entity, replaced whole; with ``as_of``, of the events up to that time."""
+    rows = event_facets(parsed)
+    if as_of is not None:
+        rows = rows.where(F.col("event_ts") <= as_of)
     latest = rows.groupBy("entity_type", "entity_key", "facet_name").agg(
-        F.max(F.struct("event_ts", "rank", "msg_id", "payload", "run_id")).alias("m"))
+        F.max(F.struct("event_ts", "rank", "msg_id", "place", "payload", "run_id")).alias("m"))
     return latest.select(
         "entity_type", "entity_key", "facet_name",
         F.col("m.payload").alias("payload"), F.col("m.run_id").alias("run_id"),

@@ -339,3 +339,29 @@ def lineage_components(parsed: DataFrame) -> DataFrame:
         label.join(nodes, "node").join(sizes, "label")
         .select("node", "kind", F.col("label").alias("component"), "component_size")
     )
+
+
+def failure_causes(parsed: DataFrame) -> DataFrame:
+    """For each job whose latest run failed, the jobs upstream of it whose latest run failed too.
+
+    One job feeds another if any of its runs wrote what any run of the other
+    read. depth is the fewest steps between them; a cause that no other failing
+    job feeds is a root. The walk goes from job to dataset to job, so a dataset
+    with many writers and readers makes no row for each pair of them.
+    """
+    runs, io = run_io_with_state(parsed)
+    job = F.struct(F.lit("job").alias("kind"), F.col("job_namespace").alias("namespace"), F.col("job_name").alias("name"))
+    dataset = F.struct(F.lit("dataset").alias("kind"), "namespace", "name")
+    used = io.join(runs.select("run_id", job.alias("job")), "run_id").select("direction", "job", dataset.alias("dataset"))
+    upstream = _cut(used.select(
+        F.when(F.col("direction") == "input", F.col("job")).otherwise(F.col("dataset")).alias("src"),
+        F.when(F.col("direction") == "input", F.col("dataset")).otherwise(F.col("job")).alias("dst")).distinct())
+    latest = runs.where("started_at is not null").groupBy(job.alias("job")).agg(F.max(F.struct("started_at", "run_id", "state")).alias("last"))
+    failing = _cut(latest.where("last.state = 'FAIL'").select("job", F.col("last.run_id").alias("run_id")))
+    walked = reach(upstream, failing.select(F.col("job").alias("key"), F.col("job").alias("node"))).rows
+    pairs = _cut(walked.where(F.col("key") != F.col("node")).join(failing.withColumnRenamed("job", "node"), "node"))
+    fed = pairs.select(F.col("key").alias("node"), F.lit(True).alias("fed")).distinct()
+    return pairs.join(fed, "node", "left").select(
+        F.col("key.namespace").alias("job_namespace"), F.col("key.name").alias("job_name"),
+        F.col("node.namespace").alias("cause_namespace"), F.col("node.name").alias("cause_name"),
+        (F.col("depth") / 2).cast("int").alias("depth"), F.col("run_id").alias("cause_run_id"), F.col("fed").isNull().alias("is_root"))

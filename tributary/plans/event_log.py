@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators import events as ev_ops
-from tributary.operators import graph
+from tributary.operators import graph, history
 from tributary.sources.lineage import parse_messages
 from tributary.sources.tables import read_table
 
@@ -244,3 +244,38 @@ def reconcile_events(spark: SparkSession, folder: str, topic: str | None = None)
 def run_sla_misses(spark: SparkSession, folder: str) -> DataFrame:
     """Runs finishing (or still open) after their nominal end time."""
     return ev_ops.run_sla_misses(messages(spark, folder, CORE + ["run.facets"]))
+
+
+def facet_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value that each facet has had, and from when to when it held."""
+    return history.facet_history(messages(spark, folder))
+
+
+def dataset_owners(spark: SparkSession, folder: str) -> DataFrame:
+    """The jobs that were each dataset's last writer, one after the other."""
+    return history.dataset_owners(messages(spark, folder, CORE + DATASETS))
+
+
+def dataset_volumes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and bytes of every write, and the rows relative to the writes before."""
+    return history.dataset_volumes(messages(spark, folder, CORE + DATASETS + ["outputs.outputFacets"]))
+
+
+def job_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each job's stretches of failed runs."""
+    return history.job_outages(messages(spark, folder, CORE))
+
+
+def dataset_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Who still reads each written dataset."""
+    return history.dataset_usage(messages(spark, folder, CORE + DATASETS))
+
+
+def bad_data_readers(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs that started on data whose latest quality check had failed."""
+    return history.bad_data_readers(messages(spark, folder, CORE + DATASETS + ["inputs.facets", "inputs.inputFacets"]))
+
+
+def failure_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Failing jobs upstream of each failing job."""
+    return graph.failure_causes(messages(spark, folder, CORE + DATASETS))

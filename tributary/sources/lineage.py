@@ -97,6 +97,9 @@ def parse_messages(msgs: DataFrame, payload_col: str = "payload", fields: list[s
         if _holds(schema, path.split(".")):
             kind = F.schema_of_variant(F.try_variant_get("_json", f"$[0].{path}", "variant"))
             ev = ev.withField(path, F.when(kind == "STRING", F.col(f"ev.{path}")))
+    for name in ("inputs", "outputs"):
+        if name in schema.names:
+            ev = ev.withField(name, F.coalesce(F.col(f"ev.{name}"), _mixed_list(name, schema[name].dataType.elementType)))
     return (
         msgs.select("*", F.inline(F.array(parsed)))
         .select(*msgs.columns, ev.alias("ev"), "payload_key",
@@ -104,6 +107,12 @@ def parse_messages(msgs: DataFrame, payload_col: str = "payload", fields: list[s
     )
 
 
+def _mixed_list(name: str, entry: T.StructType) -> Column:
+    """A list that also holds values other than objects, which the typed parse gives up; such values become null."""
+    entries = F.try_variant_get("_json", f"$[0].{name}", "array<variant>")
+    return F.transform(entries, lambda v: F.when(F.schema_of_variant(v).startswith("OBJECT"), F.from_json(F.to_json(v), entry)))
+
+
 def _holds(schema: T.DataType, path: list[str]) -> bool:
     return not path or (isinstance(schema, T.StructType) and path[0] in schema.names and _holds(schema[path[0]].dataType, path[1:]))
 
