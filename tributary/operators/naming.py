@@ -53,23 +53,27 @@ def identify_paths(refs: DataFrame, location_col: str = "raw") -> DataFrame:
     return refs.select("ref_id", ns.alias("namespace"), name.alias("name"))
 
 
-# user:password@ before a host: the password ends at the '@' that only a host follows;
-# digits after the colon are a port, not a password
-_JDBC_USER_INFO = r"(?<=[/,])[^/:@,;?&\s]+:(?!\d+(?:[/,;?]|$))[^?\s]*?@(?=[^@/,]*(?:[,/?;]|$))"
-_JDBC_LOGIN = r"(?:user|username|password)="
-# a parameter's value may hold a comma, unless another parameter follows it
-_JDBC_PARAMETER = r"(?i)(?<=[?;&,:])" + _JDBC_LOGIN + r"(?:(?!,\s*[\w.]+=)[^;&])*[;&,]?"
+# Digits after a colon are a port, unless an '@' shows that they begin a password.
+_PORT = r"\d+(?:$|;|,(?![^:@/?;]*@)|\?(?![^=@]*@)|/(?![^@?;=]*@))"
+# A password ends at the '@' that only a host follows.
+_PASSWORD = r"\S*?@(?=[^@/,]*(?:[,/?;]|$))"
+_JDBC_USER_INFO = rf"(?<=[/,])[^/:@,;?&\s\[]+:(?!{_PORT}){_PASSWORD}"
+_JDBC_LOGIN = r"(?i)(?:user|username|password)="
+# A value in braces ends with them; any other may hold a comma, unless another parameter follows it.
+_VALUE = r"(?:\{{(?:[^}}]|\}}\}})*\}}|(?:(?!,\s*[\w.]+=)[^{ends}])*)"
+_IN_PARENTHESES, _AFTER_SIGN = _VALUE.format(ends=")"), _VALUE.format(ends=";&")
 
 
 def clean_jdbc_url(url: Column) -> Column:
     """A JDBC URL without 'jdbc:' and without any credentials."""
     u = F.regexp_replace(url, r"^jdbc:", "")
-    u = F.regexp_replace(u, r"[^/:@;?&,\s]+/[^/;?&\s]+@", "@")
-    u = F.regexp_replace(u, _JDBC_USER_INFO, "")
-    # in parentheses: a parameter alone, or among others
-    u = F.regexp_replace(u, rf"(?i)\({_JDBC_LOGIN}[^)]*\)(?=\(|\)|$)", "")
-    u = F.regexp_replace(u, rf"(?i)(?<=[(,]){_JDBC_LOGIN}[^,)]*,?(?=[^()]*\))", "")
-    return F.regexp_replace(u, _JDBC_PARAMETER, "")
+    # in parentheses: a parameter alone, the last of several, or one before others
+    u = F.regexp_replace(u, rf"\({_JDBC_LOGIN}{_IN_PARENTHESES}\)", "")
+    u = F.regexp_replace(u, rf"(?:,\s*{_JDBC_LOGIN}{_IN_PARENTHESES})+(?=\))", "")
+    u = F.regexp_replace(u, rf"(?<=[(,]){_JDBC_LOGIN}{_IN_PARENTHESES},(?=[^()]*\))", "")
+    u = F.regexp_replace(u, rf"(?<=[?;&,:]){_JDBC_LOGIN}{_AFTER_SIGN}[;&,]?", "")
+    u = F.regexp_replace(u, rf"(?<=:)(?!\d+/)[^/:@;?&,\s]+/{_PASSWORD}", "@")
+    return F.regexp_replace(u, _JDBC_USER_INFO, "")
 
 
 def identify_jdbc(refs: DataFrame) -> DataFrame:
@@ -83,9 +87,10 @@ def identify_jdbc(refs: DataFrame) -> DataFrame:
 
 
 # scheme, user info, host, port, path, query, fragment; a password may hold any sign,
-# and ends at the first '@' that only a host follows
+# and ends at the first '@' that only a host follows; digits before a '/' are a port,
+# unless an '@' with a host and a path follows
 URI_PATTERN = (
-    r"^([^:/?#]+)://(?:([^/?#]*|[^/:?#@]*:(?!\d*(?:[/?#]|$)).*?)@(?=[^@/?#]*(?:[/?#]|$)))?"
+    r"^([^:/?#]+)://(?:([^/?#]*|[^/:?#@]*:(?!\d*(?:$|[?#](?![^=@]*@)|/(?![^@?#]*@[^@/?#]*/))).*?)@(?=[^@/?#]*(?:[/?#]|$)))?"
     r"(\[[^\]]*\]|[^/:?#]*)(?::(\d*))?([^?#]*)(?:\?([^#]*))?(?:#(.*))?$"
 )
 # query keys that hold secrets, and the snowflake keys that are kept
