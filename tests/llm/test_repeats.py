@@ -57,6 +57,40 @@ def test_repeated_bytes(spark):
     assert sum(x[2] for x in expected) > 10_000
 
 
+def spans_by_brute_force(rows, size):
+    """How many stretches of each text are covered by strings that an earlier one holds."""
+    first, out = {}, []
+    for i, text in sorted(rows, key=lambda row: row[0]):
+        gone = [False] * len(text)
+        for at in range(len(text) - size + 1):
+            if first.setdefault(text[at : at + size], i) < i:
+                gone[at : at + size] = [True] * size
+        out.append((i, sum(gone), sum(now and not before for now, before in zip(gone, [False, *gone], strict=False))))
+    return out
+
+
+def ruled(seed, n):
+    """Texts with lines of one or two signs, as under headings and in tables."""
+    pick = random.Random(seed)
+    words = ["alpha", "beta", "gamma", "delta"]
+    return ["".join(pick.choice([pick.choice("=-*") * pick.randint(40, 300), "-+" * pick.randint(30, 80), " ".join(pick.choices(words, k=pick.randint(1, 12)))]) + "\n"
+                    for _ in range(4)) for _ in range(n)]
+
+
+def test_ruled_lines(spark):
+    rows = list(enumerate(ruled(6, 150)))
+    got = sorted((r.doc_id, r.n_removed, r.n_spans) for r in suffix_dedup.remove_repeated_bytes(table(spark, rows)).collect())
+    assert got == spans_by_brute_force(rows, 50)
+
+
+def test_a_common_line_fills_no_single_bucket(spark):
+    pick = random.Random(7)
+    texts = [" ".join(str(pick.random()) for _ in range(8)) + "\n" + "=" * 300 for _ in range(20_000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("doc_id", "0L text_key", "text").repartition(8)
+    held = suffix_dedup.packed_runs(docs, 50, 50).selectExpr("bucket", "length(starts) + length(contents) n").groupBy("bucket").sum("n").toPandas()["sum(n)"]
+    assert len(held) == 50 and held.max() < held.sum() / 5
+
+
 def test_repeated_bytes_of_a_text_longer_than_a_part(spark):
     pick = random.Random(2)
     long = "".join(pick.choices("abcdefgh", k=3 * suffix_dedup.PART_BYTES))

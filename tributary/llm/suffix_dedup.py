@@ -38,6 +38,8 @@ STEP = 8
 #: Text per task, in bytes, when runs are compared.
 TASK_BYTES = 8 << 20
 PART_BYTES = 1 << 20
+#: Equal windows that one run may hold, so that their number fits in 16 bits.
+_LONGEST_RULE = 1 << 15
 _LAST = 2**63 - 1
 
 
@@ -67,12 +69,17 @@ def _runs(data: np.ndarray, offsets: np.ndarray, size: int):
     if not len(starts):
         return None
     anchors, at = (x[starts] for x in _anchors(data, size))
-    new = np.append(True, (at[1:] != at[:-1]) | (starts[1:] != starts[:-1] + 1))
+    windows = hashing.window_hashes(hashing.BYTE_CODES[data], size)[starts]
+    beside = starts[1:] == starts[:-1] + 1
+    # equal windows side by side, as in a ruled line, make one run, however many they are
+    alike = np.append(False, beside & (windows[1:] == windows[:-1]))
+    ruled = alike | np.append(alike[1:], False)
+    new = np.append(True, (at[1:] != at[:-1]) | ~beside | (ruled[1:] != ruled[:-1]))
+    new = np.where(alike, starts % _LONGEST_RULE == 0, new)
     heads = np.flatnonzero(new)
     n = np.diff(heads, append=len(starts))
     # a run's content is its bytes, from its first window's start to its last one's end, seen from the anchor
-    windows = hashing.window_hashes(hashing.BYTE_CODES[data], size)[starts]
-    content = np.add.reduceat(hashing.mix(windows + (at - starts).astype(np.uint64)), heads)
+    content = np.add.reduceat(np.where(alike & ~new, np.uint64(0), hashing.mix(windows + (at - starts).astype(np.uint64))), heads)
     return anchors[heads], content, starts[heads], n
 
 
@@ -100,7 +107,8 @@ def packed_runs(docs: DataFrame, size: int, buckets: int) -> DataFrame:
     """The runs of all texts, dealt to buckets by anchor; a row holds those of some documents as packed arrays.
 
     Of equal runs within one part only that with the smallest doc_id needs
-    comparing: the others go to bucket -1 - k, as repeats without a hash.
+    comparing. The others are known repeats: they go without a hash, to a bucket
+    that does not depend on their anchor, so common lines fill no single one.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +123,7 @@ def packed_runs(docs: DataFrame, size: int, buckets: int) -> DataFrame:
                 ids_of, keys_of = ids[row + first_row], keys[row + first_row]
                 later = ids_of > _earliest(contents, ids_of)[0]
                 bucket = (anchors % np.uint64(buckets)).astype(np.int64)
-                bucket[later] = -1 - bucket[later]
+                bucket[later] = -1 - int(ids[first_row]) % buckets
                 order = np.argsort(bucket, kind="stable")
                 cuts = np.flatnonzero(np.diff(bucket[order])) + 1
                 columns = (
