@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tributary.operators.components import connected_components
 from tributary.operators.events import fold_run_rows, run_datasets, run_event_rows
 from tributary.session import checkpoint_root
 
@@ -291,9 +292,7 @@ def run_hierarchy(parsed: DataFrame) -> DataFrame:
 def lineage_components(parsed: DataFrame) -> DataFrame:
     """Connected islands of datasets and jobs, ignoring edge direction.
 
-    Every node takes the smallest label among its neighbours, then labels
-    are short-cut through the label table (pointer jumping), until no
-    label changes.  The component name is its smallest node text.
+    The component name is its smallest node text.
     """
     ok = parsed.where("is_object")
     job = F.concat(F.lit("job:"), F.col("ev.job.namespace"), F.lit("/"), F.col("ev.job.name"))
@@ -317,23 +316,9 @@ def lineage_components(parsed: DataFrame) -> DataFrame:
         .distinct()
     )
     nodes = _cut(nodes)
-    und = links.select(F.col("job").alias("a"), F.col("dataset").alias("b")).union(
-        links.select(F.col("dataset").alias("a"), F.col("job").alias("b")))
-    und = _cut(und)
-    label = nodes.select("node", F.col("node").alias("label"))
+    found = connected_components(links.select(F.col("job").alias("a"), F.col("dataset").alias("b")))
+    label = nodes.select("node").join(found, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
     label = _cut(label)
-    while True:
-        neigh = und.join(label, und["b"] == label["node"]).select(F.col("a").alias("node"), "label")
-        best = neigh.unionByName(label).groupBy("node").agg(F.min("label").alias("label"))
-        # short-cut: a node's label points at another node; take that node's label
-        hop = best.alias("x").join(best.alias("y"), F.col("x.label") == F.col("y.node"), "left").select(
-            F.col("x.node").alias("node"),
-            F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label"))
-        hop = _cut(hop)
-        changed = hop.alias("n").join(label.alias("o"), "node").where(F.col("n.label") != F.col("o.label"))
-        label = hop
-        if changed.isEmpty():
-            break
     sizes = label.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return (
         label.join(nodes, "node").join(sizes, "label")

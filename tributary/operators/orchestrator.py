@@ -178,3 +178,18 @@ def pipeline_and_step_events(log: DataFrame) -> DataFrame:
         F.when(is_step, F.col("run_id")).alias("parent_run_id"),
         F.when(is_step, step_run_id()).alias("step_run_id"),
     )
+
+
+LOG_PRODUCER = "https://github.example/tributary/orchestrator"
+
+
+def build_log_events(log: DataFrame) -> DataFrame:
+    """Complete JSON run events of pipeline runs and their steps, steps naming their pipeline run as parent."""
+    from tributary.operators import emit
+
+    parent = emit.parent_facet(F.col("parent_run_id"), F.col("job_namespace"), F.regexp_replace("job_name", r"\.[^.]*$", ""))
+    rows = pipeline_and_step_events(log).select(
+        "storage_id", "event_type", "event_ts", F.coalesce("step_run_id", "run_id").alias("run_id"), "job_namespace", "job_name",
+        emit.facets(parent=F.when(F.col("parent_run_id").isNotNull(), parent)).alias("run_facets"), emit.facets().alias("job_facets"),
+        F.array().cast(emit.INPUT_T).alias("inputs"), F.array().cast(emit.OUTPUT_T).alias("outputs"))
+    return emit.build_events(rows, LOG_PRODUCER)

@@ -3,10 +3,12 @@ with schemas, the SQL, and the warehouse query id when there is one."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.operators.catalog import collect_schemas
+from tributary.functions.ids import uuid_from
+from tributary.operators import emit
 from tributary.operators.naming import identify_warehouses
 from tributary.operators.sqltables import query_log_tables
 
@@ -37,3 +39,27 @@ def query_log_lineage(queries: DataFrame, columns: DataFrame, connections: DataF
         F.col("sql").alias("sql"),
         F.when(F.size("query_ids") == 1, F.col("query_ids")[0]).alias("external_query_id"),
     ).distinct()
+
+
+QUERY_PRODUCER = "https://github.example/tributary/queries"
+
+
+def query_log_events(queries: DataFrame, columns: DataFrame, connections: DataFrame) -> DataFrame:
+    """One complete JSON run event per logged query that reads or writes a catalogued table.
+
+    The event is COMPLETE, or FAIL for a query with an error; the job is the
+    client's tag. Tables of connections without a naming rule are left out.
+    """
+    tables = query_log_lineage(queries, columns, connections).where("namespace is not null")
+
+    def side(direction: str, extra: str) -> Column:
+        facets = emit.facets(dataSource=emit.datasource_facet(F.col("namespace")), schema=emit.schema_facet(F.col("fields")))
+        dataset = F.struct("namespace", "name", facets.alias("facets"), emit.facets().alias(extra))
+        return F.collect_list(F.when(F.col("direction") == direction, dataset))
+
+    touched = tables.groupBy("query_id").agg(side("input", "input_facets").alias("inputs"), side("output", "output_facets").alias("outputs"))
+    rows = touched.join(queries.dropDuplicates(["query_id"]), "query_id").select(
+        "query_id", F.when(F.col("error_message").isNull(), "COMPLETE").otherwise("FAIL").alias("event_type"), F.col("submitted_at").alias("event_ts"),
+        uuid_from(F.col("query_id")).alias("run_id"), F.lit("queries").alias("job_namespace"), F.col("client_tag").alias("job_name"),
+        emit.facets().alias("run_facets"), emit.facets(sql=emit.facet_json(query=F.col("sql"))).alias("job_facets"), "inputs", "outputs")
+    return emit.build_events(rows, QUERY_PRODUCER)

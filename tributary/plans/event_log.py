@@ -220,18 +220,9 @@ def reconcile_events(spark: SparkSession, folder: str, topic: str | None = None)
     """Events rebuilt from the orchestrator log against the events that
     collectors sent (to one topic, or to any), paired by job and type; every
     mismatching path."""
-    from tributary.operators import emit, orchestrator, reconcile
-
-    log = read_table(spark, folder, "dagster_log")
-    rows = orchestrator.pipeline_and_step_events(log).select(
-        "storage_id", "event_type", "event_ts", F.coalesce("step_run_id", "run_id").alias("run_id"),
-        "job_namespace", "job_name",
-        emit.facets(parent=F.when(F.col("parent_run_id").isNotNull(), emit.parent_facet(
-            F.col("parent_run_id"), F.col("job_namespace"), F.regexp_replace("job_name", r"\.[^.]*$", ""))))
-        .alias("run_facets"),
-        emit.facets().alias("job_facets"), F.array().cast(emit.INPUT_T).alias("inputs"),
-        F.array().cast(emit.OUTPUT_T).alias("outputs"))
-    expected = emit.build_events(rows, "https://github.example/tributary/orchestrator").select(
+    from tributary.operators import orchestrator, reconcile
+
+    expected = orchestrator.build_log_events(read_table(spark, folder, "dagster_log")).select(
         F.col("storage_id").alias("event_key"), "payload")
     msgs = read_table(spark, folder, "lineage_msgs")
     if topic is not None:
