@@ -9,6 +9,10 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+WEEK_MS = 7 * 24 * 3600 * 1000
 
 
 def batch_path(root: str, table: str, batch_id: int) -> str:
@@ -32,3 +36,16 @@ def read_batches(spark: SparkSession, root: str, table: str, schema: str,
     if before is not None:
         df = df.where(F.col("batch") < F.lit(before))
     return df
+
+
+def start_query(spark: SparkSession, writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
+    """Start a query whose state expires by the clock; with ``available_now`` it ends once all data is read."""
+    if not available_now:
+        return writer.start()
+    # with such timeouts, batches without data would follow each other for ever
+    before = spark.conf.get(_EMPTY_BATCHES)
+    spark.conf.set(_EMPTY_BATCHES, "false")
+    try:
+        return writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(_EMPTY_BATCHES, before)
