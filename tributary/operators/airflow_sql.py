@@ -44,9 +44,10 @@ def sql_task_tables(tasks: DataFrame, connections: DataFrame, columns: DataFrame
     return rows.join(schemas, "name", "left")
 
 
-def sql_task_events(tasks: DataFrame, connections: DataFrame, columns: DataFrame) -> DataFrame:
+def sql_task_events(tasks: DataFrame, connections: DataFrame, columns: DataFrame, all_tasks: bool = False) -> DataFrame:
     """START, COMPLETE and FAIL events of SQL tasks with the tables they
-    read and write (schemas on outputs only, when catalogued)."""
+    read and write (schemas on outputs only, when catalogued); with
+    ``all_tasks``, those of other tasks too."""
     tables = sql_task_tables(tasks, connections, columns)
     io = tables.groupBy("dag_id", "task_id", "dag_run_id").agg(
         F.sort_array(F.collect_set(F.when(F.col("direction") == "input", F.struct(
@@ -54,14 +55,14 @@ def sql_task_events(tasks: DataFrame, connections: DataFrame, columns: DataFrame
         F.sort_array(F.collect_set(F.when(F.col("direction") == "output", F.struct(
             "namespace", "name", "fields")))).alias("outs"))
     sql_meta = task_metadata(tasks).where(F.col("extractor").isin(SQL_EXTRACTORS)).select("dag_id", "task_id", "dag_run_id")
-    ev = task_events(tasks.join(sql_meta, ["dag_id", "task_id", "dag_run_id"], "left_semi"))
+    ev = task_events(tasks if all_tasks else tasks.join(sql_meta, ["dag_id", "task_id", "dag_run_id"], "left_semi"))
     return ev.join(io, ["dag_id", "task_id", "dag_run_id"], "left")
 
 
-def build_task_events(tasks: DataFrame, connections: DataFrame, columns: DataFrame) -> DataFrame:
-    """Complete JSON run events of SQL tasks, with parent, nominal time,
-    documentation, SQL, source location, data-source and schema facets."""
-    ev = sql_task_events(tasks, connections, columns)
+def build_task_events(tasks: DataFrame, connections: DataFrame, columns: DataFrame, all_tasks: bool = False) -> DataFrame:
+    """Complete JSON run events of SQL tasks, or of all, with parent, nominal time,
+    documentation, SQL, source location (and its version), data-source and schema facets."""
+    ev = sql_task_events(tasks, connections, columns, all_tasks)
     extra = tasks.select(
         "dag_id", "task_id", "dag_run_id", "sql", "dag_description", "schedule_interval", "execution_date",
         "repo_remote", "repo_commit", "dag_fileloc").dropDuplicates(["dag_id", "task_id", "dag_run_id"])
@@ -80,7 +81,7 @@ def build_task_events(tasks: DataFrame, connections: DataFrame, columns: DataFra
         emit.facets(
             sql=emit.facet_json(query=F.col("sql")),
             documentation=emit.facet_json(description=F.col("dag_description")),
-            sourceCodeLocation=F.when(source_url.isNotNull(), emit.facet_json(type=F.lit("git"), url=source_url)),
+            sourceCodeLocation=F.when(source_url.isNotNull(), emit.facet_json(type=F.lit("git"), url=source_url, version=F.col("repo_commit"))),
         ).alias("job_facets"),
         F.transform(F.coalesce("ins", F.array()), lambda d: F.struct(
             d["namespace"].alias("namespace"), d["name"].alias("name"),

@@ -8,7 +8,7 @@ UDF; everything else stays in the JVM.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -112,3 +112,14 @@ def with_facets(parsed: DataFrame, facet_name: str, facet_value: Column,
     if when is not None:
         out = F.when(when, out).otherwise(F.col("payload"))
     return d.select("msg_id", out.alias("payload"))
+
+
+def add_to_events_table(events: DataFrame, path: str, tool: str) -> None:
+    """Write a tool's complete run events (column payload) to its folder of the events table, which must not exist yet."""
+    events.select("payload").write.parquet(f"{path.rstrip('/')}/tool={tool}")
+
+
+def events_table(spark: SparkSession, path: str) -> DataFrame:
+    """The events of all tools, as messages: msg_id, payload and tool."""
+    stored = spark.read.schema("payload string, tool string").parquet(path)
+    return stored.select(F.xxhash64("tool", "payload").alias("msg_id"), "payload", "tool")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.operators import orchestrator
+from tributary.operators import airflow_sql, export, orchestrator
+from tributary.session import scratch_path
 from tributary.sources.tables import read_table
 
 
@@ -18,9 +19,12 @@ def nominal_windows(spark: SparkSession, folder: str) -> DataFrame:
     return orchestrator.nominal_windows(read_table(spark, folder, "airflow_tasks"))
 
 
-def task_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Run events of task instances."""
-    return orchestrator.task_events(read_table(spark, folder, "airflow_tasks"))
+def task_events(spark: SparkSession, folder: str, events: str | None = None) -> DataFrame:
+    """Run events of task instances; complete with their facets, they go to the events table at `events` (by default a new one)."""
+    tasks = read_table(spark, folder, "airflow_tasks")
+    complete = airflow_sql.build_task_events(tasks, read_table(spark, folder, "connections"), read_table(spark, folder, "catalog_columns"), all_tasks=True)
+    export.add_to_events_table(complete, events or scratch_path(spark, "events"), "tasks")
+    return orchestrator.task_events(tasks)
 
 
 def orchestrator_run_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,15 +37,15 @@ def step_events(spark: SparkSession, folder: str) -> DataFrame:
     return orchestrator.step_events(read_table(spark, folder, "dagster_log"))
 
 
-def dagster_log_to_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Pipeline and step events of the whole orchestrator log."""
-    return orchestrator.pipeline_and_step_events(read_table(spark, folder, "dagster_log")).drop("step_run_id")
+def dagster_log_to_events(spark: SparkSession, folder: str, events: str | None = None) -> DataFrame:
+    """Pipeline and step events of the whole orchestrator log; complete, they go to the events table at `events` (by default a new one)."""
+    log = read_table(spark, folder, "dagster_log")
+    export.add_to_events_table(orchestrator.build_log_events(log), events or scratch_path(spark, "events"), "pipelines")
+    return orchestrator.pipeline_and_step_events(log).drop("step_run_id")
 
 
 def airflow_sql_tasks_to_events(spark: SparkSession, folder: str) -> DataFrame:
     """SQL task events with the tables they read and write."""
-    from tributary.operators import airflow_sql
-
     ev = airflow_sql.sql_task_events(read_table(spark, folder, "airflow_tasks"),
                                      read_table(spark, folder, "connections"),
                                      read_table(spark, folder, "catalog_columns"))
@@ -57,8 +61,6 @@ def airflow_sql_tasks_to_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_events(spark: SparkSession, folder: str) -> DataFrame:
     """Complete JSON run events of SQL tasks."""
-    from tributary.operators import airflow_sql
-
     return airflow_sql.build_task_events(read_table(spark, folder, "airflow_tasks"),
                                          read_table(spark, folder, "connections"),
                                          read_table(spark, folder, "catalog_columns"))

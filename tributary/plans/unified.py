@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tributary.operators import airflow_sql, dbt, identity, orchestrator, query_lineage, sparklog, validation_events, warehouse
+from tributary.operators import airflow_sql, dbt, export, identity, orchestrator, query_lineage, sparklog, validation_events, warehouse
 from tributary.session import scratch_path
 from tributary.sources.lineage import parse_messages
 from tributary.sources.tables import read_table
 
 
-def tool_events(spark: SparkSession, folder: str) -> DataFrame:
-    """(tool, payload): the complete run events of every tool, received ones included."""
+def write_tool_events(spark: SparkSession, folder: str, path: str) -> None:
+    """Write the complete run events of every tool, received ones included, to the events table at `path`."""
     def table(name: str) -> DataFrame:
         return read_table(spark, folder, name)
 
@@ -23,26 +20,22 @@ def tool_events(spark: SparkSession, folder: str) -> DataFrame:
         "collectors": table("lineage_msgs"),
         "spark": sparklog.spark_log_events(sparklog.parse_log(table("spark_log_lines"))),
         "dbt": dbt.dbt_artifact_events(table("dbt_files"), connections),
-        "sql_tasks": airflow_sql.build_task_events(table("airflow_tasks"), connections, columns),
+        "tasks": airflow_sql.build_task_events(table("airflow_tasks"), connections, columns, all_tasks=True),
         "pipelines": orchestrator.build_log_events(table("dagster_log")),
         "warehouse": warehouse.warehouse_job_events(table("bq_jobs"), table("bq_tables")),
         "queries": query_lineage.query_log_events(table("query_log"), columns, connections),
         "validations": validation_events.validation_events(table("ge_results")),
     }
-    return reduce(DataFrame.unionByName, [df.select(F.lit(tool).alias("tool"), "payload") for tool, df in events.items()])
-
-
-def write_tool_events(spark: SparkSession, folder: str, path: str) -> DataFrame:
-    """Write the events of all tools to one table, a folder per tool, and read it back as messages."""
-    tool_events(spark, folder).write.partitionBy("tool").parquet(path)
-    stored = spark.read.schema("payload string, tool string").parquet(path)
-    return stored.select(F.xxhash64("tool", "payload").alias("msg_id"), "payload", "tool")
+    for tool, rows in events.items():
+        export.add_to_events_table(rows, path, tool)
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
     fields = ["eventType", "eventTime", "run.runId", "job.namespace", "job.name", "inputs.namespace", "inputs.name", "inputs.facets",
               "outputs.namespace", "outputs.name", "outputs.facets"]
-    return parse_messages(write_tool_events(spark, folder, scratch_path(spark, "tool-events")), fields=fields)
+    path = scratch_path(spark, "events")
+    write_tool_events(spark, folder, path)
+    return parse_messages(export.events_table(spark, path), fields=fields)
 
 
 def dataset_identities(spark: SparkSession, folder: str) -> DataFrame:
