@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tributary.operators import airflow_sql, dbt, export, identity, orchestrator, query_lineage, sparklog, validation_events, warehouse
+from tributary.operators.components import checkpointed
 from tributary.session import scratch_path
 from tributary.sources.lineage import parse_messages
 from tributary.sources.tables import read_table
@@ -31,11 +32,12 @@ def write_tool_events(spark: SparkSession, folder: str, path: str) -> None:
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
+    """The events of all tools, parsed once and stored."""
     fields = ["eventType", "eventTime", "run.runId", "job.namespace", "job.name", "inputs.namespace", "inputs.name", "inputs.facets",
               "outputs.namespace", "outputs.name", "outputs.facets"]
     path = scratch_path(spark, "events")
     write_tool_events(spark, folder, path)
-    return parse_messages(export.events_table(spark, path), fields=fields)
+    return checkpointed(parse_messages(export.events_table(spark, path), fields=fields).drop("payload"))
 
 
 def dataset_identities(spark: SparkSession, folder: str) -> DataFrame:
