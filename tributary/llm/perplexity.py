@@ -155,8 +155,9 @@ def classify_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float =
 
     The model is trained on the texts whose doc_id is in `trusted_ids`; each of
     these is scored without the n-grams that it alone has brought. A language's
-    limit is the given quantile of its trusted texts' perplexities; one without
-    trusted texts, or null, has the limit over all. Texts
+    limit is the given quantile of its trusted texts' perplexities, raised by what
+    is uncertain about it with so few texts; one without trusted texts, or null,
+    has the limit over all. Texts
     without words have no perplexity and are not kept. If nothing is trusted
     there are no limits, and all other texts are kept.
     """
@@ -166,7 +167,8 @@ def classify_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float =
     marked = stored(score(docs, model, unknown), "perplexities").join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
     scored = marked.withColumn("perplexity", F.when(F.col("trusted"), F.col("own_perplexity")).otherwise(F.col("perplexity")))
     trusted = scored.where("trusted and perplexity is not null")
-    at = F.percentile_approx("perplexity", F.lit(quantile), F.lit(100_000))
+    # a quantile of n texts is uncertain by a share of about 1 / sqrt(n)
+    at = F.percentile_approx("perplexity", F.lit(quantile), F.lit(100_000)) * (1 + 1 / F.sqrt(F.count("perplexity")))
     limits = trusted.where("lang is not null").groupBy("lang").agg(at.alias("own_limit"))
     overall = trusted.agg(at.alias("any_limit"))
     judged = scored.join(limits, "lang", "left").join(F.broadcast(overall)).withColumn("limit", F.coalesce("own_limit", "any_limit"))
