@@ -211,3 +211,9 @@ def test_known_words_in_nonsense_order_are_not_kept(spark):
     trusted = spark.createDataFrame([(i,) for i in range(40)], "doc_id long")
     found = perplexity.classify_quality(spark.createDataFrame(rows, "doc_id long, lang string, text string"), trusted)
     assert sorted(r.doc_id for r in found.where("kept").collect()) == [*range(60)]
+
+
+def test_rule_hosts_ignore_case(spark):
+    pages = spark.createDataFrame([(1, "http://Www.Example.com/a"), (2, "http://example.org/")], "page_id long, url string")
+    rules = spark.createDataFrame([("Example.COM", "/", "block")], "host string, path string, verdict string")
+    assert {r.page_id: (r.rule, r.verdict) for r in url_rules.judge_urls(pages, rules).collect()} == {1: ("example.com/", "block"), 2: (None, "allow")}

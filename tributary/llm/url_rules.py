@@ -22,11 +22,15 @@ _END = "\U0010ffff"
 _OPEN, _POINT, _CLOSE = 0, 1, 2
 
 
+def _lower(host: Column) -> Column:
+    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def with_host_and_path(pages: DataFrame, url: str = "url") -> DataFrame:
     """Add `host` (A-Z as a-z) and `path`; both are empty for a null URL or one without "://"."""
     at = F.instr(F.col(url), "://")
     rest = F.when(at > 0, F.expr(f"substring(`{url}`, instr(`{url}`, '://') + 3)")).otherwise("")
-    host = F.translate(F.regexp_extract(rest, "^[^/?#]*", 0), string.ascii_uppercase, string.ascii_lowercase)
+    host = _lower(F.regexp_extract(rest, "^[^/?#]*", 0))
     return pages.withColumns({"host": F.coalesce(host, F.lit("")), "path": F.coalesce(F.regexp_extract(rest, "^[^/?#]*([^?#]*)", 1), F.lit(""))})
 
 
@@ -60,10 +64,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", otherwise:
     where the URL's path starts with the rule's. The longest host that has a
     fitting path wins, then the longest path; rules that repeat with different
     verdicts block if any does. Without a rule the verdict is `otherwise`. Rules
-    with a null are left out. Columns of `pages` with the names added are replaced.
+    with a null are left out, and their hosts may be written in capitals. Columns of `pages` with the names added are replaced.
     """
     rules = (
-        rules.where("host is not null and path is not null and verdict is not null")
+        rules.where("host is not null and path is not null and verdict is not null").withColumn("host", _lower(F.col("host")))
         .groupBy("host", "path").agg(F.max(F.struct((F.col("verdict") == "block").alias("blocks"), "verdict"))["verdict"].alias("verdict"))
         .withColumn("host_prefix", host_key(F.col("host")))
         .select("host_prefix", "verdict", F.concat("host", "path").alias("rule"), F.concat("host_prefix", F.lit("\n"), "path").alias("prefix"))
