@@ -1,10 +1,14 @@
 """Quality by perplexity under an interpolated, modified Kneser-Ney model of the words of trusted text.
 
-Both the model and the texts to score are tables of word n-grams, and nothing
-of either is held whole. The surprise of a word is a sum over the n-grams that
-end in it: each known one adds what it tells beyond its shorter form, and each
-known context what it leaves to shorter ones. So a text's score is a join of
-its distinct n-grams with the model, sharded by n-gram, and a sum.
+Both the model and the texts to score are tables of words and word pairs, and
+nothing of either is held whole. The surprise of a word is a sum: the word and
+the pair that ends in it each add what they tell beyond the shorter form, and
+the word before takes off what its known successors hold. So a text's score is a
+join of its distinct words and pairs with the model, sharded by hash, and a sum.
+
+A pair seen once tells nothing beyond its last word (its discount is its whole
+count), so the model leaves it out. Pairs are counted, and texts scored,
+in PARTS steps that free their shuffle files, so disk use stays below the input's size.
 """
 
 from __future__ import annotations
@@ -19,106 +23,119 @@ from pyspark.sql import functions as F
 from tributary.llm import hashing
 from tributary.llm.tables import stored, text_key
 
-#: Words of the longest n-grams.
-ORDER = 3
+#: Steps in which trusted pairs are counted and texts are scored, whatever their number.
+COUNT_PARTS, SCORE_PARTS = 4, 12
 
+#: Stand in for the word before: the row counts all places of a word, or those that end a text.
+_ANYWHERE, _LAST = 0, 1
 
-def _grams(words: hashing.Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all windows of `size` words, and where those start that lie within one text."""
-    starts = np.flatnonzero(hashing.starts_within(words.first, size, len(words.hashes)))
-    return (hashing.window_hashes(words.hashes, size) + np.uint64(size)).view(np.int64), starts
 
+def _pairs(words: hashing.Words) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all words that another one of the same text follows, and of those that end a text."""
+    ends = words.first[1:][np.diff(words.first) > 0] - 1
+    followed = np.ones(len(words.hashes), bool)
+    followed[ends] = False
+    return np.flatnonzero(followed), ends
 
-def count_grams(docs: DataFrame) -> DataFrame:
-    """(size, gram, context, lower, n): how often each n-gram stands in the texts; context lacks its last word, lower its first."""
+
+def count_pairs(docs: DataFrame, part: int = 0, parts: int = 1) -> DataFrame:
+    """(context, word, n): how often a word follows another in the texts, for every `parts`-th word by hash.
+
+    Pairs seen once are summed up by word, with a null context. Contexts
+    _ANYWHERE and _LAST count a word's places and those at the end of a text.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in hashing.batches_of(batch.column(0)):
                 words = hashing.words_of(*hashing.text_bytes(batch.column(0)[start:stop]))
-                shorter = np.zeros(len(words.hashes) + 1, np.int64)
-                for size in range(1, ORDER + 1):
-                    hashes, starts = _grams(words, size)
-                    grams, first, n = np.unique(hashes[starts], return_index=True, return_counts=True)
-                    at = starts[first]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(grams), size, np.int32)), *map(pa.array, (grams, shorter[at], shorter[at + (size > 1)], n))],
-                        names=["size", "gram", "context", "lower", "n"])
-                    shorter = hashes
-
-    found = docs.select("text").mapInArrow(run, "size int, gram long, context long, lower long, n long")
-    return found.groupBy("size", "gram", "context", "lower").agg(F.sum("n").alias("n"))
-
-
-def _discount(counts: DataFrame) -> Column:
-    """What is taken off the column `times` of one order's counts."""
-    of = [F.sum((F.col("times") == k).cast("long")) for k in (1, 2, 3, 4)]
-    n1, n2, n3, n4 = (x or 0 for x in counts.agg(*of).first())
+                hashes = words.hashes.view(np.int64)
+                followed, ends = _pairs(words)
+                context = np.concatenate([np.full(len(hashes), _ANYWHERE), np.full(len(ends), _LAST), hashes[followed]])
+                word = np.concatenate([hashes, hashes[ends], hashes[followed + 1]])
+                own = word.view(np.uint64) % np.uint64(parts) == part
+                context, word = context[own], word[own]
+                order = np.lexsort((word, context))
+                context, word = context[order], word[order]
+                heads = np.flatnonzero(np.append(True, (context[1:] != context[:-1]) | (word[1:] != word[:-1]))[: len(order)])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(context[heads]), pa.array(word[heads]), pa.array(np.diff(heads, append=len(order)))], names=["context", "word", "n"])
+
+    found = docs.select("text").mapInArrow(run, "context long, word long, n long").groupBy("context", "word").agg(F.sum("n").alias("n"))
+    kept = F.when((F.col("n") > 1) | F.col("context").isin(_ANYWHERE, _LAST), F.col("context"))
+    return found.groupBy("word", kept.alias("context")).agg(F.sum("n").alias("n"))
+
+
+def _discount(counts: DataFrame, times: Column, weight: Column) -> Column:
+    """What is taken off `times`, a count that `weight` words or pairs have."""
+    n1, n2, n3, n4 = (x or 0 for x in counts.agg(*(F.sum(F.when(times == k, weight)) for k in (1, 2, 3, 4))).first())
     base = n1 / (n1 + 2 * n2) if n1 else 0.0
     # with too few counts to estimate a discount, the usual constants 0.5, 1 and 1.5 stand in
     cuts = [k - (k + 1) * base * after / at if at and after else k / 2 for k, at, after in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
     cuts = [min(max(cut, 0.05), k - 0.05) for k, cut in enumerate(cuts, 1)]
-    return F.when(F.col("times") == 1, cuts[0]).when(F.col("times") == 2, cuts[1]).otherwise(cuts[2])
+    return F.when(times == 1, cuts[0]).when(times == 2, cuts[1]).otherwise(cuts[2])
 
 
 def train(trusted: DataFrame) -> tuple[DataFrame, float]:
     """The model of the column text: (gram, seen, gain, passed), and the bits of an unknown word.
 
-    seen: how often the n-gram stands in the texts. gain: the bits it saves for
-    its last word. passed: the bits that a word after it costs more for the
+    seen: how often the word stands in the texts, or the pair after its first time,
+    which tells nothing. gain: the bits it saves
+    for its last word. passed: the bits that a word after it costs more for the
     share that its known successors hold.
     """
-    counts = stored(count_grams(trusted), "gram-counts")
-    unknown, lower, orders = 0.0, None, []
-    for size in range(1, ORDER + 1):
-        own = counts.where(F.col("size") == size)
-        if size < ORDER:
-            # below the highest order an n-gram counts once for each word seen before it
-            before = counts.where(F.col("size") == size + 1).groupBy(F.col("lower").alias("gram")).agg(F.count(F.lit(1)).alias("times"))
-            own = own.join(before, "gram", "left").withColumn("times", F.coalesce("times", F.lit(1)))
-        else:
-            own = own.withColumn("times", F.col("n"))
-        own = stored(own, "gram-times")
-        cut = _discount(own)
-        sums = [F.sum("times").alias("total"), F.sum(cut).alias("held")]
-        if size == 1:
-            total, held, n_words = own.agg(*sums, F.count(F.lit(1))).first()
-            rest = (held / total if total else 1.0) / (n_words + 1)
-            unknown = -float(np.log2(rest))
-            likely = own.withColumn("likely", (F.col("times") - cut) / F.lit(total or 1) + F.lit(rest))
-            gain = F.log2("likely") + F.lit(unknown)
-        else:
-            contexts = own.groupBy("context").agg(*sums).select("context", "total", (F.col("held") / F.col("total")).alias("left"))
-            contexts = stored(contexts, "gram-contexts")
-            orders[-1] = orders[-1].join(contexts.select(F.col("context").alias("gram"), (-F.log2("left")).alias("passed")), "gram", "left")
-            likely = own.join(contexts, "context").join(lower, "lower").withColumn(
-                "likely", (F.col("times") - cut) / F.col("total") + F.col("left") * F.col("lower_likely"))
-            gain = F.log2("likely") - F.log2("left") - F.log2("lower_likely")
-        likely = stored(likely.select("gram", F.col("n").alias("seen"), gain.alias("gain"), "likely"), "gram-shares")
-        lower = likely.select(F.col("gram").alias("lower"), F.col("likely").alias("lower_likely"))
-        orders.append(likely.select("gram", "seen", "gain"))
-    model = orders[-1].withColumn("passed", F.lit(0.0))
-    for order in orders[:-1]:
-        model = model.unionByName(order.withColumn("passed", F.coalesce("passed", F.lit(0.0))))
-    return model, unknown
+    grams = None
+    for part in range(COUNT_PARTS):
+        counted = stored(count_pairs(trusted, part, COUNT_PARTS), "pair-counts")
+        grams = counted if grams is None else grams.unionByName(counted)
+    context, n = F.col("context"), F.col("n")
+    # a word counts once for each word seen before it
+    before = F.when(context.isNull(), n).when(context.isin(_ANYWHERE, _LAST), 0).otherwise(1)
+    words = stored(grams.groupBy("word").agg(
+        F.sum(F.when(context == _ANYWHERE, n)).alias("seen"), F.coalesce(F.sum(F.when(context == _LAST, n)), F.lit(0)).alias("last"),
+        F.greatest(F.sum(before), F.lit(1)).alias("times")), "word-counts")
+    pairs = grams.where(context.isNull() | ~context.isin(_ANYWHERE, _LAST))
+    cut = _discount(pairs, F.when(context.isNull(), 1).otherwise(n), F.when(context.isNull(), n).otherwise(1))
+    pairs = pairs.where(context.isNotNull()).select("context", "word", "n", (n - cut).alias("told"))
+
+    cut = _discount(words, F.col("times"), F.lit(1))
+    total, held, n_words = words.agg(F.sum("times"), F.sum(cut), F.count(F.lit(1))).first()
+    rest = (held / total if total else 1.0) / (n_words + 1)
+    unknown = -float(np.log2(rest))
+    followed = F.col("seen") - F.col("last")
+    successors = pairs.groupBy(F.col("context").alias("word")).agg(F.sum("told").alias("held"))
+    words = stored(words.join(successors, "word", "left").select(
+        "word", "seen", followed.alias("followed"), ((F.col("times") - cut) / F.lit(total or 1) + F.lit(rest)).alias("likely"),
+        (1 - F.coalesce(F.col("held") / followed, F.lit(0.0))).alias("left")), "word-shares")
+
+    first = words.select(F.col("word").alias("context"), "followed", "left")
+    likely = F.col("told") / F.col("followed") + F.col("left") * F.col("likely")
+    pairs = pairs.join(first, "context").join(words.select("word", "likely"), "word").select(
+        F.shiftleft("context", 1).bitwiseXOR(F.col("word")).alias("gram"), (F.col("n") - 1).alias("seen"),
+        (F.log2(likely) - F.log2("left") - F.log2("likely")).cast("float").alias("gain"), F.lit(0).cast("float").alias("passed"))
+    singles = words.select(
+        F.col("word").alias("gram"), "seen", (F.log2("likely") + F.lit(unknown)).cast("float").alias("gain"), (-F.log2("left")).cast("float").alias("passed"))
+    return stored(pairs.unionByName(singles), "word-model"), unknown
 
 
 def text_grams(docs: DataFrame) -> DataFrame:
-    """(key, gram, n, n_followed) for each distinct n-gram of each row of `docs` (key, text); n_followed leaves out one that ends the text."""
+    """(key, gram, n, n_followed) for each distinct word and pair of each row of `docs` (key, text); n_followed leaves out a word that ends the text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0).to_numpy()
             for start, stop in hashing.batches_of(batch.column(1)):
                 words = hashing.words_of(*hashing.text_bytes(batch.column(1)[start:stop]))
-                for size in range(1, ORDER + 1):
-                    hashes, starts = _grams(words, size)
-                    row = np.searchsorted(words.first, starts, side="right") - 1
-                    followed = starts + size < words.first[row + 1]
-                    order = np.lexsort((hashes[starts], row))
-                    grams, row = hashes[starts][order], row[order]
+                hashes = words.hashes.view(np.int64)
+                row_of = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+                followed, ends = _pairs(words)
+                goes_on = np.ones(len(hashes), np.int32)
+                goes_on[ends] = 0
+                for grams, row, more in ((hashes, row_of, goes_on), ((hashes[followed] << 1) ^ hashes[followed + 1], row_of[followed], np.zeros(len(followed), np.int32))):
+                    order = np.lexsort((grams, row))
+                    grams, row = grams[order], row[order]
                     heads = np.flatnonzero(np.append(True, (grams[1:] != grams[:-1]) | (row[1:] != row[:-1]))[: len(order)])
-                    n_followed = np.diff(np.append(0, np.cumsum(followed[order]))[np.append(heads, len(order))]).astype(np.int32)
+                    n_followed = np.diff(np.append(0, np.cumsum(more[order]))[np.append(heads, len(order))]).astype(np.int32)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(keys[start + row[heads]]), pa.array(grams[heads]), pa.array(np.diff(heads, append=len(order)).astype(np.int32)), pa.array(n_followed)],
                         names=["key", "gram", "n", "n_followed"])
@@ -129,17 +146,21 @@ def text_grams(docs: DataFrame) -> DataFrame:
 def score(docs: DataFrame, model: DataFrame, unknown: float) -> DataFrame:
     """Per row of `docs` (doc_id, lang, text): doc_id, lang, n_bytes, perplexity and own_perplexity, null for texts without words.
 
-    own_perplexity is for texts that the model was trained on: n-grams that no
-    other text has brought to it count as unknown.
+    own_perplexity is for texts that the model was trained on: words and pairs
+    that no other text has brought to it count as unknown.
     """
     keyed = docs.select(F.col("doc_id").cast("long"), "lang", "text", F.xxhash64("doc_id", text_key()).alias("key"))
     words = F.size(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda word: word != ""))
     texts = keyed.select("key", "doc_id", "lang", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                          F.when(F.col("text").isNotNull(), words).otherwise(0).alias("n_words"))
-    saved = F.col("n") * F.col("gain") - F.col("n_followed") * F.col("passed")
-    # joined by shuffle at every size, as the model grows with the corpus
-    sums = text_grams(keyed.select("key", "text")).join(model.hint("merge"), "gram").groupBy("key").agg(
-        F.sum(saved).alias("saved"), F.sum(F.when(F.col("seen") > F.col("n"), saved)).alias("own_saved"))
+    saved = F.col("n") * F.col("gain").cast("double") - F.col("n_followed") * F.col("passed").cast("double")
+    sums = None
+    for part in range(SCORE_PARTS):
+        own = keyed.where(F.pmod(F.xxhash64("doc_id"), F.lit(SCORE_PARTS)) == part).select("key", "text")
+        # joined by shuffle at every size, as the model grows with the corpus
+        scored = stored(text_grams(own).join(model.hint("merge"), "gram").groupBy("key").agg(
+            F.sum(saved).alias("saved"), F.sum(F.when(F.col("seen") > F.col("n"), saved)).alias("own_saved")), "text-scores")
+        sums = scored if sums is None else sums.unionByName(scored)
     copies = texts.groupBy("key").agg(F.count(F.lit(1)).alias("copies")).join(sums, "key", "left")
 
     def perplexity(column: str) -> Column:
