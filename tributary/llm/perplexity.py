@@ -8,7 +8,8 @@ join of its distinct words and pairs with the model, sharded by hash, and a sum.
 
 A pair seen once tells nothing beyond its last word (its discount is its whole
 count), so the model leaves it out. Pairs are counted, and texts scored,
-in PARTS steps that free their shuffle files, so disk use stays below the input's size.
+in steps that free
+their shuffle files, which keeps the disk they need at one time small.
 """
 
 from __future__ import annotations
