@@ -4,6 +4,9 @@ Recursive walks are loops of joins with a visited set, driven by the Spark
 driver one level at a time (the loop runs over levels, never over rows).
 Each level is checkpointed to the shared checkpoint folder so that plans
 stay short and a lost executor recomputes one level only.
+
+Both sides of the joins here grow with the events, so they carry a ``merge``
+hint: a broadcast would gather one side on the Spark driver.
 """
 
 from __future__ import annotations
@@ -37,7 +40,7 @@ def edges_for_runs(runs: DataFrame, io: DataFrame) -> DataFrame:
         "run_id", F.col("namespace").alias("src_namespace"), F.col("name").alias("src_name"))
     outs = io.where(F.col("direction") == "output").select(
         "run_id", F.col("namespace").alias("dst_namespace"), F.col("name").alias("dst_name"))
-    return runs.join(ins, "run_id").join(outs, "run_id")
+    return runs.join(ins.hint("merge"), "run_id").join(outs.hint("merge"), "run_id")
 
 
 def lineage_edges(parsed: DataFrame, states: tuple[str, ...] = ("COMPLETE", "FAIL")) -> DataFrame:
