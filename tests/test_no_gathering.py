@@ -22,3 +22,21 @@ def parsed(spark):
 
 def test_lineage_edges_are_joined_by_shuffles(parsed):
     assert not _broadcasts(graph.lineage_edges(parsed))
+
+
+@pytest.fixture()
+def stored(monkeypatch):
+    """Whether each table that a job stored on its way was made by a broadcast."""
+    seen, cut = [], graph._cut
+
+    def watched(df):
+        seen.append(_broadcasts(df))
+        return cut(df)
+
+    monkeypatch.setattr(graph, "_cut", watched)
+    return seen
+
+
+def test_job_dependencies_are_joined_by_shuffles(parsed, stored):
+    assert not _broadcasts(graph.job_dependencies(parsed))
+    assert stored and not any(stored)

@@ -186,7 +186,7 @@ def job_dependencies(parsed: DataFrame) -> DataFrame:
     """
     runs, io = run_io_with_state(parsed)
     dataset = ["namespace", "name"]
-    used = io.join(runs.select("run_id", "job_namespace", "job_name", "state", "last_event_ts"), "run_id")
+    used = _cut(io.join(runs.select("run_id", "job_namespace", "job_name", "state", "last_event_ts").hint("merge"), "run_id"))
 
     def side(rows: DataFrame, job: str) -> DataFrame:
         return rows.select(*dataset, "run_id", "last_event_ts", F.col("job_namespace").alias(f"{job}_namespace"), F.col("job_name").alias(f"{job}_name"))
@@ -194,15 +194,15 @@ def job_dependencies(parsed: DataFrame) -> DataFrame:
     up, down = ["upstream_namespace", "upstream_name"], ["downstream_namespace", "downstream_name"]
     written = side(used.where("direction = 'output' and state = 'COMPLETE'"), "upstream")
     read = side(used.where("direction = 'input'"), "downstream")
-    links = written.select(*dataset, *up).distinct().join(read.select(*dataset, *down).distinct(), dataset).where(
+    links = written.select(*dataset, *up).distinct().join(read.select(*dataset, *down).distinct().hint("merge"), dataset).where(
         (F.col(up[0]) != F.col(down[0])) | (F.col(up[1]) != F.col(down[1])))
     links = _cut(links)
     n_datasets = links.groupBy(*up, *down).agg(F.count(F.lit(1)).alias("n_datasets"))
-    writers = links.join(written, [*dataset, *up]).select(*up, *down, "run_id").distinct()
-    readers = links.join(read, [*dataset, *down]).select(*up, *down, "run_id", "last_event_ts").distinct()
+    writers = links.join(written.hint("merge"), [*dataset, *up]).select(*up, *down, "run_id").distinct()
+    readers = links.join(read.hint("merge"), [*dataset, *down]).select(*up, *down, "run_id", "last_event_ts").distinct()
     return (
-        n_datasets.join(writers.groupBy(*up, *down).agg(F.count(F.lit(1)).alias("n_upstream_runs")), [*up, *down])
-        .join(readers.groupBy(*up, *down).agg(F.count(F.lit(1)).alias("n_downstream_runs"), F.max("last_event_ts").alias("last_seen")), [*up, *down])
+        n_datasets.join(writers.groupBy(*up, *down).agg(F.count(F.lit(1)).alias("n_upstream_runs")).hint("merge"), [*up, *down])
+        .join(readers.groupBy(*up, *down).agg(F.count(F.lit(1)).alias("n_downstream_runs"), F.max("last_event_ts").alias("last_seen")).hint("merge"), [*up, *down])
     )
 
 
