@@ -40,3 +40,8 @@ def stored(monkeypatch):
 def test_job_dependencies_are_joined_by_shuffles(parsed, stored):
     assert not _broadcasts(graph.job_dependencies(parsed))
     assert stored and not any(stored)
+
+
+def test_dataset_impact_is_walked_by_shuffles(parsed, stored):
+    assert not _broadcasts(graph.dataset_impact(parsed))
+    assert stored and not any(stored)

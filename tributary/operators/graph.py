@@ -115,9 +115,9 @@ def reach(edges: DataFrame, seeds: DataFrame, max_depth: int | None = None,
         for lv in levels[1:]:
             visited = visited.unionByName(lv)
         nxt = (
-            frontier.join(e, frontier["node"] == e["src"])
+            frontier.join(e.hint("merge"), frontier["node"] == e["src"])
             .select("key", F.col("dst").alias("node")).distinct()
-            .join(visited.select("key", "node"), ["key", "node"], "left_anti")
+            .join(visited.select("key", "node").hint("merge"), ["key", "node"], "left_anti")
         )
         if max_depth is not None and depth - start_depth >= max_depth:
             truncated = not nxt.isEmpty()
@@ -150,7 +150,7 @@ def lineage_closure(parsed: DataFrame, max_depth: int = 10) -> Closure:
     e = _cut(e)
     nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
     has_incoming = e.where(F.col("src") != F.col("dst")).select(F.col("dst").alias("node")).distinct()
-    seeds = nodes.join(has_incoming, "node", "left_anti").select(F.col("node").alias("key"), "node")
+    seeds = nodes.join(has_incoming.hint("merge"), "node", "left_anti").select(F.col("node").alias("key"), "node")
     res = reach(e, seeds, max_depth=max_depth)
     rows = res.rows.select(
         F.col("key.namespace").alias("seed_namespace"), F.col("key.name").alias("seed_name"),
@@ -173,7 +173,7 @@ def upstream_lineage(parsed: DataFrame) -> DataFrame:
     ).where(F.col("src") != F.col("dst")).distinct())
     targets = made.select(F.col("src").alias("key"), F.col("src").alias("node")).distinct()
     derived = targets.select("node", F.lit(True).alias("derived"))
-    return reach(made, targets).rows.where(F.col("key") != F.col("node")).join(derived, "node", "left").select(
+    return reach(made, targets).rows.where(F.col("key") != F.col("node")).join(derived.hint("merge"), "node", "left").select(
         "key.namespace", "key.name", F.col("node.namespace").alias("source_namespace"), F.col("node.name").alias("source_name"),
         F.col("depth").cast("int").alias("depth"), F.col("derived").isNull().alias("is_origin"))
 
@@ -209,7 +209,7 @@ def job_dependencies(parsed: DataFrame) -> DataFrame:
 def dataset_impact(parsed: DataFrame) -> DataFrame:
     """For each job whose latest run failed, every dataset downstream of
     what the job writes, with distance (its own outputs at depth 1)."""
-    runs, io = run_io_with_state(parsed)
+    runs, io = (_cut(rows) for rows in run_io_with_state(parsed))
     latest = (
         runs.where(F.col("started_at").isNotNull())
         .groupBy("job_namespace", "job_name")
@@ -224,8 +224,8 @@ def dataset_impact(parsed: DataFrame) -> DataFrame:
     )
     targets = (
         io.where(F.col("direction") == "output")
-        .join(runs.select("run_id", "job_namespace", "job_name"), "run_id")
-        .join(latest, ["job_namespace", "job_name"], "left_semi")
+        .join(runs.select("run_id", "job_namespace", "job_name").hint("merge"), "run_id")
+        .join(latest.hint("merge"), ["job_namespace", "job_name"], "left_semi")
         .select(F.struct("job_namespace", "job_name").alias("key"),
                 _dataset_id("namespace", "name").alias("node"))
     )
@@ -340,16 +340,16 @@ def failure_causes(parsed: DataFrame) -> DataFrame:
     runs, io = run_io_with_state(parsed)
     job = F.struct(F.lit("job").alias("kind"), F.col("job_namespace").alias("namespace"), F.col("job_name").alias("name"))
     dataset = F.struct(F.lit("dataset").alias("kind"), "namespace", "name")
-    used = io.join(runs.select("run_id", job.alias("job")), "run_id").select("direction", "job", dataset.alias("dataset"))
+    used = io.join(runs.select("run_id", job.alias("job")).hint("merge"), "run_id").select("direction", "job", dataset.alias("dataset"))
     upstream = _cut(used.select(
         F.when(F.col("direction") == "input", F.col("job")).otherwise(F.col("dataset")).alias("src"),
         F.when(F.col("direction") == "input", F.col("dataset")).otherwise(F.col("job")).alias("dst")).distinct())
     latest = runs.where("started_at is not null").groupBy(job.alias("job")).agg(F.max(F.struct("started_at", "run_id", "state")).alias("last"))
     failing = _cut(latest.where("last.state = 'FAIL'").select("job", F.col("last.run_id").alias("run_id")))
     walked = reach(upstream, failing.select(F.col("job").alias("key"), F.col("job").alias("node"))).rows
-    pairs = _cut(walked.where(F.col("key") != F.col("node")).join(failing.withColumnRenamed("job", "node"), "node"))
+    pairs = _cut(walked.where(F.col("key") != F.col("node")).join(failing.withColumnRenamed("job", "node").hint("merge"), "node"))
     fed = pairs.select(F.col("key").alias("node"), F.lit(True).alias("fed")).distinct()
-    return pairs.join(fed, "node", "left").select(
+    return pairs.join(fed.hint("merge"), "node", "left").select(
         F.col("key.namespace").alias("job_namespace"), F.col("key.name").alias("job_name"),
         F.col("node.namespace").alias("cause_namespace"), F.col("node.name").alias("cause_name"),
         (F.col("depth") / 2).cast("int").alias("depth"), F.col("run_id").alias("cause_run_id"), F.col("fed").isNull().alias("is_root"))
