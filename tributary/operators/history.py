@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tributary.operators.events import event_facets, fold_run_rows, run_datasets, run_event_rows
 from tributary.operators.timeline import in_ranges, periods, running
+from tributary.session import small_partitions
 from tributary.sources.lineage import distinct_events
 
 DATASET = ["namespace", "name"]
@@ -31,6 +32,11 @@ def facet_history(parsed: DataFrame) -> DataFrame:
     equals the one before it as JSON continues it. A facet that later events
     leave out stays valid.
     """
+    with small_partitions(parsed.sparkSession):
+        return _facet_periods(parsed).checkpoint(eager=True)
+
+
+def _facet_periods(parsed: DataFrame) -> DataFrame:
     rows = event_facets(parsed)
     entity = ["entity_type", "entity_key", "facet_name"]
     at_time = rows.groupBy(*entity, "event_ts").agg(F.max_by("payload", F.struct("rank", "msg_id", "place")).alias("payload"))

@@ -43,7 +43,7 @@ def running(ranges: DataFrame, keys: list[str], order: list[str], totals: dict[s
     local = ranges.select(
         "*", *(F.sum(value).over(here).alias(f"_local_{name}") for name, value in totals.items()),
         *(F.last(value, ignorenulls=True).over(here).alias(f"_local_{name}") for name, value in latest.items()))
-    both = join_groups(local, carried, [*keys, "_range"])
+    both = join_groups(local, carried.hint("merge"), [*keys, "_range"])
     zero = F.lit(0)
     return both.select(
         *ranges.columns, *((F.coalesce(f"_local_{name}", zero) + F.coalesce(f"_carried_{name}", zero)).alias(name) for name in totals),
@@ -65,4 +65,4 @@ def periods(df: DataFrame, keys: list[str], order: list[str], value: list[str],
         F.min(order[0]).alias("starts"), F.any_value(held).alias("_held"), *(aggregates or []))
     series = series.select(*keys, "period", "_held.*", *(name for name in series.columns if name not in (*keys, "period", "_held"))).checkpoint(eager=True)
     following = series.select(*keys, (F.col("period") - 1).alias("period"), F.col("starts").alias("next_starts"))
-    return join_groups(series, following, [*keys, "period"], "left")
+    return join_groups(series, following.hint("merge"), [*keys, "period"], "left")
