@@ -94,3 +94,12 @@ def test_reconcile_pairs_and_wildcards(spark):
     assert ("j|COMPLETE|1", "outputs#len", "length differs") in got
     assert ("missing|START|1", "eventType", "no actual event") in got
     assert not any(p[1] in ("eventTime", "run.runId") for p in got)
+
+
+def test_leaves_are_made_for_few_documents_at_once():
+    import pandas as pd
+
+    from tributary.operators.reconcile import json_leaves
+
+    made = list(json_leaves.func(iter([pd.Series(['{"a": 1}'] * 250)])))
+    assert [len(part) for part in made] == [100, 100, 50]

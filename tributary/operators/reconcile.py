@@ -9,6 +9,8 @@ values "any" and "is_datetime" are wildcards.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +22,15 @@ from tributary.functions.timefmt import iso_timestamp
 LEAVES_T = T.ArrayType(T.StructType([T.StructField("path", T.StringType()), T.StructField("value", T.StringType())]))
 
 
+# Documents whose leaves a Python worker holds at once; as Python objects they take many times the size of the text.
+DOCUMENTS_AT_ONCE = 100
+
+
 @F.pandas_udf(LEAVES_T)
-def json_leaves(texts: pd.Series) -> pd.Series:
-    return texts.map(pyhelpers.flatten_json)
+def json_leaves(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for texts in batches:
+        for start in range(0, len(texts), DOCUMENTS_AT_ONCE):
+            yield texts.iloc[start:start + DOCUMENTS_AT_ONCE].map(pyhelpers.flatten_json)
 
 
 def _keyed(events: DataFrame, ordered: bool) -> DataFrame:
