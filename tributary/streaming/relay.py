@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tributary.sources.lineage import parse_messages
+from tributary.sources.lineage import flag_objects
 from tributary.streaming.store import read_batches, write_batch
 
 Sink = Callable[[DataFrame, int], None]
@@ -34,7 +34,7 @@ class FanOut:
         self.reject_root = reject_root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_messages(batch).select("msg_id", "payload", "is_object").persist()
+        parsed = flag_objects(batch.select("msg_id", "payload")).persist()
         try:
             forwarded = parsed.where("is_object").select("msg_id", "payload")
             for sink in self.sinks.values():
