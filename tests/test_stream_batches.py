@@ -2,10 +2,11 @@
 
 import threading
 
+import pandas as pd
 import pytest
 
 from tributary.sources import lineage
-from tributary.streaming import store
+from tributary.streaming import orchestrator, store
 
 
 def test_objects_are_told_without_reading_the_event(spark):
@@ -33,3 +34,30 @@ def test_a_table_that_cannot_be_written_fails_the_batch(spark, tmp_path):
     broken = spark.range(3).selectExpr("raise_error('no room') as id")
     with pytest.raises(Exception, match="no room"):
         store.write_tables({"a": spark.range(3), "b": broken}, str(tmp_path), 0)
+
+
+class _State:
+    """One run's state, as the pairing uses it."""
+
+    hasTimedOut, exists, get = False, False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def setTimeoutDuration(self, _):
+        pass
+
+
+def _records(*rows):
+    return pd.DataFrame([(i, "run", step, kind, "pipeline", None, float(i)) for i, kind, step in rows], columns=orchestrator.INPUT_COLS)
+
+
+def test_steps_are_paired_across_frames_and_batches(monkeypatch):
+    # frames of a few records cost more to join and sort than their records do
+    monkeypatch.setattr(pd, "concat", None)
+    state = _State()
+    first = [_records((4, "STEP_FAILURE", "s"), (2, "RUN_START", None)), _records((3, "STEP_START", "s"), (5, "STEP_START", "s"))]
+    then = [_records((6, "STEP_SUCCESS", "s"), (8, "STEP_START", "s"), (7, "RUN_SUCCESS", None))]
+    got = [r for batch in (first, then) for frame in orchestrator._pair_steps(("run",), iter(batch), state) for r in frame.itertuples()]
+    assert {r.storage_id: (r.epoch, None if pd.isna(r.attempt) else r.attempt) for r in got} == {
+        2: (0, None), 3: (1, 1), 4: (1, 1), 5: (1, 2), 6: (1, 2), 7: (1, None), 8: (2, 1)}
