@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import corpus_pipeline
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tributary.llm import near_duplicates, suffix_dedup, suffix_runs, window_dedup
 from tributary.llm.components import connected_components
 
@@ -91,6 +92,21 @@ def test_a_common_line_fills_no_single_bucket(spark):
     assert len(held) == 50 and held.max() < held.sum() / 5
 
 
+def test_each_task_compares_the_runs_of_one_bucket(spark, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(suffix_dedup, "TASK_BYTES", 1000)
+    compare = suffix_dedup.compare_runs
+
+    def seen(packed):
+        tasks.extend(packed.select("bucket", F.spark_partition_id().alias("task")).distinct().collect())
+        return compare(packed)
+
+    monkeypatch.setattr(suffix_dedup, "compare_runs", seen)
+    rows = list(enumerate(variants(8, 200)))
+    suffix_dedup.repeated_bytes(table(spark, rows).selectExpr("doc_id", "0L text_key", "text"), 50)
+    assert len(tasks) == len({r.task for r in tasks}) == len({r.bucket for r in tasks}) > 5
+
+
 def test_repeated_bytes_of_a_text_longer_than_a_part(spark):
     pick = random.Random(2)
     long = "".join(pick.choices("abcdefgh", k=3 * suffix_dedup.PART_BYTES))

@@ -38,20 +38,22 @@ STEP = 8
 #: Text per task, in bytes, when runs are compared.
 TASK_BYTES = 8 << 20
 PART_BYTES = 1 << 20
+#: Text whose windows are hashed at a time, at some hundred bytes of memory for each byte.
+PIECE_BYTES = 1 << 18
 #: Equal windows that one run may hold, so that their number fits in 16 bits.
 _LONGEST_RULE = 1 << 15
 _LAST = 2**63 - 1
 
 
-def _parts(column: pa.Array, size: int) -> Iterator[tuple[int, int, int, np.ndarray, np.ndarray]]:
+def _parts(column: pa.Array, size: int, most: int) -> Iterator[tuple[int, int, int, np.ndarray, np.ndarray]]:
     """Stretches of a text column to look for windows in: first row, its first byte, rows, bytes, offsets."""
-    for start, stop in hashing.batches_of(column, PART_BYTES):
+    for start, stop in hashing.batches_of(column, most):
         data, offsets = hashing.text_bytes(column[start:stop])
-        if stop - start > 1 or len(data) <= 2 * PART_BYTES:
+        if stop - start > 1 or len(data) <= 2 * most:
             yield start, 0, stop - start, data, offsets
         else:
-            for at in range(0, len(data) - size + 1, PART_BYTES):
-                piece = data[at : at + PART_BYTES + size - 1]
+            for at in range(0, len(data) - size + 1, most):
+                piece = data[at : at + most + size - 1]
                 yield start, at, 1, piece, np.array([0, len(piece)])
 
 
@@ -111,33 +113,34 @@ def packed_runs(docs: DataFrame, size: int, buckets: int) -> DataFrame:
     that does not depend on their anchor, so common lines fill no single one.
     """
 
+    def dealt(found: list[tuple[np.ndarray, ...]]) -> Iterator[tuple]:
+        anchors, contents, ids, keys, starts, n = (np.concatenate(x) for x in zip(*found, strict=True))
+        later = ids > _earliest(contents, ids)[0]
+        bucket = (anchors % np.uint64(buckets)).astype(np.int64)
+        bucket[later] = -1 - int(ids[0]) % buckets
+        order = np.argsort(bucket, kind="stable")
+        columns = ((anchors >> np.uint64(32)).astype(np.uint32), contents, ids, keys, starts, n)
+        for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+            number = int(bucket[part[0]])
+            a, c, *rest = (x[part].tobytes() for x in columns)
+            yield (number, a, c, *rest) if number >= 0 else (-1 - number, b"", b"", *rest)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, keys = (batch.column(i).to_numpy() for i in (0, 1))
-            rows = []
-            for first_row, shift, _, data, offsets in _parts(batch.column(2), size):
-                if (found := _runs(data, offsets, size)) is None:
+            found, n_bytes = [], 0
+            for first_row, shift, _, data, offsets in _parts(batch.column(2), size, PIECE_BYTES):
+                if (runs := _runs(data, offsets, size)) is None:
                     continue
-                anchors, contents, starts, n = found
+                anchors, contents, starts, n = runs
                 row = np.searchsorted(offsets, starts, side="right") - 1
-                ids_of, keys_of = ids[row + first_row], keys[row + first_row]
-                later = ids_of > _earliest(contents, ids_of)[0]
-                bucket = (anchors % np.uint64(buckets)).astype(np.int64)
-                bucket[later] = -1 - int(ids[first_row]) % buckets
-                order = np.argsort(bucket, kind="stable")
-                cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-                columns = (
-                    (anchors >> np.uint64(32)).astype(np.uint32), contents, ids_of, keys_of,
-                    (starts - offsets[row] + shift).astype(np.int32), n.astype(np.uint16))
-                for part in np.split(order, cuts):
-                    number = int(bucket[part[0]])
-                    a, c, *rest = (x[part].tobytes() for x in columns)
-                    rows.append((number, a, c, *rest) if number >= 0 else (-1 - number, b"", b"", *rest))
-                if sum(len(x[3]) for x in rows) > PART_BYTES:
-                    yield _table(rows, _RUNS_SCHEMA)
-                    rows = []
-            if rows:
-                yield _table(rows, _RUNS_SCHEMA)
+                found.append((anchors, contents, ids[row + first_row], keys[row + first_row], (starts - offsets[row] + shift).astype(np.int32), n.astype(np.uint16)))
+                n_bytes += len(data)
+                if n_bytes >= PART_BYTES:
+                    yield _table(list(dealt(found)), _RUNS_SCHEMA)
+                    found, n_bytes = [], 0
+            if found:
+                yield _table(list(dealt(found)), _RUNS_SCHEMA)
 
     return docs.mapInArrow(run, RUNS)
 
@@ -198,7 +201,7 @@ def suffix_runs(docs: DataFrame, size: int, buckets: int) -> DataFrame:
             first_window, n_windows = (flat.field(i).to_numpy() for i in (0, 1))
             row_of_run = np.repeat(np.arange(len(batch)), np.diff(bounds))
             rows = []
-            for first_row, shift, n_rows, data, offsets in _parts(batch.column(2), size):
+            for first_row, shift, n_rows, data, offsets in _parts(batch.column(2), size, PART_BYTES):
                 mine = slice(bounds[first_row], bounds[first_row + n_rows])
                 row = row_of_run[mine] - first_row
                 start, n = first_window[mine] + offsets[row] - shift, n_windows[mine]
@@ -284,10 +287,11 @@ def repeated_bytes(docs: DataFrame, size: int) -> DataFrame:
     """Per document with any: doc_id, text_key and `windows`, an array of (start, n) of windows to remove."""
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + n_bytes // TASK_BYTES
-    marks = stored(compare_runs(packed_runs(docs, size, buckets)), "byte-runs")
+    # a task has one bucket, so that what it fetches and sorts stays as small as TASK_BYTES makes it
+    marks = stored(compare_runs(packed_runs(docs, size, buckets).repartitionById(buckets, "bucket")), "byte-runs")
     keys = ["doc_id", "text_key"]
     in_part = marks.where("not whole").groupBy(keys).agg(F.collect_set(F.struct("start", "n")).alias("runs"))
-    merged = stored(merge_suffixes(suffix_runs(docs.join(in_part, keys), size, buckets), size), "suffix-repeats")
+    merged = stored(merge_suffixes(suffix_runs(docs.join(in_part, keys), size, buckets).repartitionById(buckets, "bucket"), size), "suffix-repeats")
     removed = marks.where("whole").unionByName(merged)
     return removed.groupBy(keys).agg(F.collect_set(F.struct("start", "n")).alias("windows"))
 
