@@ -4,12 +4,13 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import corpus_pipeline
 import numpy as np
 import pytest
-from tributary.llm import byte_bpe, decontaminate, jobs, license_scan, line_rules, perplexity, url_rules, warc
+from tributary.llm import byte_bpe, decontaminate, jobs, license_scan, line_rules, perplexity, tables, url_rules, warc
 from tributary.session import scratch_path
 
 
@@ -184,6 +185,12 @@ def test_toxic_texts_are_not_trusted(spark, tmp_path, monkeypatch):
     assert sorted(r.doc_id for r in jobs.judge_quality(spark, str(tmp_path)).collect()) == [1, 4]
 
 
+def test_training_leaves_only_the_model(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "scratch_path", lambda spark, name: f"{tmp_path}/{name}-{len(list(tmp_path.iterdir()))}-{time.time_ns()}")
+    model, _ = perplexity.train(spark.createDataFrame([("a b a b c",), ("b a b",), (None,)], "text string"))
+    assert model.count() > 0 and [x.name.rpartition("-")[0].rpartition("-")[0] for x in tmp_path.iterdir()] == ["word-model"]
+
+
 def test_the_model_shares_out_all_likelihood(spark):
     pick = random.Random(6)
     texts = [" ".join(pick.choices("abcde", k=pick.randint(1, 12))) for _ in range(30)]

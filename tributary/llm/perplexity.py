@@ -8,13 +8,15 @@ join of its distinct words and pairs with the model, sharded by hash, and a sum.
 
 A pair seen once tells nothing beyond its last word (its discount is its whole
 count), so the model leaves it out. Pairs are counted, and texts scored,
-in steps that free
-their shuffle files, which keeps the disk they need at one time small.
+in steps that free their shuffle files, and tables that are read no more are
+deleted, which keeps the disk needed at one time small.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.llm import hashing
-from tributary.llm.tables import stored, text_key
+from tributary.llm.tables import briefly_stored, stored, text_key
 
 #: Steps in which trusted pairs are counted and texts are scored, whatever their number.
 COUNT_PARTS, SCORE_PARTS = 4, 12
@@ -85,29 +87,47 @@ def train(trusted: DataFrame) -> tuple[DataFrame, float]:
     for its last word. passed: the bits that a word after it costs more for the
     share that its known successors hold.
     """
-    grams = None
-    for part in range(COUNT_PARTS):
-        counted = stored(count_pairs(trusted, part, COUNT_PARTS), "pair-counts")
-        grams = counted if grams is None else grams.unionByName(counted)
+    with ExitStack() as held:
+        return _model(_counted_pairs(trusted, held), held)
+
+
+def _counted_pairs(trusted: DataFrame, held: ExitStack) -> DataFrame:
+    """`count_pairs` of all trusted texts, kept until `held` ends.
+
+    The texts are written first, some at a time, as it can take a shuffle of
+    all texts to find them: that is then done once, and never for all together.
+    """
+    with ExitStack() as texts_held:
+        slices = [F.pmod(F.xxhash64("text"), F.lit(COUNT_PARTS)) == part for part in range(COUNT_PARTS)]
+        texts = _union(texts_held.enter_context(briefly_stored(trusted.where(own).select("text"), "trusted-texts")) for own in slices)
+        return _union(held.enter_context(briefly_stored(count_pairs(texts, part, COUNT_PARTS), "pair-counts")) for part in range(COUNT_PARTS))
+
+
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)
+
+
+def _model(grams: DataFrame, held: ExitStack) -> tuple[DataFrame, float]:
+    """`train` from counted pairs; what only this step reads is kept until `held` ends."""
     context, n = F.col("context"), F.col("n")
     # a word counts once for each word seen before it
     before = F.when(context.isNull(), n).when(context.isin(_ANYWHERE, _LAST), 0).otherwise(1)
-    words = stored(grams.groupBy("word").agg(
+    words = held.enter_context(briefly_stored(grams.groupBy("word").agg(
         F.sum(F.when(context == _ANYWHERE, n)).alias("seen"), F.coalesce(F.sum(F.when(context == _LAST, n)), F.lit(0)).alias("last"),
-        F.greatest(F.sum(before), F.lit(1)).alias("times")), "word-counts")
+        F.greatest(F.sum(before), F.lit(1)).alias("times")), "word-counts"))
     pairs = grams.where(context.isNull() | ~context.isin(_ANYWHERE, _LAST))
     cut = _discount(pairs, F.when(context.isNull(), 1).otherwise(n), F.when(context.isNull(), n).otherwise(1))
     pairs = pairs.where(context.isNotNull()).select("context", "word", "n", (n - cut).alias("told"))
 
     cut = _discount(words, F.col("times"), F.lit(1))
-    total, held, n_words = words.agg(F.sum("times"), F.sum(cut), F.count(F.lit(1))).first()
-    rest = (held / total if total else 1.0) / (n_words + 1)
+    total, taken, n_words = words.agg(F.sum("times"), F.sum(cut), F.count(F.lit(1))).first()
+    rest = (taken / total if total else 1.0) / (n_words + 1)
     unknown = -float(np.log2(rest))
     followed = F.col("seen") - F.col("last")
     successors = pairs.groupBy(F.col("context").alias("word")).agg(F.sum("told").alias("held"))
-    words = stored(words.join(successors, "word", "left").select(
+    words = held.enter_context(briefly_stored(words.join(successors, "word", "left").select(
         "word", "seen", followed.alias("followed"), ((F.col("times") - cut) / F.lit(total or 1) + F.lit(rest)).alias("likely"),
-        (1 - F.coalesce(F.col("held") / followed, F.lit(0.0))).alias("left")), "word-shares")
+        (1 - F.coalesce(F.col("held") / followed, F.lit(0.0))).alias("left")), "word-shares"))
 
     first = words.select(F.col("word").alias("context"), "followed", "left")
     likely = F.col("told") / F.col("followed") + F.col("left") * F.col("likely")
